@@ -236,6 +236,17 @@ def rejection_message() -> Column:
     )
 
 
+class PurchaseRejected(RuntimeError):
+    """Strict mode: a request was refused."""
+
+
+def require_all_accepted(decisions: DataFrame) -> None:
+    """Strict mode: raise with the first refused request's message, as a failing insert would."""
+    first = rejections(decisions).orderBy("request_id").limit(1).collect()
+    if first:
+        raise PurchaseRejected(f"{first[0].reason}: {first[0].message}")
+
+
 def rejections(decisions: DataFrame) -> DataFrame:
     rejected = decisions.filter(F.col("outcome") != A.ACCEPTED)
     return rejected.select("request_id", F.col("outcome").alias("reason"), rejection_message().alias("message"))

@@ -103,3 +103,16 @@ def test_layout_prunes_partitions(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
     assert df.schema["year"].dataType == T.IntegerType()
+
+
+def test_create_tables_is_idempotent(spark):
+    import tempfile
+
+    from bazaar.sources.catalog import create_tables
+    from bazaar.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="catalog-")
+    assert set(create_tables(spark, root)) == set(SCHEMAS)
+    read_table(spark, root, "purchases").limit(1).write.mode("append").parquet(root + "/purchases.parquet")
+    assert create_tables(spark, root) == []
+    assert read_table(spark, root, "listing_snapshots").schema == SCHEMAS["listing_snapshots"]

@@ -141,3 +141,13 @@ def test_ids_do_not_depend_on_partitioning(spark):
     a = {tuple(r) for r in P.new_order_ids(reqs.repartition(3), purchases).collect()}
     b = {tuple(r) for r in P.new_order_ids(reqs.repartition(11), purchases).collect()}
     assert a == b
+
+
+def test_strict_mode_raises_with_the_reason(spark):
+    members = _frame(spark, "members", [{"customer_id": c} for c in (10, 20)])
+    purchases = _frame(spark, "purchases", [])
+    decisions = P.process_purchases(
+        _frame(spark, "purchase_requests", [_request(1, 7, 2), _request(2, 7, 9)]), _frame(spark, "listings", [_listing(7, 5)]), members, purchases
+    )
+    with pytest.raises(P.PurchaseRejected, match="INSUFFICIENT_STOCK: Item 7 has insufficient stock: 3 available, 9 requested"):
+        P.require_all_accepted(decisions)
