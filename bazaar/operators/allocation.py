@@ -1,19 +1,30 @@
-"""Serving purchase requests against listing stock, one listing at a time.
+"""Serving purchase requests against listing stock.
 
 Stock allocation is sequential per listing: with stock 5 and requests for 3,
-4 and 2, the first and the third are accepted, which no running-sum window
-reproduces.  The pass therefore walks each listing's requests in serving
-order and carries ``(stock, status)`` from one request to the next.
-
-Plan: requests are hash-partitioned by ``item_id`` and sorted within each
-partition, then one ``mapInPandas`` streams the partition's Arrow batches,
-keeping the running state of the current listing between batches.  Memory is
-constant however many requests one listing has (nothing is grouped or
-collected); listings are served in parallel across tasks.  Every check that
-does not depend on the running state is computed before the pass as plain
-columns, so only what the pass must decide crosses into Python.
-
-Within the pass, the first matching rule decides:
+4 and 2, the first and the third are accepted, which no single running-sum
+window reproduces.  :func:`allocate` still decides almost every request in
+parallel, and exactly:
+
+* Listings whose state cannot change (status neither ACTIVE nor null, unknown
+  stock, stock <= 0) decide every request from the stored state alone.
+* For the others, a running sum of the quantities that *would* be consumed
+  (requests that are neither self-purchases nor rule breaks) is computed per
+  listing with range partitions and per-partition offsets, so a listing with
+  a third of all requests is spread over many tasks.  Every request before
+  the first one that overshoots the stock is decided from that sum (all
+  earlier consumers were accepted; exactly reaching 0 sells the listing out).
+* After the overshoot the remaining stock ``R`` is smaller than that
+  request's quantity, so only later consumers with quantity <= ``R`` can ever
+  be accepted.  Only those are walked sequentially (:func:`serve_in_order`),
+  and a second running sum over the accepted ones decides the rest of the
+  tail in parallel.
+
+The sequential walk hash-partitions by ``item_id``, sorts, and streams each
+partition's Arrow batches through one ``mapInPandas`` that keeps the current
+listing's state between batches: constant memory, nothing grouped or
+collected.
+
+For any request, the first matching rule decides:
 
 1. running status neither null nor ``ACTIVE``  -> ``ITEM_NOT_ACTIVE``
 2. ``self_purchase`` flag                       -> ``SELF_PURCHASE``
@@ -30,9 +41,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.sources.storage import cut_lineage
+
 ACCEPTED = "ACCEPTED"
 INVALID_QUANTITY = "INVALID_QUANTITY"
 ITEM_NOT_FOUND = "ITEM_NOT_FOUND"
@@ -118,6 +131,92 @@ def serve_in_order(candidates: DataFrame, order_cols: list[str]) -> DataFrame:
     return arranged.select(*PASS_COLUMNS).mapInPandas(_serve, PASS_SCHEMA)
 
 
+def _rules(status_before: Column, stock_before: Column) -> Column:
+    """Outcome of a request that reached the stock stage, given the state before it."""
+    q = F.col("quantity")
+    return (
+        F.when(status_before.isNotNull() & (status_before != "ACTIVE"), F.lit(ITEM_NOT_ACTIVE))
+        .when(F.col("self_purchase"), F.lit(SELF_PURCHASE))
+        .when(F.coalesce(q > stock_before, F.lit(False)), F.lit(INSUFFICIENT_STOCK))
+        .when(F.col("violation"), F.lit(CONSTRAINT_VIOLATION))
+        .otherwise(F.lit(ACCEPTED))
+    )
+
+
+def _decided(df: DataFrame, stock_before: Column, status_before: Column) -> DataFrame:
+    return df.select(
+        "request_id",
+        stock_before.cast("int").alias("stock_before"),
+        status_before.alias("status_before"),
+        _rules(status_before, stock_before).alias("outcome"),
+    )
+
+
+def running_total(df: DataFrame, key: str, order: list[str], value: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the key's earlier rows (exclusive).
+
+    Range partitions on (key, order) keep each key's rows contiguous and split
+    a hot key over several partitions; each partition sums locally and adds
+    the totals of the key's earlier partitions (a table of one row per key and
+    partition).  The partitioned rows are materialised once so both uses see
+    the same partitions.
+    """
+    ranged = df.withColumn("_v", value).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    ranged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy(key, "_part").agg(F.sum("_v").alias("_t"))
+    earlier_parts = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_part", F.coalesce(F.sum("_t").over(earlier_parts), F.lit(0)).alias("_off"))
+    earlier_rows = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_v").over(earlier_rows), F.lit(0)))
+    out = local.join(offsets, [key, "_part"])
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_v", "_part", "_local", "_off")
+
+
+def allocate(candidates: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Decide every request of ``candidates`` (see the module doc); same result as a sequential walk.
+
+    Returns (request_id, stock_before, status_before, outcome).
+    """
+    df = candidates.select(*PASS_COLUMNS, *order_cols)
+    stock, status = F.col("start_stock"), F.col("start_status")
+    closed = status.isNotNull() & (status != "ACTIVE")
+    fixed = closed | stock.isNull() | (stock <= 0)
+    constant = _decided(df.filter(fixed), stock, status)
+
+    moving = df.filter(~fixed)
+    consumes = ~F.col("self_purchase") & ~F.col("violation") & F.col("quantity").isNotNull()
+    moving = moving.withColumn("_consumes", consumes)
+    moving = running_total(moving, "item_id", order_cols, F.when(consumes, F.col("quantity")).otherwise(0), "_used")
+
+    position = F.struct(*[F.col(c) for c in order_cols])
+    overshoot = F.col("_consumes") & (F.col("_used") < stock) & (F.col("_used") + F.col("quantity") > stock)
+    first = moving.filter(overshoot).groupBy("item_id").agg(
+        F.min(F.struct(position.alias("pos"), (stock - F.col("_used")).alias("rest"))).alias("_b")
+    )
+    moving = moving.join(first, "item_id", "left")
+    before = F.col("_b").isNull() | (position < F.col("_b.pos"))
+
+    head = moving.filter(before)
+    sold_out = F.col("_used") >= stock
+    prefix = _decided(
+        head,
+        F.when(sold_out, F.lit(0)).otherwise(stock - F.col("_used")),
+        F.when(sold_out, F.lit("SOLD_OUT")).otherwise(status),
+    )
+
+    tail = moving.filter(~before).withColumn("_rest", F.col("_b.rest"))
+    hopeful = tail.filter(F.col("_consumes") & (F.col("quantity") <= F.col("_rest")))
+    walked = serve_in_order(hopeful.withColumn("start_stock", F.col("_rest").cast("int")), order_cols)
+    events = walked.filter(F.col("outcome") == ACCEPTED).select("request_id", F.lit(True).alias("_event"))
+    tail = tail.join(events, "request_id", "left")
+    tail = running_total(
+        tail, "item_id", order_cols, F.when(F.col("_event").isNotNull(), F.col("quantity")).otherwise(0), "_spent"
+    )
+    left = F.col("_rest") - F.col("_spent")
+    rest = _decided(tail, left, F.when(left == 0, F.lit("SOLD_OUT")).otherwise(status))
+    return constant.unionByName(prefix).unionByName(rest)
+
+
 def final_stock(listings: DataFrame, accepted: DataFrame) -> DataFrame:
     """(item_id, stock_quantity, status, touched) after subtracting accepted quantities.
 

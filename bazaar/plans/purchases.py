@@ -167,7 +167,7 @@ def prepare_requests(
 def decide(prepared: DataFrame, order: list[str] = SERVING_ORDER) -> DataFrame:
     """Outcome, running state before the request and priced amounts, per request."""
     in_pass = prepared.filter(F.col("pre_reason").isNull())
-    served = A.serve_in_order(in_pass, order)
+    served = A.allocate(in_pass, order)
     decided = prepared.join(served, "request_id", "left")
     outcome = F.coalesce(F.col("pre_reason"), F.col("outcome"))
     accepted = outcome == A.ACCEPTED
@@ -321,7 +321,7 @@ def allocate_stock(requests: DataFrame, listings: DataFrame) -> DataFrame:
     reqs = distinct_requests(requests).filter(F.col("quantity") > 0)
     reqs = reqs.join(listing_state(listings), "item_id", "inner")
     reqs = reqs.withColumns({"self_purchase": F.lit(False), "violation": F.lit(False)})
-    served = A.serve_in_order(reqs, SERVING_ORDER)
+    served = A.allocate(reqs, SERVING_ORDER)
     out = reqs.select("request_id", "item_id").join(served, "request_id")
     return out.select(
         "request_id", "item_id", "stock_before", "status_before", (F.col("outcome") == A.ACCEPTED).alias("accepted")

@@ -151,3 +151,41 @@ def test_strict_mode_raises_with_the_reason(spark):
     )
     with pytest.raises(P.PurchaseRejected, match="INSUFFICIENT_STOCK: Item 7 has insufficient stock: 3 available, 9 requested"):
         P.require_all_accepted(decisions)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_parallel_allocation_equals_sequential_walk(spark, seed):
+    import random
+
+    from bazaar.operators import allocation as A
+
+    rng = random.Random(seed)
+    starts = {1: (rng.randint(50, 400), "ACTIVE")}  # a hot listing
+    for item in range(2, 30):
+        starts[item] = (rng.choice([None, -3, 0, 1, 5, 20, 60]), rng.choice(["ACTIVE", "ACTIVE", None, "PAUSED", "SOLD_OUT"]))
+    rows = []
+    t0 = dt.datetime(2022, 1, 1)
+    for rid in range(1, 1500):
+        item = 1 if rng.random() < 0.4 else rng.randint(2, 29)
+        stock, status = starts[item]
+        rows.append(
+            (
+                rid,
+                item,
+                rng.choice([None, 1, 1, 2, 3, 5, 8]),
+                stock,
+                status,
+                rng.random() < 0.05,
+                rng.random() < 0.1,
+                t0 + dt.timedelta(seconds=rng.randint(0, 5000)),
+            )
+        )
+    schema = (
+        "request_id bigint, item_id bigint, quantity int, start_stock int, start_status string, "
+        "self_purchase boolean, violation boolean, created_at timestamp_ntz"
+    )
+    df = spark.createDataFrame(rows, schema).repartition(7)
+    order = ["created_at", "request_id"]
+    walk = {r.request_id: tuple(r) for r in A.serve_in_order(df, order).collect()}
+    fast = {r.request_id: tuple(r) for r in A.allocate(df, order).collect()}
+    assert fast == walk
