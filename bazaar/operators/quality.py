@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.amounts import overflows, raw_final, raw_total
 from bazaar.operators.filters import live_rows
+from bazaar.sources.tables import spread
 from bazaar.sources.schemas import (
     DOMAINS,
     FOREIGN_KEYS,
@@ -36,21 +37,20 @@ VIOLATION_COLUMNS = ["table_name", "row_id", "rule"]
 
 def _violations(df: DataFrame, table: str, checks: list[tuple[str, Column, Column | None]], with_value: bool) -> DataFrame:
     """One row per (row, broken rule) from a list of (rule, broken?, value)."""
-    if not checks:
-        cols = ["table_name", "row_id", "rule"] + (["value"] if with_value else [])
-        return df.sparkSession.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'row_id' else 'string'}" for c in cols))
-    structs = []
-    for rule, broken, value in checks:
-        fields = [F.lit(rule).alias("rule")]
-        if with_value:
-            fields.append((value if value is not None else F.lit(None)).cast("string").alias("value"))
-        structs.append(F.when(F.coalesce(broken, F.lit(False)), F.struct(*fields)))
-    hit = F.explode(F.array_compact(F.array(*structs))).alias("hit")
-    out = df.select(F.lit(table).alias("table_name"), F.col(ROW_ID[table]).alias("row_id"), hit)
-    cols = ["table_name", "row_id", F.col("hit.rule").alias("rule")]
-    if with_value:
-        cols.append(F.col("hit.value").alias("value"))
-    return out.select(*cols)
+    base = [F.lit(table).alias("table_name"), F.col(ROW_ID[table]).alias("row_id")]
+    df = spread(df)
+    if not with_value:
+        names = F.array_compact(F.array(*[F.when(F.coalesce(b, F.lit(False)), F.lit(r)) for r, b, _ in checks]))
+        return df.select(*base, F.explode(names).alias("rule"))
+    structs = [
+        F.when(
+            F.coalesce(broken, F.lit(False)),
+            F.struct(F.lit(rule).alias("rule"), (value if value is not None else F.lit(None)).cast("string").alias("value")),
+        )
+        for rule, broken, value in checks
+    ]
+    out = df.select(*base, F.explode(F.array_compact(F.array(*structs))).alias("hit"))
+    return out.select("table_name", "row_id", F.col("hit.rule").alias("rule"), F.col("hit.value").alias("value"))
 
 
 def not_null_checks(table: str) -> list[tuple[str, Column, Column | None]]:
@@ -141,21 +141,25 @@ def _key_text(keys: list[str]) -> Column:
     return F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
 
 
-def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values of primary and unique keys held by two or more rows (repeats count)."""
+def _key_holders(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, key_columns, key_value, row_id) for every row and declared unique key.
+
+    All keys of all tables in one relation, so a single aggregation finds
+    every repeated value.  Rows with a null in the key hold no value.
+    """
     parts = []
     for table, keys in UNIQUE_KEYS:
-        df = tables[table]
         present = F.lit(True)
         for k in keys:
             present = present & F.col(k).isNotNull()
-        counted = df.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         parts.append(
-            counted.select(
+            tables[table]
+            .filter(present)
+            .select(
                 F.lit(table).alias("table_name"),
                 F.lit(",".join(keys)).alias("key_columns"),
                 _key_text(keys).alias("key_value"),
-                "n",
+                F.col(ROW_ID[table]).alias("row_id"),
             )
         )
     out = parts[0]
@@ -164,27 +168,22 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _repeated_values(holders: DataFrame) -> DataFrame:
+    keys = ["table_name", "key_columns", "key_value"]
+    return holders.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+
+
+def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Values of primary and unique keys held by two or more rows (repeats count)."""
+    return _repeated_values(_key_holders(tables))
+
+
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_id, 'unique:<cols>') for every row holding a repeated key."""
-    parts = []
-    for table, keys in UNIQUE_KEYS:
-        df = tables[table]
-        present = F.lit(True)
-        for k in keys:
-            present = present & F.col(k).isNotNull()
-        repeated = df.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*keys)
-        holders = df.select(ROW_ID[table], *[k for k in keys if k != ROW_ID[table]]).join(repeated, keys, "left_semi")
-        parts.append(
-            holders.select(
-                F.lit(table).alias("table_name"),
-                F.col(ROW_ID[table]).alias("row_id"),
-                F.lit("unique:" + ",".join(keys)).alias("rule"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    holders = _key_holders(tables)
+    repeated = _repeated_values(holders).drop("n")
+    rows = holders.join(repeated, ["table_name", "key_columns", "key_value"], "left_semi")
+    return rows.select("table_name", "row_id", F.concat(F.lit("unique:"), F.col("key_columns")).alias("rule")).distinct()
 
 
 def live_primary_counts(contacts: DataFrame) -> DataFrame:
@@ -222,30 +221,30 @@ def primary_violations(addresses: DataFrame, phones: DataFrame) -> DataFrame:
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-null foreign key matches no parent row.
 
-    The distinct referenced values are checked against the parent keys first
-    (a small anti-join); only then are the child rows holding a missing value
-    fetched, so the hot values that do exist never move.
+    All nine references are checked together: the distinct referenced values
+    are anti-joined with the parent keys first (a small join), and only then
+    are the child rows holding a missing value fetched, so hot values that do
+    exist are never shuffled row by row.
     """
-    parts = []
-    for child, column, parent, key in FOREIGN_KEYS:
-        df = tables[child]
-        refs = df.select(F.col(column).alias("missing_id")).filter(F.col("missing_id").isNotNull()).distinct()
-        parent_keys = tables[parent].select(F.col(key).alias("missing_id"))
-        missing = refs.join(parent_keys, "missing_id", "left_anti")
-        rows = df.select(F.col(ROW_ID[child]).alias("row_id"), F.col(column).alias("missing_id"))
-        rows = rows.join(missing, "missing_id", "inner")
-        parts.append(
-            rows.select(
-                F.lit(child).alias("table_name"),
-                "row_id",
-                F.lit(column).alias("column_name"),
-                "missing_id",
-            )
+    refs = None
+    for child, column, parent, _ in FOREIGN_KEYS:
+        part = tables[child].select(
+            F.lit(child).alias("table_name"),
+            F.col(ROW_ID[child]).alias("row_id"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent).alias("parent_table"),
+            F.col(column).alias("missing_id"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        refs = part if refs is None else refs.unionByName(part)
+    refs = refs.filter(F.col("missing_id").isNotNull())
+    parents = None
+    for parent, key in sorted({(p, k) for _, _, p, k in FOREIGN_KEYS}):
+        part = tables[parent].select(F.lit(parent).alias("parent_table"), F.col(key).alias("missing_id"))
+        parents = part if parents is None else parents.unionByName(part)
+    wanted = refs.select("parent_table", "missing_id").distinct()
+    missing = wanted.join(parents, ["parent_table", "missing_id"], "left_anti")
+    rows = refs.join(missing, ["parent_table", "missing_id"], "left_semi")
+    return rows.select("table_name", "row_id", "column_name", "missing_id").distinct()
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -20,7 +20,7 @@ from bazaar.sources.schemas import (
     RULE_TABLES,
     UNIQUE_KEYS,
 )
-from bazaar.sources.storage import new_run_dir, publish, write_partitioned
+from bazaar.sources.storage import cut_lineage, new_run_dir, publish
 from bazaar.sources.tables import read_table
 
 
@@ -34,24 +34,22 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_validation(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
-    """Write valid rows, quarantined rows with their rules, and per-rule counts.
+    """Write each table split into valid and quarantined rows, plus per-rule counts.
 
-    The violations are materialised once (reliable checkpoint) and reused by
-    the three outputs; the run is published when all of them exist.
+    The violations and the per-row rule lists are materialised once (reliable
+    checkpoints) and reused by every output.  Each table is written once,
+    partitioned by ``quarantined``: ``quarantined=false`` holds the valid rows
+    and ``quarantined=true`` the others with their ``rules``.  The run is
+    published when all outputs exist.
     """
-    from bazaar.sources.storage import cut_lineage
-
     violations = cut_lineage(Q.all_violations(tables))
-    flagged = Q.rules_per_row(violations)
+    flagged = cut_lineage(Q.rules_per_row(violations))
     outputs = []
     for table in RULE_TABLES:
-        df = tables[table]
         bad = flagged.filter(F.col("table_name") == table).select(F.col("row_id").alias(ROW_ID[table]), "rules")
-        valid = df.join(bad, ROW_ID[table], "left_anti")
-        quarantined = df.join(bad, ROW_ID[table], "inner")
-        valid.write.mode("overwrite").parquet(f"{run_dir}/valid/{table}")
-        quarantined.write.mode("overwrite").parquet(f"{run_dir}/quarantine/{table}")
-        outputs += [f"valid/{table}", f"quarantine/{table}"]
+        split = tables[table].join(bad, ROW_ID[table], "left").withColumn("quarantined", F.col("rules").isNotNull())
+        split.write.mode("overwrite").partitionBy("quarantined").parquet(f"{run_dir}/tables/{table}")
+        outputs.append(f"tables/{table}")
     Q.rule_counts(tables, violations).write.mode("overwrite").parquet(f"{run_dir}/rule_counts")
     flagged.write.mode("overwrite").parquet(f"{run_dir}/rules_per_row")
     publish(spark, run_dir, outputs + ["rule_counts", "rules_per_row"])
