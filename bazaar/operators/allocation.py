@@ -9,8 +9,8 @@ parallel, and exactly:
   stock, stock <= 0) decide every request from the stored state alone.
 * For the others, a running sum of the quantities that *would* be consumed
   (requests that are neither self-purchases nor rule breaks) is computed per
-  listing with range partitions and per-partition offsets, so a listing with
-  a third of all requests is spread over many tasks.  Every request before
+  listing in two levels (per time bucket, plus the totals of earlier buckets),
+  so a listing with a third of all requests is spread over many tasks.  Every request before
   the first one that overshoots the stock is decided from that sum (all
   earlier consumers were accepted; exactly reaching 0 sells the listing out).
 * After the overshoot the remaining stock ``R`` is smaller than that
@@ -152,24 +152,24 @@ def _decided(df: DataFrame, stock_before: Column, status_before: Column) -> Data
     )
 
 
-def running_total(df: DataFrame, key: str, order: list[str], value: Column, name: str) -> DataFrame:
+def running_total(df: DataFrame, key: str, order: list[str], value: Column, name: str, unit: str = "hour") -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the key's earlier rows (exclusive).
 
-    Range partitions on (key, order) keep each key's rows contiguous and split
-    a hot key over several partitions; each partition sums locally and adds
-    the totals of the key's earlier partitions (a table of one row per key and
-    partition).  The partitioned rows are materialised once so both uses see
-    the same partitions.
+    Two levels, so a key holding a large share of the rows is spread over
+    many tasks: rows are grouped by key and by a time bucket of the first
+    order column (``unit``: hour by default), summed inside each bucket by a
+    window, and offset by the totals of the key's earlier buckets (a small
+    table of one row per key and bucket).  Buckets follow the order, and the
+    plan is deterministic, so a recomputed task gives the same sums.
     """
-    ranged = df.withColumn("_v", value).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    ranged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
-    totals = ranged.groupBy(key, "_part").agg(F.sum("_v").alias("_t"))
-    earlier_parts = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_part", F.coalesce(F.sum("_t").over(earlier_parts), F.lit(0)).alias("_off"))
-    earlier_rows = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_v").over(earlier_rows), F.lit(0)))
-    out = local.join(offsets, [key, "_part"])
-    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_v", "_part", "_local", "_off")
+    bucketed = df.withColumns({"_v": value, "_bucket": F.date_trunc(unit, F.col(order[0]))})
+    totals = bucketed.groupBy(key, "_bucket").agg(F.sum("_v").alias("_t"))
+    earlier_buckets = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_t").over(earlier_buckets), F.lit(0)).alias("_off"))
+    earlier_rows = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local", F.coalesce(F.sum("_v").over(earlier_rows), F.lit(0)))
+    out = local.join(offsets, [key, "_bucket"])
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_v", "_bucket", "_local", "_off")
 
 
 def allocate(candidates: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -177,7 +177,8 @@ def allocate(candidates: DataFrame, order_cols: list[str]) -> DataFrame:
 
     Returns (request_id, stock_before, status_before, outcome).
     """
-    df = candidates.select(*PASS_COLUMNS, *order_cols)
+    # Read by every branch below: materialised once.
+    df = cut_lineage(candidates.select(*PASS_COLUMNS, *order_cols))
     stock, status = F.col("start_stock"), F.col("start_status")
     closed = status.isNotNull() & (status != "ACTIVE")
     fixed = closed | stock.isNull() | (stock <= 0)
@@ -207,7 +208,7 @@ def allocate(candidates: DataFrame, order_cols: list[str]) -> DataFrame:
     tail = moving.filter(~before).withColumn("_rest", F.col("_b.rest"))
     hopeful = tail.filter(F.col("_consumes") & (F.col("quantity") <= F.col("_rest")))
     walked = serve_in_order(hopeful.withColumn("start_stock", F.col("_rest").cast("int")), order_cols)
-    events = walked.filter(F.col("outcome") == ACCEPTED).select("request_id", F.lit(True).alias("_event"))
+    events = cut_lineage(walked.filter(F.col("outcome") == ACCEPTED).select("request_id", F.lit(True).alias("_event")))
     tail = tail.join(events, "request_id", "left")
     tail = running_total(
         tail, "item_id", order_cols, F.when(F.col("_event").isNotNull(), F.col("quantity")).otherwise(0), "_spent"
