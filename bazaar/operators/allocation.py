@@ -188,6 +188,8 @@ def allocate(candidates: DataFrame, order_cols: list[str]) -> DataFrame:
     consumes = ~F.col("self_purchase") & ~F.col("violation") & F.col("quantity").isNotNull()
     moving = moving.withColumn("_consumes", consumes)
     moving = running_total(moving, "item_id", order_cols, F.when(consumes, F.col("quantity")).otherwise(0), "_used")
+    # The running sums feed the overshoot search and both regions: materialised once.
+    moving = cut_lineage(moving)
 
     position = F.struct(*[F.col(c) for c in order_cols])
     overshoot = F.col("_consumes") & (F.col("_used") < stock) & (F.col("_used") + F.col("quantity") > stock)
