@@ -20,7 +20,7 @@ from bazaar.sources.schemas import (
     RULE_TABLES,
     UNIQUE_KEYS,
 )
-from bazaar.sources.storage import cut_lineage, new_run_dir, publish
+from bazaar.sources.storage import new_run_dir, publish
 from bazaar.sources.tables import read_table
 
 
@@ -36,24 +36,25 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
 def write_validation(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
     """Write each table split into valid and quarantined rows, plus per-rule counts.
 
-    The violations and the per-row rule lists are materialised once (reliable
-    checkpoints) and reused by every output.  Each table is written once,
-    partitioned by ``quarantined``: ``quarantined=false`` holds the valid rows
-    and ``quarantined=true`` the others with their ``rules``.  The run is
+    The long list of violations and the per-row rule lists are written once
+    and read back by every later output, so nothing is evaluated twice.  Each
+    table is written once, partitioned by ``quarantined``: ``false`` holds the
+    valid rows, ``true`` the others with their ``rules``.  The run is
     published when all outputs exist.
     """
-    violations = cut_lineage(Q.all_violations(tables))
-    flagged = cut_lineage(Q.rules_per_row(violations))
-    outputs = []
+    Q.all_violations(tables).write.mode("overwrite").parquet(f"{run_dir}/violations")
+    violations = spark.read.parquet(f"{run_dir}/violations")
+    Q.rules_per_row(violations).write.mode("overwrite").parquet(f"{run_dir}/rules_per_row")
+    flagged = spark.read.parquet(f"{run_dir}/rules_per_row")
+    outputs = ["violations", "rules_per_row"]
     for table in RULE_TABLES:
         bad = flagged.filter(F.col("table_name") == table).select(F.col("row_id").alias(ROW_ID[table]), "rules")
         split = tables[table].join(bad, ROW_ID[table], "left").withColumn("quarantined", F.col("rules").isNotNull())
         split.write.mode("overwrite").partitionBy("quarantined").parquet(f"{run_dir}/tables/{table}")
         outputs.append(f"tables/{table}")
     Q.rule_counts(tables, violations).write.mode("overwrite").parquet(f"{run_dir}/rule_counts")
-    flagged.write.mode("overwrite").parquet(f"{run_dir}/rules_per_row")
-    publish(spark, run_dir, outputs + ["rule_counts", "rules_per_row"])
-    return spark.read.parquet(f"{run_dir}/rules_per_row")
+    publish(spark, run_dir, outputs + ["rule_counts"])
+    return flagged
 
 
 # --------------------------------------------------------------------------
