@@ -116,9 +116,10 @@ def test_cascade_delete_removes_contacts_unless_referenced(spark):
         [(5, "ORD-5", 2, 9, 1, 1, None, None, None, None, "ARS", None, None, None, None, None, NOW, NOW, None)],
         SCHEMAS["purchases"],
     )
-    ids = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
-    blocked, m, a, p = M.cascade_delete(members, addresses, phones, listings, purchases, ids)
+    orphan = spark.createDataFrame([(12, 3, "s", "1", None, "c", None, "AR", None, True, NOW, NOW, None, None)], SCHEMAS["addresses"])
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "customer_id bigint")
+    blocked, m, a, p = M.cascade_delete(members, addresses.unionByName(orphan), phones, listings, purchases, ids)
     assert [r.customer_id for r in blocked.collect()] == [2]
     assert [r.customer_id for r in m.collect()] == [2]
-    assert [r.address_id for r in a.collect()] == [11]
+    assert sorted(r.address_id for r in a.collect()) == [11, 12]  # id 3 is no member: its address stays
     assert p.count() == 0
