@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from bazaar.functions.dates import in_period, same_month_day
 from bazaar.operators.aggregates import above_threshold, order_counts, sales_measures, with_period_parts
 from bazaar.operators.filters import distinct_orders, live_rows, settled, status_filter
-from bazaar.operators.ranking import rank_within, revenue_order, top_n_per_group
+from bazaar.operators.ids import positions_within
+from bazaar.operators.ranking import revenue_order, top_n_per_group
 from bazaar.sources.tables import Tables
 
 ORDER_MEASURE_COLUMNS = [
@@ -105,9 +106,13 @@ def monthly_seller_sales(purchases: DataFrame, year: int | None = None) -> DataF
 
 
 def rank_sellers(purchases: DataFrame) -> DataFrame:
-    """Every seller's gap-free position within its month by revenue, then units."""
+    """Every seller's gap-free position within its month by revenue, then units.
+
+    Numbered with range partitions and per-month offsets, so a month with
+    millions of sellers is not sorted in a single task.
+    """
     monthly = monthly_seller_sales(purchases)
-    ranked = rank_within(monthly, ["year", "month"], revenue_order())
+    ranked = positions_within(monthly, ["year", "month"], revenue_order(), "ranking")
     return ranked.select("year", "month", "seller_id", "total_amount", "units_sold", "ranking")
 
 
