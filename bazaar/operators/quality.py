@@ -32,8 +32,6 @@ from bazaar.sources.schemas import (
     UNIQUE_KEYS,
 )
 
-VIOLATION_COLUMNS = ["table_name", "row_id", "rule"]
-
 
 def _violations(df: DataFrame, table: str, checks: list[tuple[str, Column, Column | None]], with_value: bool) -> DataFrame:
     """One row per (row, broken rule) from a list of (rule, broken?, value)."""

@@ -13,7 +13,6 @@ from helpers import as_multiset, assert_same_rows, duck
 
 from bazaar.plans import snapshots as S
 from bazaar.sources.schemas import SCHEMAS
-from bazaar.sources.tables import Tables
 
 NOW = dt.datetime(2022, 1, 1, 6, 0, 0)
 T0 = dt.datetime(2021, 12, 1)
