@@ -111,8 +111,10 @@ ROW_RULE_KINDS = {
 }
 
 
-def row_rule_violations(tables: dict[str, DataFrame], kinds: list[str], with_value: bool = False) -> DataFrame:
-    """Distinct (table_name, row_id, rule[, value]) for the given row-level rule kinds."""
+def row_rule_violations(
+    tables: dict[str, DataFrame], kinds: list[str], with_value: bool = False, distinct: bool = True
+) -> DataFrame:
+    """(table_name, row_id, rule[, value]) for the given row-level rule kinds, distinct unless asked not to."""
     parts = []
     for table in RULE_TABLES:
         checks = [c for kind in kinds for c in ROW_RULE_KINDS[kind](table)]
@@ -121,7 +123,7 @@ def row_rule_violations(tables: dict[str, DataFrame], kinds: list[str], with_val
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out.distinct() if distinct else out
 
 
 def check_date_order(listings: DataFrame) -> DataFrame:
@@ -176,12 +178,13 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _repeated_values(_key_holders(tables))
 
 
-def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def unique_violations(tables: dict[str, DataFrame], distinct: bool = True) -> DataFrame:
     """(table_name, row_id, 'unique:<cols>') for every row holding a repeated key."""
     holders = _key_holders(tables)
     repeated = _repeated_values(holders).drop("n")
     rows = holders.join(repeated, ["table_name", "key_columns", "key_value"], "left_semi")
-    return rows.select("table_name", "row_id", F.concat(F.lit("unique:"), F.col("key_columns")).alias("rule")).distinct()
+    rows = rows.select("table_name", "row_id", F.concat(F.lit("unique:"), F.col("key_columns")).alias("rule"))
+    return rows.distinct() if distinct else rows
 
 
 def live_primary_counts(contacts: DataFrame) -> DataFrame:
@@ -257,10 +260,10 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Distinct (table_name, row_id, rule) over every declared rule."""
-    rows = row_rule_violations(tables, list(ROW_RULE_KINDS))
+    """Distinct (table_name, row_id, rule) over every declared rule (one final de-duplication)."""
+    rows = row_rule_violations(tables, list(ROW_RULE_KINDS), distinct=False)
     keyed = (
-        unique_violations(tables)
+        unique_violations(tables, distinct=False)
         .unionByName(primary_violations(tables["addresses"], tables["phones"]))
         .unionByName(foreign_key_violations(tables))
     )

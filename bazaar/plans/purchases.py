@@ -33,7 +33,7 @@ from bazaar.functions.dates import ts_literal
 from bazaar.operators import allocation as A
 from bazaar.operators.ids import assign_ids
 from bazaar.sources.schemas import PAYMENT_METHODS, SCHEMAS
-from bazaar.sources.storage import cut_lineage, new_run_dir, publish, write_metrics
+from bazaar.sources.storage import new_run_dir, publish, write_metrics
 from bazaar.sources.tables import Tables, read_table
 
 SERVING_ORDER = ["created_at", "request_id"]
@@ -300,16 +300,17 @@ def write_purchase_run(
 ) -> DataFrame:
     """Decide, then write accepted orders, rejections and updated listings; publish together.
 
-    Decisions are materialised once so the three outputs agree; the same
-    input always gives the same outputs, ids included.
+    The full decisions are written first and read back by the other outputs,
+    so all of them agree; the same input always gives the same outputs, ids
+    included.
     """
-    decisions = cut_lineage(process_purchases(requests, listings, members, purchases))
+    process_purchases(requests, listings, members, purchases).write.mode("overwrite").parquet(f"{run_dir}/decisions")
+    decisions = spark.read.parquet(f"{run_dir}/decisions")
     accepted_orders(decisions, purchases, now).write.mode("overwrite").parquet(f"{run_dir}/accepted_orders")
     rejections(decisions).write.mode("overwrite").parquet(f"{run_dir}/rejected_requests")
     updated_listings(listings, decisions, now).write.mode("overwrite").parquet(f"{run_dir}/listings")
-    decisions.select(*DECISION_COLUMNS).write.mode("overwrite").parquet(f"{run_dir}/decisions")
     publish(spark, run_dir, ["accepted_orders", "rejected_requests", "listings", "decisions"])
-    return spark.read.parquet(f"{run_dir}/decisions")
+    return decisions.select(*DECISION_COLUMNS)
 
 
 def allocate_stock(requests: DataFrame, listings: DataFrame) -> DataFrame:
