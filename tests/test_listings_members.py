@@ -88,6 +88,7 @@ def test_blocked_deletes(spark, scale):
 
 
 def _members(spark, rows):
+    # Made-up members for the test.
     data = [(i, f, l, None, None, None, None, NOW, NOW, None, None) for i, f, l in rows]
     return spark.createDataFrame(data, SCHEMAS["members"])
 

@@ -69,6 +69,7 @@ T0 = dt.datetime(2022, 1, 1)
 
 
 def _request(i, item, qty, buyer=10, seller=20, number=None, minutes=None):
+    # Made-up purchase request for the test.
     return {
         "request_id": i,
         "item_id": item,

@@ -46,6 +46,7 @@ def _rows(spark, table, rows):
 
 
 def test_dni_pattern_is_whole_value(spark):
+    # Made-up national ids for the test, some deliberately malformed.
     members = _rows(
         spark,
         "members",
@@ -77,6 +78,7 @@ def test_end_date_equal_to_publication_fails(spark):
 
 
 def test_soft_deleted_rows_still_hold_unique_keys(spark):
+    # Made-up emails for the test.
     now = dt.datetime(2020, 1, 1)
     members = _rows(
         spark,

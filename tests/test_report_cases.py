@@ -22,6 +22,7 @@ def _frame(spark, table, rows):
 
 
 def _member(i, born=dt.date(1990, 5, 17), deleted=None):
+    # Made-up member for the test: names and email are placeholders.
     return {"customer_id": i, "first_name": f"F{i}", "last_name": f"L{i}", "email": f"m{i}@x.co", "birth_date": born, "deleted_at": deleted}
 
 
