@@ -1,15 +1,17 @@
 """The listing change feed applied as a stream to the latest-state listing table.
 
-A keyed stateful operator remembers, per listing, the ``(changed_at,
-change_id)`` of the change currently applied; it is seeded with the listing
-ids, so changes for unknown listings are recognised and set aside.  A change
-is emitted only when it beats the applied one, so an older change arriving
-after a newer one is ignored and redeliveries do nothing.
+A keyed stateful operator remembers, per changed listing, the
+``(changed_at, change_id)`` of the latest change seen; a change is emitted
+only when it beats that one, so an older change arriving after a newer one is
+ignored and redeliveries do nothing.  State exists only for listings that
+receive changes.
 
 The listing table is stored partitioned by a hash bucket of ``item_id``; each
-micro-batch upserts its winners by rewriting only the buckets it touches
-(dynamic partition overwrite), and the checkpoint makes restarts resume
-without losing or re-applying a change out of order.
+micro-batch reads the buckets its winners touch, sets aside winners whose
+listing is not there (unknown listings are never inserted), upserts the rest
+by rewriting only those buckets (dynamic partition overwrite), and the
+checkpoint makes restarts resume without losing or re-applying a change out
+of order.
 """
 
 from __future__ import annotations
@@ -34,25 +36,17 @@ CHANGE_SCHEMA = (
     "currency string, stock_quantity int, status string, end_date date, deleted_at timestamp_ntz, "
     "updated_by string"
 )
-EMIT_SCHEMA = CHANGE_SCHEMA + ", known boolean"
 CHANGE_COLUMNS = [f.split()[0] for f in CHANGE_SCHEMA.split(", ")]
 
 
 class LatestChange(StatefulProcessor):
-    """Per listing: emits a change only when it is newer than the applied one."""
+    """Per listing: emits a change only when it is newer than the latest one seen."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.applied = handle.getValueState("applied", "changed_at timestamp_ntz, change_id bigint")
-        self.known = handle.getValueState("known", "known boolean")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.known.update((True,))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).drop_duplicates("change_id")
-        if not self.known.exists():
-            yield batch[CHANGE_COLUMNS].assign(known=False)
-            return
         best = batch.sort_values(["changed_at", "change_id"], kind="stable").iloc[[-1]]
         candidate = (best["changed_at"].iloc[0], int(best["change_id"].iloc[0]))
         if self.applied.exists():
@@ -60,7 +54,7 @@ class LatestChange(StatefulProcessor):
             if (pd.Timestamp(current[0]), int(current[1])) >= (pd.Timestamp(candidate[0]), candidate[1]):
                 return
         self.applied.update((candidate[0].to_pydatetime(), candidate[1]))
-        yield best[CHANGE_COLUMNS].assign(known=True)
+        yield best[CHANGE_COLUMNS]
 
     def close(self) -> None:
         pass
@@ -80,11 +74,13 @@ def _upsert(spark: SparkSession, table_path_: str, rejected_path: str, buckets:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         processed_at = dt.datetime.now().replace(microsecond=0)
-        batch = batch.persist()
-        write_batch(batch.filter(~F.col("known")).drop("known"), rejected_path, batch_id)
-        winners = with_bucket(batch.filter("known").drop("known"), buckets)
+        winners = with_bucket(batch, buckets).persist()
         touched = winners.select("bucket").distinct()
-        stored = spark.read.parquet(table_path_).join(touched, "bucket", "left_semi")
+        # Only the buckets this batch touches are read (partition pruning) and rewritten.
+        stored = cut_lineage(spark.read.parquet(table_path_).join(touched, "bucket", "left_semi"))
+        present = stored.select("item_id")
+        write_batch(winners.join(present, "item_id", "left_anti").drop("bucket"), rejected_path, batch_id)
+        winners = winners.join(present, "item_id", "left_semi")
         new = winners.select(
             "item_id", *[F.col(c).alias(f"_new_{c}") for c in CHANGED_COLUMNS], F.lit(True).alias("_hit")
         )
@@ -96,7 +92,7 @@ def _upsert(spark: SparkSession, table_path_: str, rejected_path: str, buckets:
         merged = merged.withColumns(values).select(*columns, "bucket")
         # The table is both read and rewritten: materialise the touched buckets first.
         overwrite_partitions(cut_lineage(merged), table_path_, ["bucket"], ["item_id"])
-        batch.unpersist()
+        winners.unpersist()
 
     return handle
 
@@ -104,20 +100,18 @@ def _upsert(spark: SparkSession, table_path_: str, rejected_path: str, buckets:
 def start_listing_change_stream(
     spark: SparkSession,
     changes_location: str,
-    listings: DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     buckets: int = BUCKETS,
 ) -> None:
-    """Apply every change available now to the table at ``out_dir/listings``."""
+    """Apply every change available now to the table at ``out_dir/listings``
+    (staged beforehand with :func:`stage_listing_table`)."""
     changes = stream_table(spark, changes_location, "listing_changes", max_files_per_trigger)
-    ids = listings.select("item_id")
     winners = changes.groupBy("item_id").transformWithStateInPandas(
         statefulProcessor=LatestChange(),
-        outputStructType=EMIT_SCHEMA,
+        outputStructType=CHANGE_SCHEMA,
         outputMode="Append",
         timeMode="None",
-        initialState=ids.groupBy("item_id"),
     )
     with rocksdb_state(spark):
         query = (
@@ -135,6 +129,6 @@ def run_stream_listing_changes(spark: SparkSession, root: str) -> DataFrame:
     out_dir = new_run_dir(spark, "stream_listing_changes")
     listings = read_table(spark, root, "listings")
     stage_listing_table(listings, f"{out_dir}/listings")
-    start_listing_change_stream(spark, table_path(root, "listing_changes"), listings, out_dir)
+    start_listing_change_stream(spark, table_path(root, "listing_changes"), out_dir)
     table = spark.read.parquet(f"{out_dir}/listings")
     return table.select("item_id", *CHANGED_COLUMNS[:-1], "updated_by", "updated_at")

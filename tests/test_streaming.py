@@ -77,12 +77,15 @@ def test_stream_listing_changes_across_restart(spark):
     out = tempfile.mkdtemp(prefix="stream-listings-")
     SL.stage_listing_table(t.listings, out + "/listings")
     _arrive(folder, files[:1])
-    SL.start_listing_change_stream(spark, folder, t.listings, out, max_files_per_trigger=1)
+    SL.start_listing_change_stream(spark, folder, out, max_files_per_trigger=1)
     _arrive(folder, files[1:])
-    SL.start_listing_change_stream(spark, folder, t.listings, out, max_files_per_trigger=1)
+    SL.start_listing_change_stream(spark, folder, out, max_files_per_trigger=1)
     cols = ["item_id", "title", "price", "currency", "stock_quantity", "status", "end_date", "deleted_at", "updated_by"]
     got = spark.read.parquet(out + "/listings").select(*cols).collect()
     assert as_multiset(got) == as_multiset(L.apply_changes(t.listings, t.listing_changes).select(*cols).collect())
+    rejected = {r.item_id for r in spark.read.parquet(out + "/rejected_changes").collect()}
+    known = {r.item_id for r in t.listings.select("item_id").collect()}
+    assert rejected and not rejected & known
 
 
 def test_stream_monthly_sales_across_restart(spark):
