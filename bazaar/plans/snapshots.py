@@ -86,17 +86,18 @@ def import_history(history: DataFrame, path: str) -> None:
     overwrite_partitions(history.select(*SNAPSHOT_COLUMNS), path, ["snapshot_date"], ["item_id"])
 
 
-def merge_dates(history: DataFrame, source: DataFrame, now: dt.datetime | str | None) -> DataFrame:
-    """Stored rows of the source's dates, updated from ``source``, plus new rows.
+def merge_dates(
+    history: DataFrame, source: DataFrame, now: dt.datetime | str | None, dates: list[dt.date]
+) -> DataFrame:
+    """Stored rows of ``dates``, updated from ``source``, plus new rows.
 
     A stored row whose (item, date) is in the source takes the source values
     (nulls included) and keeps its id and creation time; source keys absent
     from the store become new rows with ids above every stored id, numbered
     in (date, item) order so that several dates equal applying them one by one.
+    Only the partitions of ``dates`` are read.
     """
-    dates = source.select("snapshot_date").distinct()
-    # Distinct dates of one run: a handful of rows, broadcast.
-    stored = history.join(F.broadcast(dates), "snapshot_date", "left_semi")
+    stored = history.filter(F.col("snapshot_date").isin(*[date_literal(d) for d in dates]))
     src = source.select("item_id", "snapshot_date", *[F.col(c).alias(f"_src_{c}") for c in VALUE_COLUMNS])
     src = src.withColumn("_matched", F.lit(True))
     updated = stored.join(src, ["item_id", "snapshot_date"], "left")
@@ -130,7 +131,7 @@ def snapshot_dates(
     days = sorted({run_date(d) for d in (dates or [None])})
     source = candidates(listings, days)
     require_valid(source, days)
-    merged = merge_dates(read_history(spark, path), source, now)
+    merged = merge_dates(read_history(spark, path), source, now, days)
     reprocess_partition(spark, path, merged, days)
 
 
@@ -165,7 +166,7 @@ def item_daily_snapshot_quarantine(
         "overwrite"
     ).parquet(quarantine_path)
     passing = checked.filter(F.size("broken") == 0).drop("broken")
-    merged = merge_dates(read_history(spark, path), passing, now)
+    merged = merge_dates(read_history(spark, path), passing, now, [day])
     reprocess_partition(spark, path, merged, [day])
 
 
@@ -178,7 +179,7 @@ def upsert_snapshot(
 ) -> None:
     """Merge one date's listing values into the store without validation; never deletes."""
     day = run_date(snapshot_date)
-    merged = cut_lineage(merge_dates(read_history(spark, path), candidates(listings, [day]), now))
+    merged = cut_lineage(merge_dates(read_history(spark, path), candidates(listings, [day]), now, [day]))
     overwrite_partitions(merged, path, ["snapshot_date"], ["item_id"])
 
 
@@ -310,7 +311,7 @@ def run_reprocess_partition(spark: SparkSession, root: str, snapshot_date=None,
     t, run_dir = _staged(spark, root, "reprocess_partition")
     path = f"{run_dir}/history"
     day = run_date(snapshot_date)
-    rows = merge_dates(read_history(spark, path), candidates(t.listings, [day]), now)
+    rows = merge_dates(read_history(spark, path), candidates(t.listings, [day]), now, [day])
     reprocess_partition(spark, path, rows, [day])
     return read_history(spark, path)
 
