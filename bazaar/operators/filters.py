@@ -32,9 +32,23 @@ def settled(df: DataFrame) -> DataFrame:
     return status_filter(df, status="COMPLETED", payment_status="PAID")
 
 
+# Partition columns of an order history stored by creation year and month.
+PERIOD_PARTITIONS = ("year", "month")
+
+
 def period_filter(df: DataFrame, column: str, year: int, month: int | None = None) -> DataFrame:
-    """Rows whose ``column`` lies in the calendar month (or year), half-open."""
-    return df.filter(in_period(column, year, month))
+    """Rows whose ``column`` lies in the calendar month (or year), half-open.
+
+    When the table is stored partitioned by the creation ``year`` and
+    ``month`` (the layout :mod:`bazaar.plans.orders` writes), the same period
+    is also stated on those columns so that only its partitions are read.
+    """
+    cond = in_period(column, year, month)
+    if column == "created_at" and set(PERIOD_PARTITIONS) <= set(df.columns):
+        cond = cond & (F.col("year") == F.lit(year))
+        if month is not None:
+            cond = cond & (F.col("month") == F.lit(month))
+    return df.filter(cond)
 
 
 def anniversary_filter(df: DataFrame, column: str, as_of: dt.date | str | None = None) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.amounts import final_price, fit_amount, overflows, raw_final, raw_total, total_amount
-from bazaar.functions.dates import in_period
 from bazaar.operators.aggregates import with_period_parts
-from bazaar.operators.filters import anniversary_filter, distinct_orders, live_rows, settled
+from bazaar.operators.filters import anniversary_filter, distinct_orders, live_rows, period_filter, settled
 from bazaar.sources.storage import new_run_dir, write_metrics, write_partitioned
 from bazaar.sources.tables import Tables
 
@@ -46,7 +45,7 @@ def birthdays(members: DataFrame, as_of: dt.date | str | None = None) -> DataFra
 
 def orders_in_period(purchases: DataFrame, year: int = 2020, month: int | None = 1) -> DataFrame:
     """Orders created in a calendar month (or year), with exact half-open bounds."""
-    return distinct_orders(purchases.filter(in_period("created_at", year, month)).select("order_id", "created_at"))
+    return distinct_orders(period_filter(purchases, "created_at", year, month).select("order_id", "created_at"))
 
 
 def order_amounts(purchases: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.dates import in_period, same_month_day
+from bazaar.functions.dates import same_month_day
 from bazaar.operators.aggregates import above_threshold, order_counts, sales_measures, with_period_parts
-from bazaar.operators.filters import distinct_orders, live_rows, settled, status_filter
+from bazaar.operators.filters import distinct_orders, live_rows, period_filter, settled, status_filter
 from bazaar.operators.ids import positions_within
 from bazaar.operators.ranking import revenue_order, top_n_per_group
 from bazaar.sources.tables import Tables
@@ -50,7 +50,7 @@ def completed_sales_count(purchases: DataFrame, year: int = 2020, month: int = 1
 
     Payment status is ignored; the seller need not be a member.
     """
-    orders = status_filter(purchases, status="COMPLETED").filter(in_period("created_at", year, month))
+    orders = period_filter(status_filter(purchases, status="COMPLETED"), "created_at", year, month)
     orders = distinct_orders(orders.select("order_id", "seller_id"))
     return order_counts(orders, ["seller_id"])
 
@@ -93,7 +93,7 @@ def settled_orders(purchases: DataFrame, year: int | None = None, currency: str
     """One row per completed-and-paid order, with the columns the measures need."""
     orders = settled(purchases)
     if year is not None:
-        orders = orders.filter(in_period("created_at", year))
+        orders = period_filter(orders, "created_at", year)
     if currency is not None:
         orders = orders.filter(F.col("currency") == F.lit(currency))
     return distinct_orders(orders.select(*ORDER_MEASURE_COLUMNS))

@@ -116,3 +116,19 @@ def test_create_tables_is_idempotent(spark):
     read_table(spark, root, "purchases").limit(1).write.mode("append").parquet(root + "/purchases.parquet")
     assert create_tables(spark, root) == []
     assert read_table(spark, root, "listing_snapshots").schema == SCHEMAS["listing_snapshots"]
+
+
+def test_reports_prune_a_partitioned_history(spark):
+    import tempfile
+
+    from bazaar.plans import reports as R
+    from bazaar.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="layout-")
+    source = read_table(spark, data_root("sf0.01"), "purchases")
+    O.write_partitioned_layout(source, root + "/purchases.parquet")
+    stored = read_table(spark, root, "purchases")
+    counts = R.completed_sales_count(stored, 2020, 1)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "(year#" in plan and "= 2020)" in plan and "(month#" in plan
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, R.completed_sales_count(source, 2020, 1).collect()))
