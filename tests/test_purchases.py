@@ -190,3 +190,16 @@ def test_parallel_allocation_equals_sequential_walk(spark, seed):
     walk = {r.request_id: tuple(r) for r in A.serve_in_order(df, order).collect()}
     fast = {r.request_id: tuple(r) for r in A.allocate(df, order).collect()}
     assert fast == walk
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loaded_requests_keep_explicit_nulls_and_default_the_rest(spark, scale):
+    from helpers import as_multiset
+
+    root = data_root(scale)
+    now = dt.datetime(2022, 2, 1, 8, 0)
+    got = P.run_load_purchase_requests(spark, root, now=now)
+    assert {r.updated_at for r in got.select("updated_at").distinct().collect()} == {now}
+    assert got.filter("updated_by IS NOT NULL").count() == 0
+    expected = duck(root).execute(P.LOADED_REQUESTS_SQL).fetchall()
+    assert as_multiset(got.drop("updated_at", "updated_by").collect()) == as_multiset(expected)
