@@ -16,6 +16,7 @@ order's price against the snapshot in force on its creation date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from bazaar.functions.dates import date_literal, run_date, ts_literal
 from bazaar.operators.filters import distinct_orders
 from bazaar.operators.ids import assign_ids
 from bazaar.sources.schemas import SCHEMAS, SNAPSHOT_STATUSES
-from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions
+from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions, write_metrics
 from bazaar.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
 SNAPSHOT_COLUMNS = SCHEMAS["listing_snapshots"].fieldNames()
 VALUE_COLUMNS = ["price", "status", "currency"]
 
@@ -289,9 +291,25 @@ def _staged(spark: SparkSession, root: str, job: str) -> tuple[Tables, str]:
     return t, run_dir
 
 
+def _recording_refusal(spark: SparkSession, run_dir: str, job) -> None:
+    """Run ``job``; a refused run leaves the history as it was and its error is recorded.
+
+    The error (naming the date) is written to ``run_dir/error`` and logged, and
+    the runner goes on to return the history as stored.
+    """
+    try:
+        job()
+    except SnapshotError as err:
+        LOG.error("%s", err)
+        write_metrics(spark, f"{run_dir}/error", {"error": str(err)})
+
+
 def run_item_daily_snapshot(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
+    """Snapshot one date into a staged copy of the history and return the history afterwards."""
     t, run_dir = _staged(spark, root, "item_daily_snapshot")
-    item_daily_snapshot(spark, t.listings, f"{run_dir}/history", snapshot_date, now)
+    _recording_refusal(
+        spark, run_dir, lambda: item_daily_snapshot(spark, t.listings, f"{run_dir}/history", snapshot_date, now)
+    )
     return read_history(spark, f"{run_dir}/history")
 
 
@@ -303,7 +321,7 @@ def run_item_daily_snapshot_quarantine(spark: SparkSession, root: str, snapshot_
 
 def run_snapshot_dates(spark: SparkSession, root: str, dates=None, now=None) -> DataFrame:
     t, run_dir = _staged(spark, root, "snapshot_dates")
-    snapshot_dates(spark, t.listings, f"{run_dir}/history", dates, now)
+    _recording_refusal(spark, run_dir, lambda: snapshot_dates(spark, t.listings, f"{run_dir}/history", dates, now))
     return read_history(spark, f"{run_dir}/history")
 
 
@@ -312,7 +330,7 @@ def run_reprocess_partition(spark: SparkSession, root: str, snapshot_date=None,
     path = f"{run_dir}/history"
     day = run_date(snapshot_date)
     rows = merge_dates(read_history(spark, path), candidates(t.listings, [day]), now, [day])
-    reprocess_partition(spark, path, rows, [day])
+    _recording_refusal(spark, run_dir, lambda: reprocess_partition(spark, path, rows, [day]))
     return read_history(spark, path)
 
 

@@ -13,6 +13,7 @@ from helpers import as_multiset, assert_same_rows, duck
 
 from bazaar.plans import snapshots as S
 from bazaar.sources.schemas import SCHEMAS
+from bazaar.sources.tables import Tables
 
 NOW = dt.datetime(2022, 1, 1, 6, 0, 0)
 T0 = dt.datetime(2021, 12, 1)
@@ -131,6 +132,10 @@ def test_upsert_and_insert_select_against_brute_force(spark, insert_only):
     assert as_multiset(got) == as_multiset(_expected_merge(root, D2, insert_only))
 
 
-def test_given_listings_break_snapshot_rules(spark):
+def test_refused_run_leaves_history_and_records_the_date(spark):
+    root = data_root("sf0.01")
     with pytest.raises(S.SnapshotError, match="2021-12-31"):
-        S.run_item_daily_snapshot(spark, data_root("sf0.01"), snapshot_date=D2, now=NOW)
+        t = Tables(spark, root)
+        S.item_daily_snapshot(spark, t.listings, _store(spark, t.listing_snapshots), D2, NOW)
+    got = S.run_item_daily_snapshot(spark, root, snapshot_date=D2, now=NOW).collect()
+    assert as_multiset(got) == as_multiset(Tables(spark, root).listing_snapshots.collect())
