@@ -1,232 +1,110 @@
 """Purchase requests decided as they arrive, with stock carried across micro-batches.
 
 The streaming form of :mod:`bazaar.plans.purchases`, served in arrival order
-``(received_at, request_id)``.  Two keyed stateful operators
-(``transformWithStateInPandas``, checkpointed in the RocksDB state store):
-
-* by order number: seeded with the numbers stored orders already use; a
-  redelivered request id is passed on once, and every request after the
-  first holder of a number is flagged;
-* by listing: seeded with each listing's stock, status, price and currency;
-  requests are served one by one and the running stock and status are kept
-  in state, so restarts and micro-batch sizes do not change decisions.
-
-Member existence is a stream-static join.  Each micro-batch writes its
-decisions, accepted orders (with fresh ids) and rejections under its batch
-id, so a replayed batch overwrites instead of duplicating.
+``(received_at, request_id)``:
+
+* a redelivered request id is passed on once (streaming de-duplication, kept
+  in the JVM state store and the checkpoint);
+* each micro-batch is then decided by the batch pipeline itself
+  (:func:`~bazaar.plans.purchases.prepare_requests` and
+  :func:`~bazaar.plans.purchases.decide`), against the state left by the
+  earlier micro-batches, which lives in tables written under each batch id:
+  the order numbers earlier requests hold, and the stock and status of every
+  listing an earlier batch changed (the latest batch that touched a listing
+  holds its current state).  Listings never touched keep their stored state,
+  so state is taken from the listings at the first sight of each item.
+
+Each micro-batch writes its decisions first, then its accepted orders (with
+fresh ids above every stored and earlier id), rejections, held numbers and
+listing state, all under its batch id and reading only earlier batches: a
+batch replayed after a failure rewrites exactly the same folders, so restarts
+neither repeat nor skip a decision.  Late rows are served when they arrive;
+nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from bazaar.functions.dates import ts_literal
 from bazaar.operators import allocation as A
 from bazaar.operators.ids import assign_ids
-from bazaar.plans.purchases import rejection_message
-from bazaar.sources.schemas import PAYMENT_METHODS
+from bazaar.plans.purchases import DECISION_COLUMNS, decide, prepare_requests, rejection_message
 from bazaar.sources.storage import new_run_dir
 from bazaar.sources.tables import read_table, table_path
-from bazaar.streaming.common import read_batches, rocksdb_state, run_until_caught_up, stream_table, write_batch
+from bazaar.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
 
 SERVING_ORDER = ["received_at", "request_id"]
-AMOUNT_LIMIT = Decimal(10) ** 12  # decimal(14,2) holds magnitudes below 10^12
 
-FLAGGED_SCHEMA = (
-    "request_id bigint, received_at timestamp_ntz, created_at timestamp_ntz, order_number string, "
-    "buyer_id bigint, seller_id bigint, item_id bigint, quantity int, discount decimal(12,2), "
-    "taxes decimal(12,2), shipping_cost decimal(12,2), payment_method string, "
-    "buyer_known boolean, seller_known boolean, number_held boolean"
-)
 DECISION_SCHEMA = (
-    "request_id bigint, received_at timestamp_ntz, created_at timestamp_ntz, order_number string, "
-    "buyer_id bigint, seller_id bigint, item_id bigint, quantity int, discount decimal(12,2), "
-    "taxes decimal(12,2), shipping_cost decimal(12,2), payment_method string, "
-    "stock_before int, status_before string, outcome string, unit_price decimal(12,2), currency string, "
-    "total_amount decimal(14,2), final_price decimal(14,2)"
+    "request_id bigint, item_id bigint, buyer_id bigint, seller_id bigint, quantity int, order_number string, "
+    "payment_method string, discount decimal(12,2), taxes decimal(12,2), shipping_cost decimal(12,2), "
+    "created_at timestamp_ntz, received_at timestamp_ntz, stock_before int, status_before string, outcome string, "
+    "unit_price decimal(12,2), currency string, total_amount decimal(14,2), final_price decimal(14,2), batch_id int"
 )
-FLAGGED_COLUMNS = [f.split()[0] for f in FLAGGED_SCHEMA.split(", ")]
-DECISION_COLUMNS = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
-
-
-def _value(v):
-    """Arrow turns nullable integers into floats with NaN; undo that for one value."""
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if v != v else int(v)
-    return v
-
-
-class OrderNumberHolders(StatefulProcessor):
-    """Per order number: passes each request id on once and flags later holders."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.holder = handle.getValueState("holder", "request_id bigint")
-        self.seen = handle.getListState("seen", "request_id bigint")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        # A number used by a stored order: held by no request (-1).
-        self.holder.update((-1,))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(SERVING_ORDER, kind="stable")
-        batch = batch.drop_duplicates("request_id", keep="first")
-        seen = {r[0] for r in self.seen.get()} if self.seen.exists() else set()
-        batch = batch[~batch["request_id"].isin(seen)]
-        if batch.empty:
-            return
-        holder = self.holder.get()[0] if self.holder.exists() else None
-        held = []
-        for rid in batch["request_id"].tolist():
-            if holder is None:
-                holder = rid
-            held.append(holder != rid)
-        self.holder.update((int(holder),))
-        self.seen.appendList([(int(r),) for r in batch["request_id"].tolist()])
-        numbered = batch["order_number"].notna()
-        batch = batch.assign(number_held=[h and n for h, n in zip(held, numbered.tolist())])
-        yield batch[FLAGGED_COLUMNS]
+STATE_SCHEMA = "item_id bigint, stock_quantity int, status string, batch_id int"
+NUMBER_SCHEMA = "order_number string, batch_id int"
+ORDER_ID_SCHEMA = "order_id bigint, batch_id int"
 
-    def close(self) -> None:
-        pass
 
-
-class ListingStock(StatefulProcessor):
-    """Per listing: serves requests in order against the running stock and status."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.listing = handle.getValueState(
-            "listing", "stock int, status string, price decimal(12,2), currency string"
-        )
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.listing.update((_value(row["stock_quantity"]), _value(row["status"]), _value(row["price"]), _value(row["currency"])))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(SERVING_ORDER, kind="stable")
-        found = self.listing.exists()
-        stock, status, price, currency = self.listing.get() if found else (None, None, None, None)
-        stock = _value(stock)
-        out = {c: [] for c in ("stock_before", "status_before", "outcome", "unit_price", "currency", "total_amount", "final_price")}
-        for r in batch.to_dict("records"):
-            q = _value(r["quantity"])
-            buyer, seller = _value(r["buyer_id"]), _value(r["seller_id"])
-            before = (stock, status) if found else (None, None)
-            priced = (None, None, None, None)
-            if q is not None and q <= 0:
-                outcome = A.INVALID_QUANTITY
-            elif not found:
-                outcome = A.ITEM_NOT_FOUND
-            elif status is not None and status != "ACTIVE":
-                outcome = A.ITEM_NOT_ACTIVE
-            elif buyer is not None and seller is not None and buyer == seller:
-                outcome = A.SELF_PURCHASE
-            elif q is not None and stock is not None and q > stock:
-                outcome = A.INSUFFICIENT_STOCK
-            else:
-                total = final = None
-                if q is not None and price is not None:
-                    total = Decimal(q) * price
-                    parts = [_value(r["shipping_cost"]), _value(r["taxes"]), _value(r["discount"])]
-                    if all(p is not None for p in parts):
-                        final = total + parts[0] + parts[1] - parts[2]
-                overflow = any(v is not None and abs(v) >= AMOUNT_LIMIT for v in (total, final))
-                method = _value(r["payment_method"])
-                number = _value(r["order_number"])
-                broken = (
-                    q is None
-                    or buyer is None
-                    or not r["buyer_known"]
-                    or not r["seller_known"]
-                    or number is None
-                    or len(number) > 20
-                    or bool(r["number_held"])
-                    or (method is not None and method not in PAYMENT_METHODS)
-                    or (price is not None and price < 0)
-                    or overflow
-                )
-                if broken:
-                    outcome = A.CONSTRAINT_VIOLATION
-                else:
-                    outcome = A.ACCEPTED
-                    priced = (price, currency, total, final)
-                    if stock is not None:
-                        stock -= q
-                        if stock == 0:
-                            status = "SOLD_OUT"
-            out["stock_before"].append(before[0])
-            out["status_before"].append(before[1])
-            out["outcome"].append(outcome)
-            for name, v in zip(("unit_price", "currency", "total_amount", "final_price"), priced):
-                out[name].append(v)
-        if found:
-            self.listing.update((stock, status, price, currency))
-        result = batch[[c for c in FLAGGED_COLUMNS if c not in ("buyer_known", "seller_known", "number_held")]].copy()
-        result["stock_before"] = pd.array(out["stock_before"], dtype="Int32")
-        for name in ("status_before", "outcome", "unit_price", "currency", "total_amount", "final_price"):
-            result[name] = pd.Series(out[name], dtype=object, index=result.index)
-        yield result[DECISION_COLUMNS]
-
-    def close(self) -> None:
-        pass
-
-
-def decision_stream(
-    requests: DataFrame, listings: DataFrame, members: DataFrame, purchases: DataFrame
-) -> DataFrame:
-    """The stream of decisions for a stream of requests."""
-    ids = members.select("customer_id").distinct()
-    reqs = requests.join(ids.select(F.col("customer_id").alias("buyer_id"), F.lit(True).alias("buyer_known")), "buyer_id", "left")
-    reqs = reqs.join(ids.select(F.col("customer_id").alias("seller_id"), F.lit(True).alias("seller_known")), "seller_id", "left")
-    reqs = reqs.withColumns(
+def current_listings(listings: DataFrame, state: DataFrame) -> DataFrame:
+    """Listings with the stock and status carried by earlier micro-batches (nulls included)."""
+    latest = state.groupBy("item_id").agg(
+        F.max_by(F.struct("stock_quantity", "status"), "batch_id").alias("_carried")
+    )
+    merged = listings.join(latest, "item_id", "left")
+    carried = F.col("_carried").isNotNull()
+    return merged.withColumns(
         {
-            "buyer_known": F.coalesce("buyer_known", F.lit(False)),
-            "seller_known": F.coalesce("seller_known", F.lit(False)),
-            "number_key": F.coalesce(F.col("order_number"), F.concat(F.lit("#"), F.col("request_id").cast("string"))),
-            "number_held": F.lit(False),
+            "stock_quantity": F.when(carried, F.col("_carried.stock_quantity")).otherwise(F.col("stock_quantity")),
+            "status": F.when(carried, F.col("_carried.status")).otherwise(F.col("status")),
         }
-    )
-    stored_numbers = purchases.select(F.col("order_number").alias("number_key")).filter(F.col("number_key").isNotNull()).distinct()
-    flagged = reqs.groupBy("number_key").transformWithStateInPandas(
-        statefulProcessor=OrderNumberHolders(),
-        outputStructType=FLAGGED_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-        initialState=stored_numbers.groupBy("number_key"),
-    )
-    listing_state = listings.select("item_id", "stock_quantity", "status", "price", "currency")
-    return flagged.groupBy("item_id").transformWithStateInPandas(
-        statefulProcessor=ListingStock(),
-        outputStructType=DECISION_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-        initialState=listing_state.groupBy("item_id"),
-    )
+    ).drop("_carried")
 
 
-def _write_outputs(spark: SparkSession, out_dir: str, purchases: DataFrame, now):
+def _decide_batches(
+    spark: SparkSession,
+    out_dir: str,
+    listings: DataFrame,
+    members: DataFrame,
+    purchases: DataFrame,
+    now: dt.datetime | str | None,
+):
+    def earlier(name: str, schema: str, batch_id: int) -> DataFrame:
+        return read_batches(spark, f"{out_dir}/{name}", schema).filter(F.col("batch_id") < batch_id)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, f"{out_dir}/decisions", batch_id)
-        rejected = batch.filter(F.col("outcome") != A.ACCEPTED)
+        state = earlier("listing_state", STATE_SCHEMA, batch_id)
+        held = earlier("held_numbers", NUMBER_SCHEMA, batch_id).select("order_number")
+        known = current_listings(listings, state)
+        numbers_in_use = purchases.select("order_number").unionByName(held)
+        prepared = prepare_requests(batch, known, members, numbers_in_use, SERVING_ORDER)
+        write_batch(decide(prepared, SERVING_ORDER), f"{out_dir}/decisions", batch_id)
+
+        decisions = read_batches(spark, f"{out_dir}/decisions", DECISION_SCHEMA).filter(F.col("batch_id") == batch_id)
         write_batch(
-            rejected.select("request_id", F.col("outcome").alias("reason"), rejection_message().alias("message")),
+            batch.select("order_number").filter(F.col("order_number").isNotNull()).distinct(),
+            f"{out_dir}/held_numbers",
+            batch_id,
+        )
+        accepted = decisions.filter(F.col("outcome") == A.ACCEPTED)
+        touched = A.final_stock(known.select("item_id", "stock_quantity", "status"), accepted.select("item_id", "quantity"))
+        write_batch(touched.filter("touched").drop("touched"), f"{out_dir}/listing_state", batch_id)
+        write_batch(
+            decisions.filter(F.col("outcome") != A.ACCEPTED).select(
+                "request_id", F.col("outcome").alias("reason"), rejection_message().alias("message")
+            ),
             f"{out_dir}/rejected_requests",
             batch_id,
         )
-        earlier = read_batches(spark, f"{out_dir}/accepted_orders", "order_id bigint, batch_id int")
-        earlier = earlier.filter(F.col("batch_id") < batch_id).select("order_id")
-        accepted = batch.filter(F.col("outcome") == A.ACCEPTED)
-        numbered = assign_ids(accepted, purchases.select("order_id").unionByName(earlier), SERVING_ORDER, "order_id")
+        ids_so_far = purchases.select("order_id").unionByName(
+            earlier("accepted_orders", ORDER_ID_SCHEMA, batch_id).select("order_id")
+        )
+        numbered = assign_ids(accepted, ids_so_far, SERVING_ORDER, "order_id")
         write_batch(
             numbered.select(
                 "order_id",
@@ -266,24 +144,22 @@ def start_purchase_stream(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     now: dt.datetime | str | None = None,
-):
-    """Process every request available now; resumable from ``out_dir``'s checkpoint."""
+) -> None:
+    """Decide every request available now; resumable from ``out_dir``'s checkpoint."""
     requests = stream_table(spark, requests_location, "purchase_requests", max_files_per_trigger)
-    decisions = decision_stream(requests, listings, members, purchases)
-    with rocksdb_state(spark):
-        query = (
-            decisions.writeStream.foreachBatch(_write_outputs(spark, out_dir, purchases, now))
-            .option("checkpointLocation", f"{out_dir}/checkpoint")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
+    query = (
+        requests.dropDuplicates(["request_id"])
+        .writeStream.foreachBatch(_decide_batches(spark, out_dir, listings, members, purchases, now))
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
     run_until_caught_up(query)
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/decisions", DECISION_SCHEMA + ", batch_id int")
-    return rows.select("request_id", "outcome", "unit_price", "currency", "total_amount", "final_price")
+    return read_batches(spark, f"{out_dir}/decisions", DECISION_SCHEMA).select(*DECISION_COLUMNS)
 
 
 def run_stream_purchases(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -299,3 +175,4 @@ def run_stream_purchases(spark: SparkSession, root: str, now=None) -> DataFrame:
         now=now,
     )
     return read_decisions(spark, out_dir)
+
