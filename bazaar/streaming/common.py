@@ -10,15 +10,12 @@ twice.
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from bazaar.sources.schemas import SCHEMAS
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _reader(spark: SparkSession, table: str, max_files_per_trigger: int | None) -> DataStreamReader:
@@ -45,22 +42,6 @@ def stream_table(
     return reader.parquet(location)
 
 
-@contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Use the RocksDB state store (required by transformWithState) while a query starts."""
-    before = spark.conf.get(STATE_PROVIDER, None)
-    if before != ROCKSDB:
-        spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        yield
-    finally:
-        if before != ROCKSDB:
-            if before is None:
-                spark.conf.unset(STATE_PROVIDER)
-            else:
-                spark.conf.set(STATE_PROVIDER, before)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id; a replay overwrites them."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

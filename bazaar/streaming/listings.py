@@ -1,63 +1,41 @@
 """The listing change feed applied as a stream to the latest-state listing table.
 
-A keyed stateful operator remembers, per changed listing, the
-``(changed_at, change_id)`` of the latest change seen; a change is emitted
-only when it beats that one, so an older change arriving after a newer one is
-ignored and redeliveries do nothing.  State exists only for listings that
-receive changes.
-
-The listing table is stored partitioned by a hash bucket of ``item_id``; each
-micro-batch reads the buckets its winners touch, sets aside winners whose
-listing is not there (unknown listings are never inserted), upserts the rest
-by rewriting only those buckets (dynamic partition overwrite), and the
-checkpoint makes restarts resume without losing or re-applying a change out
-of order.
+Per listing, the latest change is a streaming ``max`` over
+``(changed_at, change_id, new values)`` kept in the JVM state store: each
+micro-batch emits the current latest change of every listing it touched
+(update mode), redeliveries change nothing, and an older change arriving
+after a newer one cannot win.
+
+The listing table is stored partitioned by a hash bucket of ``item_id`` and
+remembers the key of the change applied to each row.  Each micro-batch reads
+the buckets its winners touch, sets aside winners whose listing is not there
+(unknown listings are never inserted), applies a winner only when it is newer
+than the applied change (so re-emitted winners do nothing, and a restart
+replaying a batch rewrites the same result), and rewrites only those buckets
+(dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from bazaar.plans.listings import CHANGED_COLUMNS
 from bazaar.sources.schemas import SCHEMAS
 from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions
 from bazaar.sources.tables import read_table, table_path
-from bazaar.streaming.common import rocksdb_state, run_until_caught_up, stream_table, write_batch
+from bazaar.streaming.common import run_until_caught_up, stream_table, write_batch
 
 BUCKETS = 64
-CHANGE_SCHEMA = (
-    "change_id bigint, item_id bigint, changed_at timestamp_ntz, title string, price decimal(12,2), "
-    "currency string, stock_quantity int, status string, end_date date, deleted_at timestamp_ntz, "
-    "updated_by string"
-)
-CHANGE_COLUMNS = [f.split()[0] for f in CHANGE_SCHEMA.split(", ")]
+APPLIED = ["applied_changed_at", "applied_change_id"]
 
 
-class LatestChange(StatefulProcessor):
-    """Per listing: emits a change only when it is newer than the latest one seen."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.applied = handle.getValueState("applied", "changed_at timestamp_ntz, change_id bigint")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).drop_duplicates("change_id")
-        best = batch.sort_values(["changed_at", "change_id"], kind="stable").iloc[[-1]]
-        candidate = (best["changed_at"].iloc[0], int(best["change_id"].iloc[0]))
-        if self.applied.exists():
-            current = self.applied.get()
-            if (pd.Timestamp(current[0]), int(current[1])) >= (pd.Timestamp(candidate[0]), candidate[1]):
-                return
-        self.applied.update((candidate[0].to_pydatetime(), candidate[1]))
-        yield best[CHANGE_COLUMNS]
-
-    def close(self) -> None:
-        pass
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """(item_id, changed_at, change_id, <new values>) of each listing's latest change so far."""
+    latest = F.max(F.struct("changed_at", "change_id", *CHANGED_COLUMNS)).alias("w")
+    return changes.groupBy("item_id").agg(latest).select("item_id", "w.*")
 
 
 def with_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -66,11 +44,14 @@ def with_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def stage_listing_table(listings: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Store the listing table in the bucketed layout the stream upserts into."""
-    overwrite_partitions(with_bucket(listings, buckets), path, ["bucket"], ["item_id"])
+    staged = listings.withColumns(
+        {"applied_changed_at": F.lit(None).cast("timestamp_ntz"), "applied_change_id": F.lit(None).cast("bigint")}
+    )
+    overwrite_partitions(with_bucket(staged, buckets), path, ["bucket"], ["item_id"])
 
 
 def _upsert(spark: SparkSession, table_path_: str, rejected_path: str, buckets: int):
-    columns = SCHEMAS["listings"].fieldNames()
+    columns = SCHEMAS["listings"].fieldNames() + APPLIED
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         processed_at = dt.datetime.now().replace(microsecond=0)
@@ -80,17 +61,21 @@ def _upsert(spark: SparkSession, table_path_: str, rejected_path: str, buckets:
         stored = cut_lineage(spark.read.parquet(table_path_).join(touched, "bucket", "left_semi"))
         present = stored.select("item_id")
         write_batch(winners.join(present, "item_id", "left_anti").drop("bucket"), rejected_path, batch_id)
-        winners = winners.join(present, "item_id", "left_semi")
-        new = winners.select(
-            "item_id", *[F.col(c).alias(f"_new_{c}") for c in CHANGED_COLUMNS], F.lit(True).alias("_hit")
+        new = winners.join(present, "item_id", "left_semi").select(
+            "item_id",
+            F.struct("changed_at", "change_id").alias("_key"),
+            *[F.col(c).alias(f"_new_{c}") for c in CHANGED_COLUMNS],
         )
         merged = stored.join(new, "item_id", "left")
-        hit = F.col("_hit").isNotNull()
-        values = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in CHANGED_COLUMNS}
+        applied = F.struct(F.col("applied_changed_at").alias("changed_at"), F.col("applied_change_id").alias("change_id"))
+        newer = F.col("_key").isNotNull() & (F.col("applied_change_id").isNull() | (F.col("_key") > applied))
+        values = {c: F.when(newer, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in CHANGED_COLUMNS}
         stamp = F.lit(processed_at.isoformat(sep=" ")).cast("timestamp_ntz")
-        values["updated_at"] = F.when(hit, stamp).otherwise(F.col("updated_at"))
+        values["updated_at"] = F.when(newer, stamp).otherwise(F.col("updated_at"))
+        values["applied_changed_at"] = F.when(newer, F.col("_key.changed_at")).otherwise(F.col("applied_changed_at"))
+        values["applied_change_id"] = F.when(newer, F.col("_key.change_id")).otherwise(F.col("applied_change_id"))
         merged = merged.withColumns(values).select(*columns, "bucket")
-        # The table is both read and rewritten: materialise the touched buckets first.
+        # The table is both read and rewritten: the touched buckets were materialised above.
         overwrite_partitions(cut_lineage(merged), table_path_, ["bucket"], ["item_id"])
         winners.unpersist()
 
@@ -107,20 +92,14 @@ def start_listing_change_stream(
     """Apply every change available now to the table at ``out_dir/listings``
     (staged beforehand with :func:`stage_listing_table`)."""
     changes = stream_table(spark, changes_location, "listing_changes", max_files_per_trigger)
-    winners = changes.groupBy("item_id").transformWithStateInPandas(
-        statefulProcessor=LatestChange(),
-        outputStructType=CHANGE_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
+    query = (
+        latest_changes(changes)
+        .writeStream.foreachBatch(_upsert(spark, f"{out_dir}/listings", f"{out_dir}/rejected_changes", buckets))
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
     )
-    with rocksdb_state(spark):
-        query = (
-            winners.writeStream.foreachBatch(_upsert(spark, f"{out_dir}/listings", f"{out_dir}/rejected_changes", buckets))
-            .option("checkpointLocation", f"{out_dir}/checkpoint")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
     run_until_caught_up(query)
 
 
