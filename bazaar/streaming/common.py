@@ -17,7 +17,6 @@ from pyspark.sql.streaming import DataStreamReader
 from bazaar.sources.schemas import SCHEMAS
 
 
-
 def _reader(spark: SparkSession, table: str, max_files_per_trigger: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
