@@ -118,7 +118,8 @@ def prepare_requests(
     reqs = distinct_requests(requests)
     reqs = reqs.join(listing_state(listings), "item_id", "left")
 
-    member_ids = members.select("customer_id").distinct()
+    # Member ids are the table's key (never repeated), so a lookup join cannot fan out.
+    member_ids = members.select("customer_id")
     reqs = reqs.join(_known(member_ids, "buyer_id", "buyer_known"), "buyer_id", "left")
     reqs = reqs.join(_known(member_ids, "seller_id", "seller_known"), "seller_id", "left")
 
