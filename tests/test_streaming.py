@@ -112,3 +112,21 @@ def test_stream_validation_across_restart(spark):
     SR.start_request_validation(spark, folder, out, max_files_per_trigger=1)
     got = SR.read_validation(spark, out).collect()
     assert as_multiset(got) == as_multiset(duck(root).execute(SR.VALIDATED_REQUESTS_SQL).fetchall())
+
+
+def test_redelivery_in_a_later_batch_is_decided_once(spark):
+    root = data_root("odd")
+    t = Tables(spark, root)
+    folder, files = _landing(root, "purchase_requests", 2, ["received_at", "request_id"])
+    # A redelivered copy of the first request arrives with the second file.
+    first = pq.read_table(files[0]).slice(0, 1)
+    redelivered = os.path.join(os.path.dirname(files[0]), "part-999.parquet")
+    pq.write_table(first, redelivered)
+    out = tempfile.mkdtemp(prefix="stream-redelivery-")
+    _arrive(folder, files[:1])
+    SP.start_purchase_stream(spark, folder, t.listings, t.members, t.purchases, out, max_files_per_trigger=1)
+    _arrive(folder, files[1:] + [redelivered])
+    SP.start_purchase_stream(spark, folder, t.listings, t.members, t.purchases, out, max_files_per_trigger=1)
+    got = SP.read_decisions(spark, out)
+    assert got.count() == got.select("request_id").distinct().count()
+    assert as_multiset(got.collect()) == as_multiset(_batch_decisions(spark, root).collect())
