@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,9 +30,13 @@ def _landing(root: str, table: str, parts: int, sort_by: list[str] | None = None
     staged = tempfile.mkdtemp(prefix=f"staged-{table}-")
     size = -(-data.num_rows // parts)
     files = []
+    base = time.time() - 3600
     for i in range(parts):
         name = f"part-{i:03d}.parquet"
-        pq.write_table(data.slice(i * size, size), os.path.join(staged, name))
+        path = os.path.join(staged, name)
+        pq.write_table(data.slice(i * size, size), path)
+        # The stream takes files in modification-time order: make arrival order explicit.
+        os.utime(path, (base + 10 * i, base + 10 * i))
         files.append(name)
     return folder, [os.path.join(staged, f) for f in files]
 
@@ -122,6 +127,8 @@ def test_redelivery_in_a_later_batch_is_decided_once(spark):
     first = pq.read_table(files[0]).slice(0, 1)
     redelivered = os.path.join(os.path.dirname(files[0]), "part-999.parquet")
     pq.write_table(first, redelivered)
+    last = os.path.getmtime(files[-1]) + 10
+    os.utime(redelivered, (last, last))
     out = tempfile.mkdtemp(prefix="stream-redelivery-")
     _arrive(folder, files[:1])
     SP.start_purchase_stream(spark, folder, t.listings, t.members, t.purchases, out, max_files_per_trigger=1)
