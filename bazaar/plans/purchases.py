@@ -33,7 +33,7 @@ from bazaar.functions.dates import ts_literal
 from bazaar.operators import allocation as A
 from bazaar.operators.ids import assign_ids
 from bazaar.sources.schemas import PAYMENT_METHODS, SCHEMAS
-from bazaar.sources.storage import new_run_dir, publish, write_metrics
+from bazaar.sources.storage import new_run_dir, publish, run_together, write_metrics
 from bazaar.sources.tables import Tables, read_table
 
 SERVING_ORDER = ["created_at", "request_id"]
@@ -307,9 +307,15 @@ def write_purchase_run(
     """
     process_purchases(requests, listings, members, purchases).write.mode("overwrite").parquet(f"{run_dir}/decisions")
     decisions = spark.read.parquet(f"{run_dir}/decisions")
-    accepted_orders(decisions, purchases, now).write.mode("overwrite").parquet(f"{run_dir}/accepted_orders")
-    rejections(decisions).write.mode("overwrite").parquet(f"{run_dir}/rejected_requests")
-    updated_listings(listings, decisions, now).write.mode("overwrite").parquet(f"{run_dir}/listings")
+    orders = accepted_orders(decisions, purchases, now)
+    refused = rejections(decisions)
+    stock = updated_listings(listings, decisions, now)
+    # Three independent outputs of the same decisions: written side by side.
+    run_together(
+        lambda: orders.write.mode("overwrite").parquet(f"{run_dir}/accepted_orders"),
+        lambda: refused.write.mode("overwrite").parquet(f"{run_dir}/rejected_requests"),
+        lambda: stock.write.mode("overwrite").parquet(f"{run_dir}/listings"),
+    )
     publish(spark, run_dir, ["accepted_orders", "rejected_requests", "listings", "decisions"])
     return decisions.select(*DECISION_COLUMNS)
 

@@ -20,7 +20,7 @@ from bazaar.sources.schemas import (
     RULE_TABLES,
     UNIQUE_KEYS,
 )
-from bazaar.sources.storage import new_run_dir, publish
+from bazaar.sources.storage import new_run_dir, publish, run_together
 from bazaar.sources.tables import read_table
 
 
@@ -47,12 +47,17 @@ def write_validation(spark: SparkSession, tables: dict[str, DataFrame], run_dir:
     Q.rules_per_row(violations).write.mode("overwrite").parquet(f"{run_dir}/rules_per_row")
     flagged = spark.read.parquet(f"{run_dir}/rules_per_row")
     outputs = ["violations", "rules_per_row"]
+    jobs = []
     for table in RULE_TABLES:
         bad = flagged.filter(F.col("table_name") == table).select(F.col("row_id").alias(ROW_ID[table]), "rules")
         split = tables[table].join(bad, ROW_ID[table], "left").withColumn("quarantined", F.col("rules").isNotNull())
-        split.write.mode("overwrite").partitionBy("quarantined").parquet(f"{run_dir}/tables/{table}")
+        writer = split.write.mode("overwrite").partitionBy("quarantined")
+        jobs.append(lambda w=writer, t=table: w.parquet(f"{run_dir}/tables/{t}"))
         outputs.append(f"tables/{table}")
-    Q.rule_counts(tables, violations).write.mode("overwrite").parquet(f"{run_dir}/rule_counts")
+    counts = Q.rule_counts(tables, violations)
+    jobs.append(lambda: counts.write.mode("overwrite").parquet(f"{run_dir}/rule_counts"))
+    # The eight outputs are independent: written side by side.
+    run_together(*jobs)
     publish(spark, run_dir, outputs + ["rule_counts"])
     return flagged
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -109,3 +110,15 @@ def write_metrics(spark: SparkSession, path: str, metrics: dict[str, int | str])
 def publish(spark: SparkSession, run_dir: str, outputs: list[str]) -> None:
     """Mark a run complete by writing its manifest after all outputs exist."""
     write_metrics(spark, f"{run_dir}/{MANIFEST}", {name: f"{run_dir}/{name}" for name in outputs})
+
+
+def run_together(*jobs) -> None:
+    """Run independent Spark jobs (callables that each write their own output) concurrently.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so their fixed costs overlap; the first failure is raised once all ended.
+    """
+    with ThreadPoolExecutor(max_workers=min(8, len(jobs)) or 1) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    for future in futures:
+        future.result()
