@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session, and the test data folders."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-MARKETPLACE_TABLES = [
-    "categories",
-    "members",
-    "addresses",
-    "phones",
-    "listings",
-    "purchases",
-    "purchase_requests",
-    "listing_changes",
-    "listing_snapshots",
-]
-
-
 def data_root(scale: str) -> str:
     """Folder of one scale of the test tables, under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -42,13 +29,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_root("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return data_root("odd")
