@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, and the test data folders."""
+"""Shared fixtures: one local Spark session and the location of the test tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+
 def data_root(scale: str) -> str:
     """Folder of one scale of the test tables, under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
