@@ -15,6 +15,8 @@ from bazaar.sources.storage import cut_lineage
 SHINGLE_WORDS = 5
 #: Two documents at similarity 0.8 miss each other in all 20 bands once in 2,500 times.
 BANDS, BAND_ROWS = 20, 5
+#: Texts that share a band with others are few and their rows narrow; so many of them make a partition.
+MEMBERS_IN_PARTITION = 100_000
 
 
 def weighted_shingles(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,43 +95,42 @@ def _row_key():
     return F.xxhash64("doc_id", "text")
 
 
-def similar_links(texts: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def similar_links(texts: DataFrame, members: DataFrame, threshold: float, partitions: int) -> DataFrame:
     """Verified links (``a``, ``b``) between the texts that share a band key.
 
     ``members`` has a row (``bucket``, ``node``) for each text in a bucket of
     two or more; ``texts`` has (``node``, ``shingles``).  A bucket's texts are
-    compared with its leader, the text that meets the most others over all its
-    buckets: the original of a group of copies, as a rule.  Those that aren't
-    similar to it are compared with the next leader, and so on, until a round
-    finds no new link.  A round makes one pair for each member at most, so a
-    bucket that holds a third of all texts costs no more than its size.
+    compared with its leaders, the two texts (one of each half of all texts)
+    that meet the most others over all their buckets: the original of a group
+    of copies, as a rule.  Those that are similar to neither are compared with
+    the next leaders, and so on, until a round finds no new link.  A round
+    makes two pairs for each member at most, so a bucket that holds a third of
+    all texts costs no more than its size.
     """
+    kept = lambda rows: cut_lineage(rows.coalesce(partitions))
     crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     fame = members.join(crowd, "bucket").groupBy("node").agg(F.sum("n").alias("fame"))
-    members = cut_lineage(members.join(fame, "node").select("bucket", "node", F.struct("fame", "node").alias("rank")))
-    waiting, leaders, links = members.select("bucket", "node"), None, None
+    half, rank = F.pmod("node", F.lit(2)).alias("half"), F.struct("fame", "node").alias("rank")
+    members = kept(members.join(fame, "node").select("bucket", "node", half, rank))
+    own = texts.select("node", F.col("shingles").alias("own"))
+    other = texts.select(F.col("node").alias("head"), F.col("shingles").alias("other"))
+    shared = F.size(F.array_intersect("own", "other"))
+    similar = shared >= threshold * (F.size("own") + F.size("other") - shared)
+    waiting, rest, links = members.select("bucket", "node"), members, None
     while True:
-        rest = members
-        if leaders is not None:
-            rest = members.join(leaders.select("bucket", "leader"), "bucket").filter("rank < leader")
-            rest = rest.join(waiting.select("bucket").distinct(), "bucket", "left_semi")
-        leaders = cut_lineage(rest.groupBy("bucket").agg(F.max("rank").alias("leader")))
+        leaders = kept(rest.groupBy("bucket", "half").agg(F.max("rank").alias("leader")))
         asked = waiting.join(leaders, "bucket").select("bucket", "node", F.col("leader.node").alias("head"))
-        asked = cut_lineage(asked.filter("node <> head"))
+        asked = kept(asked.filter("node <> head"))
         pairs = asked.select("node", "head").distinct()
-        own = texts.select("node", F.col("shingles").alias("own"))
-        other = texts.select(F.col("node").alias("head"), F.col("shingles").alias("other"))
-        shared = F.size(F.array_intersect("own", "other"))
-        judged = cut_lineage(
-            pairs.join(own, "node")
-            .join(other, "head")
-            .select("node", "head", (shared >= threshold * (F.size("own") + F.size("other") - shared)).alias("similar"))
-        )
+        judged = kept(pairs.join(own, "node").join(other, "head").select("node", "head", similar.alias("similar")))
         new = judged.filter("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
         links = new if links is None else links.union(new)
         if not new.limit(1).count():
             return links
-        waiting = cut_lineage(asked.join(judged.filter("not similar"), ["node", "head"]).select("bucket", "node"))
+        answers = asked.join(judged, ["node", "head"]).groupBy("bucket", "node").agg(F.max("similar").alias("placed"))
+        waiting = kept(answers.filter("not placed").select("bucket", "node"))
+        rest = rest.join(waiting.select("bucket").distinct(), "bucket", "left_semi").join(leaders, ["bucket", "half"])
+        rest = kept(rest.filter("rank < leader").drop("leader"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -168,9 +169,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     wanted = carriers.join(members.select("node").distinct(), "node", "left_semi")
     texts = whole.withColumn("row_key", _row_key()).join(wanted, "row_key").select("node", "text")
     texts = cut_lineage(texts.select("node", shingle_sets("text").alias("shingles")).dropDuplicates(["node"]))
-    groups = linked_groups(similar_links(texts, members, threshold))
-    classed = ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classed = cut_lineage(classed)
+    partitions = members.count() // MEMBERS_IN_PARTITION + 1
+    groups = linked_groups(similar_links(texts, members, threshold, partitions), partitions)
+    classed = cut_lineage(ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "place"))
     classes = classed.groupBy("root").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size"))
     return classed.join(classes, "root").select(
