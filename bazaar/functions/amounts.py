@@ -36,6 +36,11 @@ def fit_amount(value: Column) -> Column:
     return value.try_cast(AMOUNT)
 
 
+def revenue(final: Column | None = None) -> Column:
+    """Sum of final prices or of such sums as decimal(24,2): exact, orders of any size included."""
+    return F.sum(raw_final() if final is None else final).cast("decimal(24,2)")
+
+
 def overflows(value: Column) -> Column:
     """True when a non-null value does not fit decimal(14,2)."""
     return value.isNotNull() & fit_amount(value).isNull()

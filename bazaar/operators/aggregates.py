@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.amounts import final_price
+from bazaar.functions.amounts import revenue
 
 
 def with_period_parts(df: DataFrame, column: str = "created_at") -> DataFrame:
@@ -16,15 +16,14 @@ def with_period_parts(df: DataFrame, column: str = "created_at") -> DataFrame:
 def sales_measures(df: DataFrame, keys: list[str]) -> DataFrame:
     """Order count, units and revenue per group of de-duplicated orders.
 
-    ``total_amount`` sums the non-null final prices (decimal(14,2) each, so the
-    sum is decimal(24,2)) and is null when all are null; ``sales_count``
+    ``total_amount`` sums the non-null final prices as decimal(24,2) and is null when all are null; ``sales_count``
     counts every order, priced or not.  Aggregation is partial per map task
     before the shuffle, so a hot seller is pre-summed where it is read.
     """
     return df.groupBy(*keys).agg(
         F.count("order_id").alias("sales_count"),
         F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
-        F.sum(final_price()).alias("total_amount"),
+        revenue().alias("total_amount"),
     )
 
 

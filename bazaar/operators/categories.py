@@ -32,6 +32,9 @@ def walk_down(categories: DataFrame, seeds: DataFrame) -> DataFrame:
     ``chain`` lists the ids from the seed down to the node.
     """
     spark = categories.sparkSession
+    # The walk ends by itself below the deepest node, so Spark's guards against endless recursion are lifted.
+    for guard in ("spark.sql.cteRecursionLevelLimit", "spark.sql.cteRecursionRowLimit"):
+        spark.conf.set(guard, -1)
     cats = categories.select("category_id", "parent_id", "name")
     return spark.sql(_WALK_SQL.replace("{sep}", PATH_SEPARATOR), cats=cats, seeds=seeds.select("category_id", "name"))
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.amounts import overflows, raw_final, raw_total
 from bazaar.operators.filters import live_rows
-from bazaar.sources.tables import spread
 from bazaar.sources.schemas import (
     DOMAINS,
     FOREIGN_KEYS,
@@ -36,7 +35,6 @@ from bazaar.sources.schemas import (
 def _violations(df: DataFrame, table: str, checks: list[tuple[str, Column, Column | None]], with_value: bool) -> DataFrame:
     """One row per (row, broken rule) from a list of (rule, broken?, value)."""
     base = [F.lit(table).alias("table_name"), F.col(ROW_ID[table]).alias("row_id")]
-    df = spread(df)
     if not with_value:
         names = F.array_compact(F.array(*[F.when(F.coalesce(b, F.lit(False)), F.lit(r)) for r, b, _ in checks]))
         return df.select(*base, F.explode(names).alias("rule"))

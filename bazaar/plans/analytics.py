@@ -4,23 +4,16 @@
   (``hll_sketch_agg``): mergeable, so monthly sketches can be stored and
   re-combined, and repeated order rows need no de-duplication shuffle.
 * Price quantiles per category with ``percentile_approx`` (bounded rank error).
-* Sellers holding a large share of a month's settled orders, with a
-  Misra-Gries summary computed in one pass: orders are hash-partitioned by
-  ``order_id`` so copies meet and are dropped locally, each partition keeps a
-  bounded summary per month, and the summaries are merged.  Counts never
-  exceed the truth and undercount by at most ``1/(k+1)`` of the month.
+* Sellers holding a large share of a month's settled orders, by a grouped count.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.filters import live_rows, settled
+from bazaar.operators.aggregates import order_counts, with_period_parts
+from bazaar.operators.filters import distinct_orders, live_rows, settled
 from bazaar.sources.tables import Tables
 
 # --------------------------------------------------------------------------
@@ -56,92 +49,21 @@ def approx_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 # --------------------------------------------------------------------------
-# Heavy sellers (Misra-Gries)
+# Heavy sellers
 # --------------------------------------------------------------------------
 
-SUMMARY_SCHEMA = "year int, month int, seller_id bigint, n bigint"
-TOTAL = -1  # seller id slot carrying a month's order total in partition summaries
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count and keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _partition_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_id = None
-        months: dict[tuple[int, int], pd.Series] = {}
-        totals: dict[tuple[int, int], int] = {}
-        for pdf in batches:
-            # Rows arrive sorted by order_id: copies are adjacent, possibly across batches.
-            fresh = pdf["order_id"].ne(pdf["order_id"].shift())
-            if last_id is not None and len(pdf):
-                fresh.iloc[0] = pdf["order_id"].iloc[0] != last_id
-            if len(pdf):
-                last_id = pdf["order_id"].iloc[-1]
-            pdf = pdf[fresh]
-            for (year, month), part in pdf.groupby(["year", "month"]):
-                key = (int(year), int(month))
-                counts = part["seller_id"].value_counts()
-                totals[key] = totals.get(key, 0) + len(part)
-                merged = months[key].add(counts, fill_value=0) if key in months else counts
-                months[key] = _prune(merged, k) if len(merged) > 8 * k else merged
-        rows = []
-        for (year, month), counts in months.items():
-            for seller, n in _prune(counts, k).items():
-                rows.append((year, month, int(seller), int(n)))
-            rows.append((year, month, TOTAL, totals[(year, month)]))
-        yield pd.DataFrame(rows, columns=["year", "month", "seller_id", "n"])
-
-    return summarise
-
-
-def _merge_summaries(k: int, floor: float):
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf.loc[pdf["seller_id"] == TOTAL, "n"].sum())
-        sellers = pdf[pdf["seller_id"] != TOTAL].groupby("seller_id")["n"].sum()
-        kept = _prune(sellers, k)
-        kept = kept[kept >= floor * total]
-        return pd.DataFrame(
-            {
-                "year": pdf["year"].iloc[0],
-                "month": pdf["month"].iloc[0],
-                "seller_id": kept.index.astype("int64"),
-                "est_count": kept.values.astype("int64"),
-            }
-        )
-
-    return merge
-
-
-def approx_top_sellers(
-    purchases: DataFrame, share: float = 0.05, floor: float = 0.04, max_error: float = 0.01
-) -> DataFrame:
-    """Sellers with at least ``share`` of a month's settled orders, none below ``floor``.
-
-    ``k`` counters per month bound the undercount by ``1/(k+1)`` of the month;
-    it is chosen below both ``share - floor`` and ``max_error``, so reporting
-    estimates of at least ``floor`` of the month is exact on both sides.
-    """
-    k = math.ceil(1 / min(share - floor, max_error) * 2)
-    rows = settled(purchases).select(
-        "order_id", "seller_id", F.year("created_at").alias("year"), F.month("created_at").alias("month")
-    )
-    rows = rows.repartition("order_id").sortWithinPartitions("order_id")
-    summaries = rows.mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA)
-    return summaries.groupBy("year", "month").applyInPandas(
-        _merge_summaries(k, floor), "year int, month int, seller_id bigint, est_count bigint"
-    )
 
+def approx_top_sellers(purchases: DataFrame, share: float = 0.05) -> DataFrame:
+    """Sellers with at least ``share`` of a month's settled orders.
 
-# --------------------------------------------------------------------------
-# Runners
-# --------------------------------------------------------------------------
+    Orders are counted exactly: once repeated rows are dropped by their id, a
+    grouped count costs less than any sketch of the same rows.
+    """
+    orders = with_period_parts(distinct_orders(settled(purchases).select("order_id", "seller_id", "created_at")))
+    counts = order_counts(orders, ["year", "month", "seller_id"], "est_count")
+    totals = counts.groupBy("year", "month").agg(F.sum("est_count").alias("total"))
+    heavy = counts.join(totals, ["year", "month"]).filter(F.col("seller_id").isNotNull() & (F.col("est_count") >= share * F.col("total")))
+    return heavy.select("year", "month", "seller_id", "est_count")
 
 
 def run_approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:

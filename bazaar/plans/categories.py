@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.amounts import revenue
 from bazaar.operators import categories as C
 from bazaar.operators.aggregates import sales_measures, with_period_parts
 from bazaar.operators.filters import live_rows
@@ -27,14 +28,14 @@ def category_subtree_sales(
     per_category = per_item.join(items, "item_id", "inner").groupBy("category_id", "month").agg(
         F.sum("sales_count").alias("sales_count"),
         F.sum("units_sold").alias("units_sold"),
-        F.sum("total_amount").alias("total_amount"),
+        revenue(F.col("total_amount")).alias("total_amount"),
     )
     closure = C.category_closure(categories).select(F.col("descendant_id").alias("category_id"), "ancestor_id")
     rolled = per_category.join(closure, "category_id", "inner")
     out = rolled.groupBy(F.col("ancestor_id").alias("category_id"), "month").agg(
         F.sum("sales_count").alias("sales_count"),
         F.sum("units_sold").alias("units_sold"),
-        F.sum("total_amount").alias("total_amount"),
+        revenue(F.col("total_amount")).alias("total_amount"),
     )
     return out
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.amounts import final_price
+from bazaar.functions.amounts import revenue
 from bazaar.operators.aggregates import with_period_parts
 from bazaar.operators.filters import distinct_orders, settled
 from bazaar.plans.purchases import distinct_requests
@@ -37,14 +37,17 @@ def currency_mix(purchases: DataFrame) -> DataFrame:
     orders = _settled_with_currency(purchases)
     return orders.groupBy("year", "month", "seller_id", "currency").agg(
         F.count("order_id").alias("sales_count"),
-        F.sum(final_price()).alias("total_amount"),
+        revenue().alias("total_amount"),
     )
 
 
 def request_latency(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per arrival day: distinct requests, mean and max delay between creation and arrival, late ones."""
     reqs = distinct_requests(requests).select("request_id", "received_at", "created_at")
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 1e6
+    # Both times are without zone, so their difference must not pass through the session's.
+    waited = F.col("received_at") - F.col("created_at")
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    delay = sum(F.extract(F.lit(part), waited).cast("double") * seconds for part, seconds in parts.items())
     reqs = reqs.withColumns({"day": F.to_date("received_at"), "delay": delay})
     return reqs.groupBy("day").agg(
         F.count("request_id").alias("requests"),

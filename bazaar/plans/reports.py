@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.amounts import revenue
 from bazaar.functions.dates import same_month_day
 from bazaar.operators.aggregates import above_threshold, order_counts, sales_measures, with_period_parts
 from bazaar.operators.filters import distinct_orders, live_rows, period_filter, settled, status_filter
@@ -126,7 +127,7 @@ def _resum(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.sum("sales_count").alias("sales_count"),
         F.sum("units_sold").alias("units_sold"),
-        F.sum("total_amount").alias("total_amount"),
+        revenue(F.col("total_amount")).alias("total_amount"),
     )
 
 

@@ -16,7 +16,6 @@ order's price against the snapshot in force on its creation date.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +24,9 @@ from bazaar.functions.dates import date_literal, run_date, ts_literal
 from bazaar.operators.filters import distinct_orders
 from bazaar.operators.ids import assign_ids
 from bazaar.sources.schemas import SCHEMAS, SNAPSHOT_STATUSES
-from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions, write_metrics
-from bazaar.sources.tables import Tables
+from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions
+from bazaar.sources.tables import Tables, table_path
 
-LOG = logging.getLogger(__name__)
 SNAPSHOT_COLUMNS = SCHEMAS["listing_snapshots"].fieldNames()
 VALUE_COLUMNS = ["price", "status", "currency"]
 
@@ -122,6 +120,14 @@ def reprocess_partition(spark: SparkSession, path: str, rows: DataFrame, dates:
     overwrite_partitions(fixed, path, ["snapshot_date"], ["item_id"])
 
 
+def replace_merged(path: str, merged: DataFrame) -> None:
+    """Overwrite the dates of rows that were merged from the store and from checked candidates.
+
+    Stored rows of items that are no longer listed stay as they are, valid or not.
+    """
+    overwrite_partitions(cut_lineage(merged), path, ["snapshot_date"], ["item_id"])
+
+
 def snapshot_dates(
     spark: SparkSession,
     listings: DataFrame,
@@ -133,8 +139,7 @@ def snapshot_dates(
     days = sorted({run_date(d) for d in (dates or [None])})
     source = candidates(listings, days)
     require_valid(source, days)
-    merged = merge_dates(read_history(spark, path), source, now, days)
-    reprocess_partition(spark, path, merged, days)
+    replace_merged(path, merge_dates(read_history(spark, path), source, now, days))
 
 
 def item_daily_snapshot(
@@ -168,8 +173,7 @@ def item_daily_snapshot_quarantine(
         "overwrite"
     ).parquet(quarantine_path)
     passing = checked.filter(F.size("broken") == 0).drop("broken")
-    merged = merge_dates(read_history(spark, path), passing, now, [day])
-    reprocess_partition(spark, path, merged, [day])
+    replace_merged(path, merge_dates(read_history(spark, path), passing, now, [day]))
 
 
 def upsert_snapshot(
@@ -181,8 +185,7 @@ def upsert_snapshot(
 ) -> None:
     """Merge one date's listing values into the store without validation; never deletes."""
     day = run_date(snapshot_date)
-    merged = cut_lineage(merge_dates(read_history(spark, path), candidates(listings, [day]), now, [day]))
-    overwrite_partitions(merged, path, ["snapshot_date"], ["item_id"])
+    replace_merged(path, merge_dates(read_history(spark, path), candidates(listings, [day]), now, [day]))
 
 
 def insert_select(
@@ -233,43 +236,33 @@ def snapshot_price_changes(history: DataFrame) -> DataFrame:
 
 def snapshot_gaps(history: DataFrame, listings: DataFrame) -> DataFrame:
     """(item_id, snapshot_date) of current listings missing on a run date after their first snapshot."""
-    run_days = history.select("snapshot_date").distinct()
-    first = history.join(listings.select("item_id"), "item_id", "left_semi").groupBy("item_id").agg(
-        F.min("snapshot_date").alias("first_date")
+    # All run dates: one row, as long as the history has days.
+    runs = history.agg(F.collect_set("snapshot_date").alias("runs"))
+    present = history.join(listings.select("item_id"), "item_id", "left_semi").groupBy("item_id").agg(
+        F.collect_set("snapshot_date").alias("present")
     )
-    last_day = history.agg(F.max("snapshot_date")).first()[0]
-    if last_day is None:
-        return first.select("item_id", F.col("first_date").alias("snapshot_date")).limit(0)
-    span = F.explode(F.sequence(F.col("first_date"), date_literal(last_day))).alias("snapshot_date")
-    expected = first.select("item_id", span)
-    # Run dates: one row per day of history, a bounded table.
-    expected = expected.join(F.broadcast(run_days), "snapshot_date", "left_semi")
-    present = history.select("item_id", "snapshot_date")
-    return expected.join(present, ["item_id", "snapshot_date"], "left_anti").select("item_id", "snapshot_date")
+    due = F.filter("runs", lambda day: day >= F.array_min("present"))
+    return present.join(F.broadcast(runs)).select("item_id", F.explode(F.array_except(due, "present")).alias("snapshot_date"))
 
 
 def orders_at_snapshot_price(purchases: DataFrame, history: DataFrame) -> DataFrame:
     """Each order's unit price against the item's latest snapshot on or before its creation date.
 
-    An as-of join expressed as an equi-join: each snapshot is expanded to the
-    days it is in force (until the item's next snapshot, the last one up to the
-    latest order date), and orders join on (item_id, day).  A hot item's orders
-    spread over many (item, day) keys instead of meeting all of its snapshots.
+    Each item's order days are put in line with its snapshots, and the last
+    snapshot is carried forward to them; orders then join on (item_id, day).
+    The line has one row for each day that has orders or a snapshot, however
+    many orders fall on it and however far apart the days are.
     """
-    days = latest_per_day(history).select("item_id", "snapshot_date", F.col("price").alias("snapshot_price"))
+    days = latest_per_day(history).select("item_id", F.col("snapshot_date").alias("day"), F.struct("snapshot_date", "price").alias("snapshot"))
     orders = distinct_orders(purchases.select("order_id", "item_id", "unit_price", "created_at"))
     orders = orders.withColumn("day", F.to_date("created_at"))
-    last_order_day = orders.agg(F.max("day")).first()[0]
-    if last_order_day is None:
-        return orders.select("order_id").limit(0)
-    w = Window.partitionBy("item_id").orderBy("snapshot_date")
-    nxt = F.lead("snapshot_date").over(w)
-    spans = days.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), date_literal(last_order_day)))
-    spans = spans.filter(F.col("_until") >= F.col("snapshot_date"))
-    in_force = spans.select(
-        "item_id", "snapshot_date", "snapshot_price", F.explode(F.sequence("snapshot_date", "_until")).alias("day")
+    asked = orders.select("item_id", "day").distinct().withColumn("asked", F.lit(True))
+    line = Window.partitionBy("item_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = asked.unionByName(days, allowMissingColumns=True).withColumn("snapshot", F.last("snapshot", ignorenulls=True).over(line))
+    in_force = in_force.filter("asked and snapshot is not null").select(
+        "item_id", "day", "snapshot.snapshot_date", F.col("snapshot.price").alias("snapshot_price")
     )
-    joined = orders.join(in_force, ["item_id", "day"], "inner")
+    joined = orders.join(in_force, ["item_id", "day"])
     return joined.select(
         "order_id",
         "snapshot_date",
@@ -291,25 +284,15 @@ def _staged(spark: SparkSession, root: str, job: str) -> tuple[Tables, str]:
     return t, run_dir
 
 
-def _recording_refusal(spark: SparkSession, run_dir: str, job) -> None:
-    """Run ``job``; a refused run leaves the history as it was and its error is recorded.
-
-    The error (naming the date) is written to ``run_dir/error`` and logged, and
-    the runner goes on to return the history as stored.
-    """
-    try:
-        job()
-    except SnapshotError as err:
-        LOG.error("%s", err)
-        write_metrics(spark, f"{run_dir}/error", {"error": str(err)})
+def store_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings as the store exports them that enforces the declared rules."""
+    return spark.read.schema(SCHEMAS["listings"]).parquet(table_path(root, "store_listings"))
 
 
 def run_item_daily_snapshot(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
     """Snapshot one date into a staged copy of the history and return the history afterwards."""
-    t, run_dir = _staged(spark, root, "item_daily_snapshot")
-    _recording_refusal(
-        spark, run_dir, lambda: item_daily_snapshot(spark, t.listings, f"{run_dir}/history", snapshot_date, now)
-    )
+    _, run_dir = _staged(spark, root, "item_daily_snapshot")
+    item_daily_snapshot(spark, store_listings(spark, root), f"{run_dir}/history", snapshot_date, now)
     return read_history(spark, f"{run_dir}/history")
 
 
@@ -320,17 +303,17 @@ def run_item_daily_snapshot_quarantine(spark: SparkSession, root: str, snapshot_
 
 
 def run_snapshot_dates(spark: SparkSession, root: str, dates=None, now=None) -> DataFrame:
-    t, run_dir = _staged(spark, root, "snapshot_dates")
-    _recording_refusal(spark, run_dir, lambda: snapshot_dates(spark, t.listings, f"{run_dir}/history", dates, now))
+    _, run_dir = _staged(spark, root, "snapshot_dates")
+    snapshot_dates(spark, store_listings(spark, root), f"{run_dir}/history", dates, now)
     return read_history(spark, f"{run_dir}/history")
 
 
 def run_reprocess_partition(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
-    t, run_dir = _staged(spark, root, "reprocess_partition")
+    _, run_dir = _staged(spark, root, "reprocess_partition")
     path = f"{run_dir}/history"
     day = run_date(snapshot_date)
-    rows = merge_dates(read_history(spark, path), candidates(t.listings, [day]), now, [day])
-    _recording_refusal(spark, run_dir, lambda: reprocess_partition(spark, path, rows, [day]))
+    rows = merge_dates(read_history(spark, path), candidates(store_listings(spark, root), [day]), now, [day])
+    reprocess_partition(spark, path, rows, [day])
     return read_history(spark, path)
 
 

@@ -34,16 +34,3 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy work over every core when the input arrives in fewer splits.
-
-    A large dataset already scans in many partitions and is returned as is; a
-    table stored as a few unsplittable files would otherwise keep all later
-    per-row work on a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.amounts import final_price
+from bazaar.functions.amounts import revenue
 from bazaar.operators.filters import settled
 from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions
 from bazaar.sources.tables import table_path
@@ -31,7 +31,7 @@ def sales_stream(orders: DataFrame) -> DataFrame:
     return unique.groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month"), "seller_id").agg(
         F.count("order_id").alias("sales_count"),
         F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
-        F.sum(final_price()).alias("total_amount"),
+        revenue().alias("total_amount"),
     )
 
 

@@ -55,3 +55,9 @@ def test_cycles_missing_parents_and_stale_levels(spark):
     assert paths[4] == (False, None, None)
     closure = {(r.ancestor_id, r.descendant_id, r.distance) for r in C.category_closure(cats).collect()}
     assert closure == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (1, 2, 1), (2, 3, 1), (1, 3, 2)}
+
+
+def test_a_deep_tree_is_walked_to_its_end(spark):
+    rows = [(k, k - 1 if k else None, f"c{k}") for k in range(130)]
+    tree = spark.createDataFrame(rows, "category_id bigint, parent_id bigint, name string")
+    assert C.category_paths(tree).filter("level = 129 and reachable").count() == 1

@@ -106,9 +106,9 @@ def test_several_dates_equal_one_by_one(spark):
     assert _rows(spark, together) == _rows(spark, apart)
 
 
-def _expected_merge(root: str, day: dt.date, insert_only: bool) -> list[tuple]:
+def _expected_merge(root: str, day: dt.date, insert_only: bool, listings: str = "listings") -> list[tuple]:
     hist = pd.read_parquet(f"{root}/listing_snapshots.parquet")
-    listings = pd.read_parquet(f"{root}/listings.parquet")
+    listings = pd.read_parquet(f"{root}/{listings}.parquet")
     top = int(hist.snapshot_id.max())
     rows = [tuple(r) for r in hist.itertuples(index=False)]
     on_day = set(hist.loc[hist.snapshot_date == pd.Timestamp(day).date(), "item_id"])
@@ -132,10 +132,34 @@ def test_upsert_and_insert_select_against_brute_force(spark, insert_only):
     assert as_multiset(got) == as_multiset(_expected_merge(root, D2, insert_only))
 
 
-def test_refused_run_leaves_history_and_records_the_date(spark):
+def test_run_merges_the_store_listings(spark):
     root = data_root("sf0.01")
-    with pytest.raises(S.SnapshotError, match="2021-12-31"):
-        t = Tables(spark, root)
-        S.item_daily_snapshot(spark, t.listings, _store(spark, t.listing_snapshots), D2, NOW)
     got = S.run_item_daily_snapshot(spark, root, snapshot_date=D2, now=NOW).collect()
-    assert as_multiset(got) == as_multiset(Tables(spark, root).listing_snapshots.collect())
+    assert as_multiset(got) == as_multiset(_expected_merge(root, D2, insert_only=False, listings="store_listings"))
+
+
+def test_listings_that_break_a_rule_are_refused(spark):
+    t = Tables(spark, data_root("sf0.01"))
+    path = _store(spark, t.listing_snapshots)
+    before = _rows(spark, path)
+    with pytest.raises(S.SnapshotError, match="2021-12-31"):
+        S.item_daily_snapshot(spark, t.listings, path, D2, NOW)
+    assert _rows(spark, path) == before
+
+
+def test_old_rows_of_unlisted_items_are_not_checked(spark):
+    path = _store(spark, _history(spark, [(7, 9, D2, "-1.00", "UNKNOWN")]))
+    S.item_daily_snapshot(spark, _listings(spark, [(1, "10.00", "ACTIVE", "ARS")]), path, D2, NOW)
+    assert _rows(spark, path) == [
+        (7, 9, D2, Decimal("-1.00"), "UNKNOWN", "ARS", T0),
+        (8, 1, D2, Decimal("10.00"), "ACTIVE", "ARS", NOW),
+    ]
+
+
+def test_orders_far_after_the_last_snapshot_take_it(spark):
+    history = _history(spark, [(1, 1, D1, "9.00", "ACTIVE")])
+    columns = "order_id bigint, item_id bigint, unit_price decimal(12,2), created_at timestamp_ntz"
+    rows = [(1, 1, Decimal("9.50"), dt.datetime(2121, 1, 1)), (2, 1, Decimal("9.00"), dt.datetime(2021, 12, 29))]
+    got = S.orders_at_snapshot_price(spark.createDataFrame(rows, columns), history)
+    assert [tuple(r) for r in got.collect()] == [(1, D1, Decimal("9.00"), Decimal("9.50"), Decimal("0.50"))]
+    assert S.orders_at_snapshot_price(spark.createDataFrame([], columns), history).columns == got.columns

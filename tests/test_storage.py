@@ -1,20 +1,10 @@
-"""Helpers for writing and spreading work."""
+"""Helpers for writing side by side."""
 
 from __future__ import annotations
 
 import pytest
 
 from bazaar.sources.storage import run_together
-from bazaar.sources.tables import spread
-
-
-def test_spread_keeps_rows_and_uses_every_core(spark):
-    df = spark.range(0, 1000).coalesce(1)
-    out = spread(df)
-    assert out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in out.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
 
 
 def test_run_together_runs_every_job_and_raises_the_first_failure():
