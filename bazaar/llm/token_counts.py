@@ -69,7 +69,7 @@ def count_pieces(path: str):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(path)
         for batch in batches:
-            pieces = [len(tokens[word]) // 4 for word in batch["word"].to_pylist()]
+            pieces = [len(tokens[word]) // tokens.width for word in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["chunk"], batch["place"], pa.array(pieces, pa.int32())], ["chunk", "place", "pieces"])
 
     return counted

@@ -25,22 +25,21 @@ def _write_part(tokenizer: str, folder: str, end: int):
         part = TaskContext.get().partitionId()
         # An attempt that is lost or repeated leaves files that no result names.
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        ending, tokens, ids, sizes = np.array([end], "<u4").tobytes(), None, [], []
+        tokens, ids, sizes = WordTokens(tokenizer), [], []
+        ending = tokens.packed([end])
         with store.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
-                tokens = tokens or WordTokens(tokenizer)
                 ids.append(batch["doc_id"])
-                for text in batch["text"]:
-                    words = (text.as_py() or "").encode().split()
-                    document = b"".join(map(tokens.__getitem__, words)) + ending
+                for text in batch["text"].cast(pa.binary()):
+                    document = b"".join(map(tokens.__getitem__, (text.as_py() or b"").split())) + ending
                     out.write(document)
-                    sizes.append(len(document) // 4)
+                    sizes.append(len(document) // tokens.width)
         with store.open_output_stream(f"{root}/{name}.offsets") as out:
             out.write(np.concatenate([[0], np.cumsum(sizes)]).astype("<i8").tobytes())
         table = pa.table({"doc_id": pa.chunked_array(ids, pa.int64())})
         with store.open_output_stream(f"{root}/{name}.docs") as out, pa.ipc.new_file(out, table.schema) as docs:
             docs.write_table(table)
-        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "n_docs": [len(sizes)], "n_tokens": [int(sum(sizes))]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "width": [tokens.width], "n_docs": [len(sizes)], "n_tokens": [int(sum(sizes))]})
 
     return write
 
@@ -49,9 +48,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
     """Writes the token ids of all documents under ``folder``, in ascending order of ``doc_id`` (null first).
 
     Returns the parts in order: ``part``, ``name``, ``base`` (ids in all parts
-    before it), ``n_docs`` and ``n_tokens``.  A part is three files: ``.ids``
-    with little-endian unsigned 32-bit ids, where ``end`` follows each
-    document; ``.offsets`` with the 64-bit start of each document in it and
+    before it), ``width``, ``n_docs`` and ``n_tokens``.  A part is three files: ``.ids``
+    with little-endian unsigned ids of ``width`` bytes, two if the vocabulary
+    fits them, else four, where ``end`` follows each document; ``.offsets`` with the 64-bit start of each document in it and
     the end of the last; ``.docs`` with the document ids, in Arrow's file
     format.  The first two can be memory-mapped as they are.
 
@@ -64,7 +63,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
     order = ["doc_id", "tie"]
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    parts = cut_lineage(rows.mapInArrow(_write_part(tokenizer, folder, end), "part bigint, name string, n_docs bigint, n_tokens bigint"))
+    parts = cut_lineage(rows.mapInArrow(_write_part(tokenizer, folder, end), "part bigint, name string, width bigint, n_docs bigint, n_tokens bigint"))
     # One row for each part: a prefix sum over them gives every part its base.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
@@ -79,7 +78,7 @@ def _read_part(folder: str):
             return pa.memory_map(f"{root}/{name}") if local else store.open_input_file(f"{root}/{name}")
 
         for batch in batches:
-            for name, base in zip(batch["name"].to_pylist(), batch["base"].to_pylist()):
+            for name, base, width in zip(*(batch[c].to_pylist() for c in ("name", "base", "width"))):
                 with opened(f"{name}.offsets") as file:
                     offsets = np.frombuffer(file.read_buffer(), "<i8")
                 with opened(f"{name}.docs") as file:
@@ -87,7 +86,8 @@ def _read_part(folder: str):
                 if not len(ids):
                     continue
                 with opened(f"{name}.ids") as file:
-                    crc = [zlib.crc32(file.read_at(int(b - a) * 4, int(a) * 4)) for a, b in zip(offsets[:-1], offsets[1:])]
+                    stored = (file.read_at(int(b - a) * width, int(a) * width) for a, b in zip(offsets[:-1], offsets[1:]))
+                    crc = [zlib.crc32(np.frombuffer(part, f"<u{width}").astype("<u4")) for part in stored]
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(offsets[:-1] + base), pa.array(np.diff(offsets)), pa.array(crc, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
@@ -97,6 +97,9 @@ def _read_part(folder: str):
 
 
 def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
-    """Reads written parts back: ``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and the ids' ``ids_crc32``."""
-    rows = parts.select("name", "base").repartition("name")
+    """Reads written parts back: ``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and ``ids_crc32``.
+
+    That checksum is over the ids as little-endian unsigned 32-bit integers, whatever their width in the files.
+    """
+    rows = parts.select("name", "base", "width").repartition("name")
     return rows.mapInArrow(_read_part(folder), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import struct
 
 #: Words whose tokens a task keeps at hand; beyond that it starts anew.
 KEPT_WORDS = 400_000
@@ -22,12 +21,13 @@ def byte_letters() -> dict[int, str]:
 
 
 class WordTokens(dict):
-    """From a word's UTF-8 bytes to its token ids, as little-endian unsigned 32-bit integers.
+    """From a word's UTF-8 bytes to its token ids, as little-endian unsigned integers of ``width`` bytes.
 
     The ids are those that the tokenizer gives the word inside any text:
-    without added tokens, truncation or padding.  Plain words go straight to
-    the vocabulary's merges, which is several times faster; on loading, a
-    sample shows whether that gives the same ids for the tokenizer at hand.
+    without added tokens, truncation or padding.  Two bytes are enough for a
+    vocabulary of up to 65,536 tokens.  Plain words go straight to the
+    vocabulary's merges, which is several times faster; on loading, a sample
+    shows whether that gives the same ids for the tokenizer at hand.
     """
 
     def __init__(self, path: str):
@@ -38,23 +38,33 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.width = 2 if max(self.tokenizer.get_vocab().values()) < 2**16 else 4
+        self.merge = self.tokenizer.model.tokenize
         self.letters, self.plain = byte_letters(), True
+        self.marks = {mark: self.packed(self._ids(mark)) for mark in ("", ",", ".")}
         sample = ["Tokens", "naïve,", "ÉTÉ.", "Übergröße", "a", "was,", "mañana", "internationalisation."]
         if self._ids(" \n ".join(sample)) != [i for word in sample for i in self._ids(word)]:
             raise ValueError("this tokenizer's tokens depend on the white space around a word")
-        self.plain = all(self._plain_ids(PLAIN.fullmatch(word)) == self._ids(word) for word in sample)
+        self.plain = all(self[word.encode()] == self.packed(self._ids(word)) for word in sample)
+        self.clear()
+
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _plain_ids(self, match: re.Match) -> list[int]:
-        parts = [match[1].lower().encode().decode("latin-1").translate(self.letters), match[2]]
-        return [token.id for part in parts if part for token in self.tokenizer.model.tokenize(part)]
-
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         text = word.decode()
         match = PLAIN.fullmatch(text) if self.plain else None
-        self[word] = ids = np.array(self._plain_ids(match) if match else self._ids(text), "<u4").tobytes()
+        if match:
+            letters, mark = match[1].lower(), match[2]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.letters)
+            ids = self.packed([token.id for token in self.merge(letters)]) + self.marks[mark]
+        else:
+            ids = self.packed(self._ids(text))
+        self[word] = ids
         return ids
