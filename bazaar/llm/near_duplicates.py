@@ -95,15 +95,16 @@ def _row_key():
     return F.xxhash64("doc_id", "text")
 
 
-def similar_links(texts: DataFrame, members: DataFrame, threshold: float, partitions: int) -> DataFrame:
-    """Verified links (``a``, ``b``) between the texts that share a band key.
+def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, partitions: int) -> DataFrame:
+    """Groups (``node``, ``root``) of similar texts, found among those that share a band key.
 
     ``members`` has a row (``bucket``, ``node``) for each text in a bucket of
     two or more; ``texts`` has (``node``, ``shingles``).  A bucket's texts are
     compared with its leaders, the two texts (one of each half of all texts)
     that meet the most others over all their buckets: the original of a group
-    of copies, as a rule.  Those that are similar to neither are compared with
-    the next leaders, and so on, until a round finds no new link.  A round
+    of copies, as a rule.  Links join texts to groups.  Buckets that still hold
+    texts of different groups compare the next leaders with the texts outside
+    the leader's group, and so on, until a round finds no new link.  A round
     makes two pairs for each member at most, so a bucket that holds a third of
     all texts costs no more than its size.
     """
@@ -111,26 +112,29 @@ def similar_links(texts: DataFrame, members: DataFrame, threshold: float, partit
     crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     fame = members.join(crowd, "bucket").groupBy("node").agg(F.sum("n").alias("fame"))
     half, rank = F.pmod("node", F.lit(2)).alias("half"), F.struct("fame", "node").alias("rank")
-    members = kept(members.join(fame, "node").select("bucket", "node", half, rank))
+    told = members.join(fame, "node")
+    rest = kept(told.select("bucket", "node", half, rank, F.col("node").alias("root"), F.lit(False).alias("led")))
     own = texts.select("node", F.col("shingles").alias("own"))
     other = texts.select(F.col("node").alias("head"), F.col("shingles").alias("other"))
     shared = F.size(F.array_intersect("own", "other"))
     similar = shared >= threshold * (F.size("own") + F.size("other") - shared)
-    waiting, rest, links = members.select("bucket", "node"), members, None
+    groups = None
     while True:
-        leaders = kept(rest.groupBy("bucket", "half").agg(F.max("rank").alias("leader")))
-        asked = waiting.join(leaders, "bucket").select("bucket", "node", F.col("leader.node").alias("head"))
-        asked = kept(asked.filter("node <> head"))
-        pairs = asked.select("node", "head").distinct()
-        judged = kept(pairs.join(own, "node").join(other, "head").select("node", "head", similar.alias("similar")))
-        new = judged.filter("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
-        links = new if links is None else links.union(new)
-        if not new.limit(1).count():
-            return links
-        answers = asked.join(judged, ["node", "head"]).groupBy("bucket", "node").agg(F.max("similar").alias("placed"))
-        waiting = kept(answers.filter("not placed").select("bucket", "node"))
-        rest = rest.join(waiting.select("bucket").distinct(), "bucket", "left_semi").join(leaders, ["bucket", "half"])
-        rest = kept(rest.filter("rank < leader").drop("leader"))
+        best = F.max(F.struct("rank", "root")).alias("leader")
+        leaders = kept(rest.filter("not led").groupBy("bucket", "half").agg(best))
+        asked = rest.join(leaders.drop("half"), "bucket").filter("root <> leader.root")
+        pairs = asked.select("node", F.col("leader.rank.node").alias("head")).distinct()
+        links = kept(pairs.join(own, "node").join(other, "head").filter(similar).select("node", "head"))
+        if groups is not None and not links.limit(1).count():
+            return groups
+        links = links.toDF("a", "b")
+        groups = linked_groups(links if groups is None else links.union(groups), partitions)
+        rest = rest.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = rest.join(leaders, ["bucket", "half"], "left")
+        led = F.col("led") | F.coalesce(F.col("rank") == F.col("leader.rank"), F.lit(False))
+        rest = kept(rest.select("bucket", "node", "half", "rank", "root", led.alias("led")))
+        mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        rest = kept(rest.join(mixed.filter("low <> high").select("bucket"), "bucket", "left_semi"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -170,7 +174,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     texts = whole.withColumn("row_key", _row_key()).join(wanted, "row_key").select("node", "text")
     texts = cut_lineage(texts.select("node", shingle_sets("text").alias("shingles")).dropDuplicates(["node"]))
     partitions = members.count() // MEMBERS_IN_PARTITION + 1
-    groups = linked_groups(similar_links(texts, members, threshold, partitions), partitions)
+    groups = similar_groups(texts, members, threshold, partitions)
     classed = cut_lineage(ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "place"))
     classes = classed.groupBy("root").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size"))
