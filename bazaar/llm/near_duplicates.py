@@ -124,7 +124,7 @@ def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, parti
         leaders = kept(rest.filter("not led").groupBy("bucket", "half").agg(best))
         asked = rest.join(leaders.drop("half"), "bucket").filter("root <> leader.root")
         pairs = asked.select("node", F.col("leader.rank.node").alias("head")).distinct()
-        links = kept(pairs.join(own, "node").join(other, "head").filter(similar).select("node", "head"))
+        links = cut_lineage(pairs.join(own, "node").join(other, "head").filter(similar).select("node", "head"))
         if groups is not None and not links.limit(1).count():
             return groups
         links = links.toDF("a", "b")
