@@ -149,7 +149,10 @@ def prepare_requests(
         | F.col("number_taken").isNotNull()
         | (F.col("first_holder") != key)
         | (F.col("payment_method").isNotNull() & ~F.col("payment_method").isin(*PAYMENT_METHODS))
+        | F.col("listing_price").isNull()
         | (F.col("listing_price") < 0)
+        | F.col("listing_currency").isNull()
+        | (F.length("listing_currency") > 3)
         | overflows(total)
         | overflows(final)
     )
@@ -352,28 +355,22 @@ def decrement_stock(
     )
 
 
-def stock_reconciliation(
-    requests: DataFrame, listings: DataFrame, members: DataFrame, purchases: DataFrame
-) -> DataFrame:
-    """Per listing with known opening stock and at least one request: opening equals
-    closing plus the accepted units."""
-    decisions = process_purchases(requests, listings, members, purchases)
+def stock_reconciliation(opening: DataFrame, decisions: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per listing with known opening stock and at least one request: whether opening equals
+    closing stock plus the accepted units.
+
+    ``opening`` and ``closing`` are the listings before and after the run that made ``decisions``.
+    """
+    accepted = F.col("outcome") == A.ACCEPTED
     per_item = decisions.groupBy("item_id").agg(
-        F.sum(F.when(F.col("outcome") == A.ACCEPTED, F.col("quantity").cast("bigint"))).alias("units"),
-        F.count(F.when(F.col("outcome") == A.ACCEPTED, 1)).alias("accepted_count"),
+        F.coalesce(F.sum(F.when(accepted, F.col("quantity").cast("bigint"))), F.lit(0)).alias("units_accepted"),
+        F.count_if(accepted).alias("accepted_count"),
     )
-    accepted = decisions.filter(F.col("outcome") == A.ACCEPTED).select("item_id", "quantity")
-    closing = A.final_stock(listings.select("item_id", "stock_quantity", "status"), accepted)
-    opening = listings.filter(F.col("stock_quantity").isNotNull()).select("item_id", F.col("stock_quantity").alias("opening_stock"))
-    out = opening.join(per_item, "item_id", "inner").join(closing.select("item_id", F.col("stock_quantity").alias("closing_stock")), "item_id")
-    units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
-    return out.select(
-        "item_id",
-        "opening_stock",
-        units.alias("units_accepted"),
-        "closing_stock",
-        "accepted_count",
-        (F.col("opening_stock") == F.col("closing_stock") + units).alias("balanced"),
+    before = opening.filter(F.col("stock_quantity").isNotNull()).select("item_id", F.col("stock_quantity").alias("opening_stock"))
+    after = closing.select("item_id", F.col("stock_quantity").alias("closing_stock"))
+    balanced = F.col("opening_stock").eqNullSafe(F.col("closing_stock") + F.col("units_accepted"))
+    return before.join(per_item, "item_id").join(after, "item_id", "left").select(
+        "item_id", "opening_stock", "units_accepted", "closing_stock", "accepted_count", balanced.alias("balanced")
     )
 
 
@@ -448,8 +445,13 @@ def run_rejection_message(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Decide and write a purchase run, then hold the stock it wrote against the stock before."""
     t = Tables(spark, root)
-    return stock_reconciliation(t.purchase_requests, t.listings, t.members, t.purchases)
+    run_dir = new_run_dir(spark, "stock_reconciliation")
+    write_purchase_run(spark, t.purchase_requests, t.listings, t.members, t.purchases, run_dir)
+    return stock_reconciliation(
+        t.listings, spark.read.parquet(f"{run_dir}/decisions"), spark.read.parquet(f"{run_dir}/listings")
+    )
 
 
 def run_load_purchase_requests(spark: SparkSession, root: str, now=None) -> DataFrame:

@@ -19,6 +19,7 @@ MARKETPLACE_TABLES = [
     "purchase_requests",
     "listing_changes",
     "listing_snapshots",
+    "snapshot_archive",
 ]
 
 

@@ -59,6 +59,7 @@ def replay(root: str, order=("created_at", "request_id"), checks=True):
             state[r.item_id] = [_int(item.stock_quantity), _none(item.status)]
         stock, status = state[r.item_id]
         price = _none(item.price)
+        currency = _none(item.currency)
         buyer, seller = _int(r.buyer_id), _int(r.seller_id)
         total = final = None
         if q is not None and price is not None:
@@ -78,7 +79,10 @@ def replay(root: str, order=("created_at", "request_id"), checks=True):
             or number in taken
             or not first_holder
             or (method is not None and method not in METHODS)
-            or (price is not None and price < 0)
+            or price is None
+            or price < 0
+            or currency is None
+            or len(currency) > 3
             or over
         )
         if status is not None and status != "ACTIVE":

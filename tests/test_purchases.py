@@ -55,6 +55,14 @@ def test_stock_balances(spark, scale):
     assert rows and all(r.balanced for r in rows)
 
 
+def test_wrong_closing_stock_does_not_balance(spark):
+    decisions = spark.createDataFrame([(7, "ACCEPTED", 2), (7, "INSUFFICIENT_STOCK", 9)], "item_id bigint, outcome string, quantity int")
+    stock = lambda n: _frame(spark, "listings", [_listing(7, n)])
+    for closing, balanced in ((3, True), (4, False), (None, False)):
+        (row,) = P.stock_reconciliation(stock(5), decisions, stock(closing)).collect()
+        assert (row.units_accepted, row.accepted_count, row.balanced) == (2, 1, balanced)
+
+
 def _frame(spark, table, rows):
     schema = SCHEMAS[table]
     data = []
@@ -130,6 +138,12 @@ def test_precedence_and_price_stamping(spark):
     assert got[6].outcome == "ITEM_NOT_ACTIVE"
 
 
+def test_listing_without_price_or_currency_sells_nothing(spark):
+    listings = [_listing(7, 5) | {"price": None}, _listing(8, 5) | {"currency": None}, _listing(9, 5) | {"currency": "PESO"}]
+    got = _run(spark, [_request(1, 7, 1), _request(2, 8, 1), _request(3, 9, 1)], listings)
+    assert {r.outcome for r in got.values()} == {"CONSTRAINT_VIOLATION"}
+
+
 def test_later_holder_of_an_order_number_is_rejected(spark):
     got = _run(spark, [_request(1, 7, 1, number="ORD-X"), _request(2, 7, 1, number="ORD-X")], [_listing(7, 5)])
     assert (got[1].outcome, got[2].outcome) == ("ACCEPTED", "CONSTRAINT_VIOLATION")
