@@ -112,6 +112,13 @@ def publish(spark: SparkSession, run_dir: str, outputs: list[str]) -> None:
     write_metrics(spark, f"{run_dir}/{MANIFEST}", {name: f"{run_dir}/{name}" for name in outputs})
 
 
+def published_runs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the run folders under ``root`` whose manifest is complete, ascending."""
+    manifests = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/{MANIFEST}/_SUCCESS")
+    found = manifests.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(manifests)
+    return sorted(f.getPath().getParent().getParent().getName() for f in found or [])
+
+
 def run_together(*jobs) -> None:
     """Run independent Spark jobs (callables that each write their own output) concurrently.
 
