@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,10 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
 #: Texts that share a band with others are few and their rows narrow; so many of them make a partition.
 MEMBERS_IN_PARTITION = 100_000
+#: Shingles are counted by their lowest bits, so that the counts have a bounded size.
+COUNTERS = 2**20
+#: Bounds on similarity give way by this much, so that rounding loses no pair.
+SLACK = 1e-6
 
 
 def weighted_shingles(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,6 +100,58 @@ def _row_key():
     return F.xxhash64("doc_id", "text")
 
 
+def _rare_shingles(counts: Broadcast, threshold: float):
+    """The rarest shingles of each set, rarest first: as many as surely hold the rarest one shared with a similar set."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rare_shingles(sets: pa.Array) -> pa.Array:
+        values, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        values = values[np.lexsort((values, counts.value[values & (COUNTERS - 1)], owner))]
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(values))
+        kept = left >= threshold * sizes[owner] - SLACK
+        return lists(values[kept], np.searchsorted(owner[kept], np.arange(len(sizes) + 1)))
+
+    return rare_shingles
+
+
+def pairs_across_groups(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``node``, ``head``) of texts of different groups, among them every pair at ``threshold`` or more.
+
+    ``texts`` has (``node``, ``root``, ``shingles``).  This is a prefix-filter
+    join: shingles have one order for all texts, rare ones first, and a pair is
+    found by the first shingle it shares.  What is ``left`` of both texts from
+    there on bounds what they share, so a passage that many texts have in common
+    pairs only those that hold little else.  Groups are matched before their
+    texts, so the texts of a large group never meet each other.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
+    counted = texts.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    rare = _rare_shingles(texts.sparkSession.sparkContext.broadcast(counts), threshold)
+    sets = cut_lineage(texts.select("node", "root", F.size("shingles").alias("n"), rare("shingles").alias("rare")))
+    rows = sets.select("node", "root", "n", F.posexplode("rare").alias("place", "shingle"))
+    rows = rows.withColumn("left", F.col("n") - F.col("place")).drop("place")
+    spread = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    rows = cut_lineage(rows.join(spread.select("shingle"), "shingle", "left_semi"))
+    # The smaller text of a pair shares a larger part of itself, so fewer of its shingles can be the first.
+    small = rows.filter(F.col("left") * (1 + threshold) >= 2 * threshold * F.col("n") - SLACK)
+
+    def side(of: DataFrame, name: str) -> DataFrame:
+        return of.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in of.columns if c != "shingle"))
+
+    def grouped(of: DataFrame) -> DataFrame:
+        return of.groupBy("shingle", "root").agg(F.max("left").alias("left"), F.min("n").alias("n"))
+
+    enough = F.least("a_left", "b_left") * (1 + threshold) >= threshold * (F.col("a_n") + F.col("b_n")) - SLACK
+    facing = side(grouped(small), "a").join(side(grouped(rows), "b"), "shingle").filter("a_root <> b_root").filter(enough)
+    facing = facing.select("shingle", "a_root", "b_root")
+    pairs = facing.join(side(small, "a"), ["shingle", "a_root"]).join(side(rows, "b"), ["shingle", "b_root"])
+    pairs = pairs.filter(enough).filter("a_n < b_n or a_n = b_n and a_node < b_node")
+    return pairs.select(F.col("a_node").alias("node"), F.col("b_node").alias("head")).distinct()
+
+
 def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, partitions: int) -> DataFrame:
     """Groups (``node``, ``root``) of similar texts, found among those that share a band key.
 
@@ -106,7 +163,9 @@ def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, parti
     texts of different groups compare the next leaders with the texts outside
     the leader's group, and so on, until a round finds no new link.  A round
     makes two pairs for each member at most, so a bucket that holds a third of
-    all texts costs no more than its size.
+    all texts costs no more than its size.  Leaders join the large groups; the
+    texts of buckets that are still mixed then go through an exact join, so no
+    similar pair that shares a bucket is lost.
     """
     kept = lambda rows: cut_lineage(rows.coalesce(partitions))
     crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
@@ -118,15 +177,16 @@ def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, parti
     other = texts.select(F.col("node").alias("head"), F.col("shingles").alias("other"))
     shared = F.size(F.array_intersect("own", "other"))
     similar = shared >= threshold * (F.size("own") + F.size("other") - shared)
+    verified = lambda pairs: cut_lineage(pairs.join(own, "node").join(other, "head").filter(similar).select("node", "head"))
     groups = None
     while True:
         best = F.max(F.struct("rank", "root")).alias("leader")
         leaders = kept(rest.filter("not led").groupBy("bucket", "half").agg(best))
         asked = rest.join(leaders.drop("half"), "bucket").filter("root <> leader.root")
         pairs = asked.select("node", F.col("leader.rank.node").alias("head")).distinct()
-        links = cut_lineage(pairs.join(own, "node").join(other, "head").filter(similar).select("node", "head"))
+        links = verified(pairs)
         if groups is not None and not links.limit(1).count():
-            return groups
+            break
         links = links.toDF("a", "b")
         groups = linked_groups(links if groups is None else links.union(groups), partitions)
         rest = rest.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -135,6 +195,8 @@ def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, parti
         rest = kept(rest.select("bucket", "node", "half", "rank", "root", led.alias("led")))
         mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         rest = kept(rest.join(mixed.filter("low <> high").select("bucket"), "bucket", "left_semi"))
+    links = verified(pairs_across_groups(texts.join(rest.select("node", "root").distinct(), "node"), threshold))
+    return linked_groups(links.toDF("a", "b").union(groups), partitions) if links.limit(1).count() else groups
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
