@@ -14,7 +14,7 @@ from bazaar.llm.words import hash_words, lists, mix, shingles, slices, split_wor
 from bazaar.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 5
-#: Two documents at similarity 0.8 miss each other in all 20 bands once in 2,500 times.
+#: Two documents at similarity 0.8 miss each other in all 20 bands once in 2,800 times.
 BANDS, BAND_ROWS = 20, 5
 #: Texts that share a band with others are few and their rows narrow; so many of them make a partition.
 MEMBERS_IN_PARTITION = 100_000
@@ -24,26 +24,25 @@ COUNTERS = 2**20
 SLACK = 1e-6
 
 
-def weighted_shingles(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles: their hashes, how often they occur, and the text they belong to."""
+def distinct_shingles(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles: their hashes, and the text they belong to."""
     # The text's number fits the highest 16 bits, see SLICE_TEXTS; the shingle's hash keeps 48.
     owner = np.repeat(np.arange(len(begin) - 1, dtype=np.uint64), np.diff(begin))
     keys = np.sort((owner << np.uint64(48)) | (values >> np.uint64(16)))
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
-    first = np.flatnonzero(new)
-    keys = keys[first]
-    return keys & np.uint64(2**48 - 1), np.diff(np.append(first, len(new))), (keys >> np.uint64(48)).astype(np.int64)
+    keys = keys[new]
+    return keys & np.uint64(2**48 - 1), (keys >> np.uint64(48)).astype(np.int64)
 
 
-def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int, size: int) -> np.ndarray:
+def signatures(elements: np.ndarray, owner: np.ndarray, texts: int, size: int) -> np.ndarray:
     """ProbMinHash signatures, one row of ``size`` registers for each text.
 
-    Every element sends arrivals of a Poisson process whose rate is its weight;
-    each arrival goes to one register at random, and a register keeps the
-    element that arrived there first.  Arrival times come from the element's
-    hash alone, so two texts agree in a register with their probability Jaccard
-    similarity.  An element stops at its first arrival after the time at which
+    Every element sends arrivals of a Poisson process; each arrival goes to one
+    register at random, and a register keeps the element that arrived there
+    first.  Arrival times come from the element's hash alone and all elements
+    have the same weight, so two texts agree in a register with their Jaccard
+    similarity, however often one of them repeats a line.  An element stops at its first arrival after the time at which
     all registers of its text are taken for good.  All elements of a batch
     advance together, one arrival a round.
     """
@@ -53,13 +52,13 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, tex
     while len(elements):
         step += 1
         draw = mix(elements + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-        time = time - np.log1p(-(draw >> np.uint64(11)).astype(float) * 2.0**-53) / weights
+        time = time - np.log1p(-(draw >> np.uint64(11)).astype(float) * 2.0**-53)
         register = owner * size + (mix(draw + np.uint64(1)) % np.uint64(size)).astype(np.int64)
         np.minimum.at(taken, register, time)
         won = taken[register] == time
         winners[register[won]] = elements[won]
         going = time < taken.reshape(texts, size).max(axis=1)[owner]
-        elements, weights, owner, time = elements[going], weights[going], owner[going], time[going]
+        elements, owner, time = elements[going], owner[going], time[going]
     return winners.reshape(texts, size)
 
 
@@ -69,9 +68,8 @@ def band_keys(texts: pa.Array) -> pa.Array:
     found = [pa.array([], pa.list_(pa.int64()))]
     for data, offsets in slices(texts):
         starts, ends, first = split_words(data, offsets)
-        elements, counts, owner = weighted_shingles(*shingles(hash_words(data, starts, ends), first, SHINGLE_WORDS))
-        # A shingle's weight grows slowly with its count, so that the estimate stays near the plain Jaccard similarity.
-        rows = signatures(elements, 1 + np.log(counts), owner, len(offsets) - 1, BANDS * BAND_ROWS)
+        elements, owner = distinct_shingles(*shingles(hash_words(data, starts, ends), first, SHINGLE_WORDS))
+        rows = signatures(elements, owner, len(offsets) - 1, BANDS * BAND_ROWS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(rows), BANDS))
         for row in range(BAND_ROWS):
             keys = mix(keys * np.uint64(31) + rows[:, row::BAND_ROWS])
