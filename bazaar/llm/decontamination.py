@@ -21,6 +21,8 @@ PASSAGE_WORDS, PASSAGE_STEP, SEGMENT_WORDS = 96, 32, 64
 SCORE = 0.5
 #: Share of the word triples of an item's question and of its answer that the document must hold.
 OVERLAP = 0.6
+#: One changed word breaks most triples of a shorter answer, so that is also judged with the words before it, so many in all.
+CLOSING_WORDS = 10
 #: An item with fewer words proves nothing where it occurs.
 LEAST_WORDS = 5
 #: Item text in one index, which is sent to every executor.
@@ -88,6 +90,8 @@ class ItemIndex:
     blocks of segments that hold a rare term and its highest impact in each.
     Terms are rare except the most common ones, as many as give no segment more
     than half of ``SCORE``; ``common`` is the most that they give within a block.
+    ``parts`` has the word triples of question and answer; ``closings`` has the
+    words of a short answer and the triples of the item's last words.
     """
 
     items: list[int]
@@ -100,6 +104,7 @@ class ItemIndex:
     common: np.ndarray
     lengths: np.ndarray
     parts: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
+    closings: list[tuple[tuple[int, np.ndarray], ...]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
@@ -133,14 +138,16 @@ class ItemIndex:
         np.maximum.at(top, at, impact[own])
         known = np.zeros(2**20, bool)
         known[terms & np.uint64(2**20 - 1)] = True
-        parts = []
+        parts, closings = [], []
         for _, text in items:
             own = [h for h, _ in _hashed(pa.array(question_and_answer(text), pa.string()))]
             cut = [f for _, f in _hashed(pa.array(question_and_answer(text), pa.string()))][0]
             parts.append(tuple(cls._grams(own[0][a:b]) for a, b in zip(cut[:-1], cut[1:])))
+            short = cut[2] - cut[1] < CLOSING_WORDS
+            closings.append((cls._grams(own[0][cut[1] :], 1), cls._grams(own[0][-CLOSING_WORDS:])) if short else ())
         return cls([i for i, _ in items], item_of, terms, known, (bounds(term), segment, impact),
                    (bounds(pair // len(common)), pair % len(common), top), rare, common,
-                   np.array([len(w) for w in words], np.int64), parts)
+                   np.array([len(w) for w in words], np.int64), parts, closings)
 
     @staticmethod
     def _grams(words: np.ndarray, size: int = 3) -> tuple[int, np.ndarray]:
@@ -199,10 +206,10 @@ class ItemIndex:
                 continue
             low = max(first[text], begin - self.lengths[item])
             near = hashes[low : min(first[text + 1], begin + PASSAGE_WORDS + self.lengths[item])]
-            shares = []
-            for size, grams in self.parts[item]:
-                there = shingles(near, np.array([0, len(near)]), size)[0]
-                shares.append(float(np.isin(grams, there).mean()))
+            held = lambda part: float(np.isin(part[1], shingles(near, np.array([0, len(near)]), part[0])[0]).mean())
+            shares = [held(part) for part in self.parts[item]]
+            if shares[1] < OVERLAP <= shares[0] and self.closings[item]:
+                shares[1] = max(shares[1], min(held(part) for part in self.closings[item]))
             if min(shares) >= OVERLAP:
                 out[text][item] = {"item_id": self.items[item], "score": min(1.0, float(score)), "question_overlap": shares[0],
                                    "answer_overlap": shares[1], "first_word": int(begin - first[text])}
