@@ -20,13 +20,13 @@ def _prefix(key: Column | str, depth: Column) -> Column:
 
 
 def shard_directory(sizes: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """The shards of rows with a hash ``key`` and ``bytes``: ``depth``, ``prefix``, ``shard_bytes``, ``shard_rows``.
+    """The shards of rows with a hash ``key`` and ``bytes``: ``depth``, ``prefix``, ``shard_bytes``, ``shard_rows``, ``low``.
 
     A shard holds the rows whose key begins with its prefix of ``depth`` bits.
     All rows start in one shard; a shard above the limit splits on the next
     bit, the others stay.  Sums over prefixes eight bits deeper than before
     decide eight splits in one pass.  A shard whose rows all have one key can't
-    split: it holds one document, or rows that repeat it, and stays as it is.
+    split and stays as it is.  ``low`` is the smallest key of the shard.
     """
     sizes, depth, done = cut_lineage(sizes.select("key", "bytes")), 0, None
     while True:
@@ -47,7 +47,7 @@ def shard_directory(sizes: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
         parent = F.call_function("shiftrightunsigned", F.col("prefix"), F.lit(1))
         split = sums.withColumn("parent", parent).join(above, ["depth", "parent"], "left_semi")
         own = split if depth else split.union(sums.filter("depth = 0").withColumn("parent", F.lit(0).cast("bigint")).select(split.columns))
-        own = own.filter("fits").select("depth", "prefix", "shard_bytes", "shard_rows")
+        own = own.filter("fits").select("depth", "prefix", "shard_bytes", "shard_rows", "low")
         done = own if done is None else done.union(own)
         large = sums.filter((F.col("depth") == deep) & ~F.col("fits")).select(F.col("prefix").alias("cell"))
         if deep == 64 or not large.limit(1).count():
@@ -64,17 +64,26 @@ def shard_documents(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """``docs`` with the shard of each document: ``shard`` (its bits), ``shard_bytes`` and ``shard_rows``.
 
     Sizes are UTF-8 bytes of ``text`` (null: 0).  No shard is above
-    ``max_bytes``, except one that holds a single larger document or rows that
-    repeat one id and text.  Columns of ``docs`` with one of the three names are replaced.
+    ``max_bytes``, except one that holds a single larger document.  Rows that
+    repeat one id and text share a key; where they exceed a shard, each gets a
+    key of its own.  Columns of ``docs`` with one of the three names are replaced.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    rows = docs.select(_key().alias("key"), F.struct("*").alias("doc"))
     directory = shard_directory(docs.select(_key().alias("key"), size.alias("bytes")), max_bytes)
+    repeated = directory.filter((F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)).select(F.col("low").alias("key"))
+    if repeated.limit(1).count():
+        repeated = sent_if_small(repeated)
+        apart = rows.join(repeated, "key", "left_semi").select(F.xxhash64("key", F.monotonically_increasing_id()).alias("key"), "doc")
+        rows = rows.join(repeated, "key", "left_anti").union(cut_lineage(apart))
+        size = F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("bigint")
+        directory = shard_directory(rows.select("key", size.alias("bytes")), max_bytes)
     least = directory.agg(F.coalesce(F.min("depth"), F.lit(0)).alias("least")).first()["least"]
     above = F.col("depth") - least
     near = F.when(F.col("depth") == 0, F.lit(0).cast("bigint")).otherwise(F.call_function("shiftrightunsigned", F.col("prefix"), above.cast("int")))
     bits = F.when(F.col("depth") == 0, F.lit("")).otherwise(F.lpad(F.bin("prefix"), 64, "0").substr(65 - F.col("depth"), F.col("depth")))
-    directory = directory.select("*", near.alias("near"), bits.alias("shard"))
-    rows = docs.select(_key().alias("key"), F.struct("*").alias("doc")).withColumn("near", _prefix("key", F.lit(least)))
+    directory = directory.drop("low").select("*", near.alias("near"), bits.alias("shard"))
+    rows = rows.withColumn("near", _prefix("key", F.lit(least)))
     placed = rows.join(sent_if_small(directory), "near").filter(_prefix("key", F.col("depth")) == F.col("prefix"))
     own = ["shard", "shard_bytes", "shard_rows"]
     kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() not in own]
