@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import (
+    collocations,
     decontamination,
+    fingerprints,
+    manifest,
     mixing,
     near_duplicates,
     quality_classifier,
@@ -108,3 +111,36 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
         secrets.listed(F.col("spans")).alias("spans"),
         F.size("live").cast("bigint").alias("n_live"),
     )
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in a Merkle tree, and whether the tree finds texts that changed afterwards.
+
+    Each language has a subtree.  To show that the proof works, the texts of a
+    fixed third of the documents are checked in lower case.
+    """
+    docs = read(spark, root, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lowered = F.translate("text", capitals, capitals.lower())
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        manifest.record_digest([*columns, F.col("text")]).alias("leaf"),
+        F.when(changed, manifest.record_digest([*columns, lowered])).alias("changed_leaf"),
+    )
+    tree = manifest.merkle_manifest(leaves, "lang", ["doc_id"])
+    folded = manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("path"))
+    checked = tree.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document, and how it compares with an edited text's and another document's."""
+    return fingerprints.edited_fingerprints(read(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read(spark, root, "documents"))
