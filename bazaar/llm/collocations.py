@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.words import SLICE_BYTES, hash_words, mix, slices, split_words
+from bazaar.llm.words import hash_words, mix, slices, split_words
 from bazaar.sources.storage import cut_lineage
 
 LONGEST = 5
@@ -22,8 +22,10 @@ BETWEEN = MARKS | np.isin(np.arange(256), list(b"\x20\x09"))
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 #: Bits of the filter of frequent words and word pairs: 16 MB, whatever the corpus.
 FILTER_BITS = 2**27
-#: Distinct keys that a task counts before it hands them on.
-KEPT_KEYS = 4_000_000
+#: Text whose phrases are found in one go.
+SLICE_BYTES = 2_000_000
+#: Keys, and bytes of text, that a task gathers before it adds them up and hands them on.
+KEPT_KEYS, KEPT_BYTES = 1_000_000, 64_000_000
 
 
 def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -86,12 +88,14 @@ def _seeds(langs: pa.Array) -> np.ndarray:
     return hash_words(np.frombuffer(b"".join(names) + b" ", np.uint8), ends[:-1], ends[1:]) if names else np.zeros(0, np.uint64)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, and the sum of its counts."""
+    if not len(keys):
+        return np.zeros(0, np.int64), counts
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return order[first], np.add.reduceat(counts[order], first)
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +103,9 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
 
     def emitted() -> pa.RecordBatch:
-        key, count = _summed(keys, counts)
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], ["key", "count"])
+        key = np.concatenate(keys)
+        at, count = _summed(key, np.concatenate(counts))
+        return pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), pa.array(count)], ["key", "count"])
 
     for batch in batches:
         seeds = _seeds(batch["lang"])
@@ -135,13 +140,18 @@ def _count_phrases(frequent: Broadcast):
         return (frequent.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, texts_kept, langs = [], [], []
         for batch in batches:
-            seeds = _seeds(batch["lang"])
+            seeds, batch_langs = _seeds(batch["lang"]), batch["lang"].dictionary_encode()
+            codes = batch_langs.indices.to_numpy() + len(langs)
+            langs += batch_langs.dictionary.to_pylist()
             for data, offsets, texts, repeated in _stretches(batch["text"]):
-                words, whole = _Words(data, offsets, seeds[texts], repeated), data.tobytes()
-                langs = batch["lang"].take(pa.array(texts))
-                total = np.bincount(words.text[words.new], minlength=len(texts))
-                yield _rows(langs, np.arange(len(texts)), [""] * len(texts), total)
+                words = _Words(data, offsets, seeds[texts], repeated)
+                note = lambda key, number, text, start, end: found.append(
+                    (key, number, codes[texts[text]], np.full(len(key), len(texts_kept)), start, end)
+                )
+                total, nothing = np.bincount(words.text[words.new], minlength=len(texts)), np.zeros(len(texts), np.int64)
+                note(seeds[texts], total, np.arange(len(texts)), nothing, nothing)
                 # Words before this one in an unbroken chain of frequent pairs.
                 last, key = words.keys(2)
                 chained = np.zeros(len(words.starts), bool)
@@ -152,18 +162,26 @@ def _count_phrases(frequent: Broadcast):
                     last, key = words.keys(size)
                     wanted = words.new[last] & (passing(key) if size == 1 else chain[last] >= size - 1)
                     last, key = last[wanted], key[wanted]
-                    _, at, number = np.unique(key, return_index=True, return_counts=True)
+                    at, number = _summed(key, np.ones(len(key), np.int64))
                     last = last[at]
-                    spans = [(words.starts[last - step].tolist(), words.ends[last - step].tolist()) for step in range(size - 1, -1, -1)]
-                    phrases = [b" ".join(w) for w in zip(*([whole[a:b] for a, b in zip(*span)] for span in spans))]
-                    yield _rows(langs, words.text[last], phrases, number)
+                    note(key[at], number, words.text[last], words.starts[last - size + 1], words.ends[last])
+                texts_kept.append(data.tobytes())
+                if sum(len(f[0]) for f in found) > KEPT_KEYS or sum(map(len, texts_kept)) > KEPT_BYTES:
+                    yield _phrases(found, texts_kept, langs)
+                    found, texts_kept = [], []
+        if found:
+            yield _phrases(found, texts_kept, langs)
 
     return count
 
 
-def _rows(langs: pa.Array, text: np.ndarray, phrases: list, counts: np.ndarray) -> pa.RecordBatch:
-    phrases = pa.array(phrases, pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([langs.take(pa.array(text)), phrases, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
+def _phrases(found: list[tuple], texts: list[bytes], langs: list[str]) -> pa.RecordBatch:
+    """One row for each distinct phrase, with its words from the place where it was found first."""
+    key, number, lang, text, start, end = map(np.concatenate, zip(*found))
+    at, count = _summed(key, number)
+    places = zip(text[at].tolist(), start[at].tolist(), end[at].tolist())
+    phrases = pa.array([b" ".join(texts[k][a:b].split()) for k, a, b in places], pa.binary()).cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()).take(pa.array(lang[at])), phrases, pa.array(count)], ["lang", "phrase", "count"])
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
