@@ -14,18 +14,20 @@ from bazaar.llm.words import hash_words, mix, slices, split_words
 from bazaar.sources.storage import cut_lineage
 
 LONGEST = 5
+#: Phrases up to this length are counted by key first, and longer ones only if all their parts of this length are frequent.
+SIFTED = 3
 #: Documents without a language count together under this name.
 NO_LANGUAGE = "und"
 #: No phrase reaches over these marks; space and tab separate words inside a piece.
 MARKS = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 BETWEEN = MARKS | np.isin(np.arange(256), list(b"\x20\x09"))
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
-#: Bits of the filter of frequent words and word pairs: 16 MB, whatever the corpus.
+#: Bits of the filter of frequent words, pairs and triples: 16 MB, whatever the corpus.
 FILTER_BITS = 2**27
 #: Text whose phrases are found in one go.
 SLICE_BYTES = 2_000_000
 #: Keys, and bytes of text, that a task gathers before it adds them up and hands them on.
-KEPT_KEYS, KEPT_BYTES = 1_000_000, 64_000_000
+KEPT_KEYS, KEPT_BYTES = 1_000_000, 32_000_000
 
 
 def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -99,7 +101,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each key of a word or word pair occurs."""
+    """How often each key of a word, pair or triple occurs."""
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
 
     def emitted() -> pa.RecordBatch:
@@ -111,7 +113,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = _seeds(batch["lang"])
         for data, offsets, texts, repeated in _stretches(batch["text"]):
             words = _Words(data, offsets, seeds[texts], repeated)
-            for size in (1, 2):
+            for size in range(1, SIFTED + 1):
                 last, key = words.keys(size)
                 key, count = np.unique(key[words.new[last]], return_counts=True)
                 keys.append(key)
@@ -133,7 +135,7 @@ def _frequent_filter(keys: DataFrame) -> np.ndarray:
 
 
 def _count_phrases(frequent: Broadcast):
-    """Counts phrases by their text, as far as each of their words and word pairs may be frequent."""
+    """Counts phrases by their text, if they and their parts may be frequent."""
 
     def passing(key: np.ndarray) -> np.ndarray:
         bit = key % np.uint64(FILTER_BITS)
@@ -152,15 +154,15 @@ def _count_phrases(frequent: Broadcast):
                 )
                 total, nothing = np.bincount(words.text[words.new], minlength=len(texts)), np.zeros(len(texts), np.int64)
                 note(seeds[texts], total, np.arange(len(texts)), nothing, nothing)
-                # Words before this one in an unbroken chain of frequent pairs.
-                last, key = words.keys(2)
+                # Frequent triples that end here and at the words before, without a gap.
+                last, key = words.keys(SIFTED)
                 chained = np.zeros(len(words.starts), bool)
                 chained[last] = passing(key)
                 place = np.arange(len(chained))
                 chain = place - np.maximum.accumulate(np.where(chained, 0, place)) if len(place) else place
                 for size in range(1, LONGEST + 1):
                     last, key = words.keys(size)
-                    wanted = words.new[last] & (passing(key) if size == 1 else chain[last] >= size - 1)
+                    wanted = words.new[last] & (passing(key) if size <= SIFTED else chain[last] > size - SIFTED)
                     last, key = last[wanted], key[wanted]
                     at, number = _summed(key, np.ones(len(key), np.int64))
                     last = last[at]
@@ -189,15 +191,18 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
 
     A row without words has the number of all words of the language.
 
-    The texts are read twice.  The first time, words and word pairs are
-    counted by 64-bit keys; those that may be frequent enter a filter of fixed
-    size.  The second time, phrases made of such pairs only are counted by
-    their text, so the counts are exact.
+    The texts are read twice.  The first time, words, pairs and triples are
+    counted by 64-bit keys; the frequent ones enter a filter of fixed size.
+    The second time, phrases that pass it are counted by their text, so the
+    counts are exact.  Pairs alone would be too coarse a filter: the larger a
+    corpus, the more of its pairs are frequent, while most triples stay rare.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    keys = texts.mapInArrow(_count_keys, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    # Tasks have added their keys up already; to do so again before the shuffle would only take memory.
+    keys = texts.mapInArrow(_count_keys, "key bigint, count bigint").repartition("key")
+    keys = keys.groupBy("key").agg(F.sum("count").alias("count"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_filter(keys.filter(F.col("count") >= least)))
-    counts = texts.mapInArrow(_count_phrases(frequent), "lang string, phrase string, count bigint")
+    counts = texts.mapInArrow(_count_phrases(frequent), "lang string, phrase string, count bigint").repartition("lang", "phrase")
     counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter((F.col("count") >= least) | (F.col("phrase") == ""))
     words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
     return cut_lineage(counts.select("lang", words.alias("words"), "count"))
