@@ -111,7 +111,8 @@ def mixing_plan(docs: DataFrame, schedules: list[list[float]] = SCHEDULES, share
     taken = inside.select("named", "ticket", (F.col("start") + middle < F.col("rest")).alias("taken")).filter("taken")
     cuts = taken.groupBy("named").agg((F.max("ticket") + 1).alias("cut"))
     low = F.call_function("shiftleft", F.col("slice"), F.lit(63 - SLICE_BITS))
-    joined = sources.join(cuts, F.col("source").eqNullSafe(F.col("named")), "left").withColumn("cut", F.coalesce("cut", low))
+    joined = sources.join(cuts, F.col("source").eqNullSafe(F.col("named")), "left")
+    joined = joined.withColumn("cut", F.when(F.col("rest") > 0, F.coalesce("cut", low)).otherwise(0))
     return cut_lineage(joined.drop("named", "slice", "rest"))
 
 
