@@ -1,13 +1,15 @@
 """Daily listing snapshots: a re-runnable, all-or-nothing history of price and status.
 
-The history is stored partitioned by ``snapshot_date``.  A run for date ``d``
+The history is divided by ``snapshot_date`` and lasts from run to run.  It can
+start from an exported one, which is not copied.  A run for date ``d``
 takes every listing's current price, status and currency (whatever its
 status or deletion, and even for a past ``d``: the listing table only holds
 the latest state), validates all candidate rows first, merges them into the
 stored rows of ``d`` (existing rows keep their ``snapshot_id`` and
-``created_at``; new ones get fresh ids above every stored id) and overwrites
-only that date's partition.  A bad input raises an error naming the date and
-writes nothing; running twice equals running once.
+``created_at``; new ones get fresh ids above every stored id) and switches that
+date to the new rows once they are complete.  A bad input raises an error naming
+the date and changes nothing, and neither does a run that is stopped; running
+twice equals running once.
 
 Reports over the history: gaps on run dates, day-over-day changes and each
 order's price against the snapshot in force on its creation date.
@@ -24,8 +26,9 @@ from bazaar.functions.dates import date_literal, run_date, ts_literal
 from bazaar.operators.filters import distinct_orders
 from bazaar.operators.ids import assign_ids
 from bazaar.sources.schemas import SCHEMAS, SNAPSHOT_STATUSES
-from bazaar.sources.storage import cut_lineage, new_run_dir, overwrite_partitions
+from bazaar.sources.storage import cut_lineage, new_run_dir
 from bazaar.sources.tables import Tables, table_path
+from bazaar.sources.versions import SwitchedTable
 
 SNAPSHOT_COLUMNS = SCHEMAS["listing_snapshots"].fieldNames()
 VALUE_COLUMNS = ["price", "status", "currency"]
@@ -77,13 +80,26 @@ def require_valid(rows: DataFrame, dates: list[dt.date], with_ids: bool = False)
 # --------------------------------------------------------------------------
 
 
+def stored_history(spark: SparkSession, path: str) -> SwitchedTable:
+    return SwitchedTable(spark, path, SCHEMAS["listing_snapshots"], "snapshot_date")
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["listing_snapshots"]).parquet(path).select(*SNAPSHOT_COLUMNS)
+    return stored_history(spark, path).read()
 
 
 def import_history(history: DataFrame, path: str) -> None:
-    """Store an exported history in the date-partitioned layout the jobs maintain."""
-    overwrite_partitions(history.select(*SNAPSHOT_COLUMNS), path, ["snapshot_date"], ["item_id"])
+    """Store a history given as a table; one that lies in files already needs no copy, see :func:`open_history`."""
+    days = [row[0] for row in history.select("snapshot_date").distinct().collect()]
+    stored_history(history.sparkSession, path).replace(history, days, ["item_id"])
+
+
+def open_history(spark: SparkSession, path: str, exported: str) -> str:
+    """The history at ``path``, which starts from the exported one if it doesn't exist yet."""
+    history = stored_history(spark, path)
+    if not history.exists():
+        history.start_from(exported)
+    return path
 
 
 def merge_dates(
@@ -112,20 +128,19 @@ def merge_dates(
 def reprocess_partition(spark: SparkSession, path: str, rows: DataFrame, dates: list[dt.date]) -> None:
     """Replace the stored rows of ``dates`` with ``rows``, after validating them.
 
-    Rows are materialised before the overwrite (the store is also their
-    source), and only the partitions of those dates are rewritten.
+    Rows are materialised first, so that those written are those checked.
     """
     fixed = cut_lineage(rows.select(*SNAPSHOT_COLUMNS))
     require_valid(fixed, dates, with_ids=True)
-    overwrite_partitions(fixed, path, ["snapshot_date"], ["item_id"])
+    stored_history(spark, path).replace(fixed, dates, ["item_id"])
 
 
-def replace_merged(path: str, merged: DataFrame) -> None:
-    """Overwrite the dates of rows that were merged from the store and from checked candidates.
+def replace_merged(path: str, merged: DataFrame, dates: list[dt.date]) -> None:
+    """Replace ``dates`` by rows that were merged from the store and from checked candidates.
 
     Stored rows of items that are no longer listed stay as they are, valid or not.
     """
-    overwrite_partitions(cut_lineage(merged), path, ["snapshot_date"], ["item_id"])
+    stored_history(merged.sparkSession, path).replace(merged, dates, ["item_id"])
 
 
 def snapshot_dates(
@@ -139,7 +154,7 @@ def snapshot_dates(
     days = sorted({run_date(d) for d in (dates or [None])})
     source = candidates(listings, days)
     require_valid(source, days)
-    replace_merged(path, merge_dates(read_history(spark, path), source, now, days))
+    replace_merged(path, merge_dates(read_history(spark, path), source, now, days), days)
 
 
 def item_daily_snapshot(
@@ -173,7 +188,7 @@ def item_daily_snapshot_quarantine(
         "overwrite"
     ).parquet(quarantine_path)
     passing = checked.filter(F.size("broken") == 0).drop("broken")
-    replace_merged(path, merge_dates(read_history(spark, path), passing, now, [day]))
+    replace_merged(path, merge_dates(read_history(spark, path), passing, now, [day]), [day])
 
 
 def upsert_snapshot(
@@ -185,7 +200,7 @@ def upsert_snapshot(
 ) -> None:
     """Merge one date's listing values into the store without validation; never deletes."""
     day = run_date(snapshot_date)
-    replace_merged(path, merge_dates(read_history(spark, path), candidates(listings, [day]), now, [day]))
+    replace_merged(path, merge_dates(read_history(spark, path), candidates(listings, [day]), now, [day]), [day])
 
 
 def insert_select(
@@ -201,9 +216,7 @@ def insert_select(
     present = history.filter(F.col("snapshot_date") == date_literal(day)).select("item_id")
     new = candidates(listings, [day]).join(present, "item_id", "left_anti")
     new = assign_ids(new, history.select("snapshot_id"), ["item_id"], "snapshot_id").withColumn("created_at", ts_literal(now))
-    new.select(*SNAPSHOT_COLUMNS).repartitionByRange("snapshot_date", "item_id").write.mode("append").partitionBy(
-        "snapshot_date"
-    ).parquet(path)
+    stored_history(spark, path).append(new, ["item_id"])
 
 
 # --------------------------------------------------------------------------
@@ -273,15 +286,12 @@ def orders_at_snapshot_price(purchases: DataFrame, history: DataFrame) -> DataFr
 
 
 # --------------------------------------------------------------------------
-# Runners: each stages the exported history into a fresh store first
+# Runners: the history at ``history``, or a new one, starts from the exported one
 # --------------------------------------------------------------------------
 
 
-def _staged(spark: SparkSession, root: str, job: str) -> tuple[Tables, str]:
-    t = Tables(spark, root)
-    run_dir = new_run_dir(spark, job)
-    import_history(t.listing_snapshots, f"{run_dir}/history")
-    return t, run_dir
+def _history(spark: SparkSession, root: str, path: str | None, job: str) -> str:
+    return open_history(spark, path or f"{new_run_dir(spark, job)}/history", table_path(root, "listing_snapshots"))
 
 
 def store_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -289,44 +299,45 @@ def store_listings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["listings"]).parquet(table_path(root, "store_listings"))
 
 
-def run_item_daily_snapshot(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
-    """Snapshot one date into a staged copy of the history and return the history afterwards."""
-    _, run_dir = _staged(spark, root, "item_daily_snapshot")
-    item_daily_snapshot(spark, store_listings(spark, root), f"{run_dir}/history", snapshot_date, now)
-    return read_history(spark, f"{run_dir}/history")
+def run_item_daily_snapshot(spark: SparkSession, root: str, snapshot_date=None, now=None, history: str | None = None) -> DataFrame:
+    """Snapshot one date and return the whole history afterwards."""
+    path = _history(spark, root, history, "item_daily_snapshot")
+    item_daily_snapshot(spark, store_listings(spark, root), path, snapshot_date, now)
+    return read_history(spark, path)
 
 
-def run_item_daily_snapshot_quarantine(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
-    t, run_dir = _staged(spark, root, "item_daily_snapshot_quarantine")
-    item_daily_snapshot_quarantine(spark, t.listings, f"{run_dir}/history", f"{run_dir}/quarantine", snapshot_date, now)
-    return read_history(spark, f"{run_dir}/history")
+def run_item_daily_snapshot_quarantine(
+    spark: SparkSession, root: str, snapshot_date=None, now=None, history: str | None = None
+) -> DataFrame:
+    path = _history(spark, root, history, "item_daily_snapshot_quarantine")
+    quarantine = f"{new_run_dir(spark, 'item_daily_snapshot_quarantine')}/quarantine"
+    item_daily_snapshot_quarantine(spark, Tables(spark, root).listings, path, quarantine, snapshot_date, now)
+    return read_history(spark, path)
 
 
-def run_snapshot_dates(spark: SparkSession, root: str, dates=None, now=None) -> DataFrame:
-    _, run_dir = _staged(spark, root, "snapshot_dates")
-    snapshot_dates(spark, store_listings(spark, root), f"{run_dir}/history", dates, now)
-    return read_history(spark, f"{run_dir}/history")
+def run_snapshot_dates(spark: SparkSession, root: str, dates=None, now=None, history: str | None = None) -> DataFrame:
+    path = _history(spark, root, history, "snapshot_dates")
+    snapshot_dates(spark, store_listings(spark, root), path, dates, now)
+    return read_history(spark, path)
 
 
-def run_reprocess_partition(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
-    _, run_dir = _staged(spark, root, "reprocess_partition")
-    path = f"{run_dir}/history"
-    day = run_date(snapshot_date)
+def run_reprocess_partition(spark: SparkSession, root: str, snapshot_date=None, now=None, history: str | None = None) -> DataFrame:
+    path, day = _history(spark, root, history, "reprocess_partition"), run_date(snapshot_date)
     rows = merge_dates(read_history(spark, path), candidates(store_listings(spark, root), [day]), now, [day])
     reprocess_partition(spark, path, rows, [day])
     return read_history(spark, path)
 
 
-def run_upsert(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
-    t, run_dir = _staged(spark, root, "upsert")
-    upsert_snapshot(spark, t.listings, f"{run_dir}/history", snapshot_date, now)
-    return read_history(spark, f"{run_dir}/history")
+def run_upsert(spark: SparkSession, root: str, snapshot_date=None, now=None, history: str | None = None) -> DataFrame:
+    path = _history(spark, root, history, "upsert")
+    upsert_snapshot(spark, Tables(spark, root).listings, path, snapshot_date, now)
+    return read_history(spark, path)
 
 
-def run_insert_select(spark: SparkSession, root: str, snapshot_date=None, now=None) -> DataFrame:
-    t, run_dir = _staged(spark, root, "insert_select")
-    insert_select(spark, t.listings, f"{run_dir}/history", snapshot_date, now)
-    return read_history(spark, f"{run_dir}/history")
+def run_insert_select(spark: SparkSession, root: str, snapshot_date=None, now=None, history: str | None = None) -> DataFrame:
+    path = _history(spark, root, history, "insert_select")
+    insert_select(spark, Tables(spark, root).listings, path, snapshot_date, now)
+    return read_history(spark, path)
 
 
 def run_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -80,25 +80,6 @@ def write_partitioned(
     out.write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
-def overwrite_partitions(
-    df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None
-) -> None:
-    """Replace only the partitions present in ``df``; all others stay byte-for-byte.
-
-    A partition (one whole day of all listings, say) is spread over several
-    tasks by range-partitioning on the sort columns too.
-    """
-    keys = partition_cols + (sort_cols or [])
-    (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def write_metrics(spark: SparkSession, path: str, metrics: dict[str, int | str]) -> None:
     """Write a one-row table of run metrics next to a job's outputs."""
     schema = T.StructType([T.StructField(k, T.StringType()) for k in metrics])

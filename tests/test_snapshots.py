@@ -10,10 +10,12 @@ import pandas as pd
 import pytest
 from conftest import data_root
 from helpers import as_multiset, assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from bazaar.plans import snapshots as S
 from bazaar.sources.schemas import SCHEMAS
 from bazaar.sources.tables import Tables
+from bazaar.sources.versions import SwitchedTable
 
 NOW = dt.datetime(2022, 1, 1, 6, 0, 0)
 T0 = dt.datetime(2021, 12, 1)
@@ -163,3 +165,49 @@ def test_orders_far_after_the_last_snapshot_take_it(spark):
     got = S.orders_at_snapshot_price(spark.createDataFrame(rows, columns), history)
     assert [tuple(r) for r in got.collect()] == [(1, D1, Decimal("9.00"), Decimal("9.50"), Decimal("0.50"))]
     assert S.orders_at_snapshot_price(spark.createDataFrame([], columns), history).columns == got.columns
+
+
+def test_runs_share_one_history_that_is_never_copied(spark, tmp_path):
+    root, store = data_root("sf0.01"), f"{tmp_path}/history"
+    for day in (D1, D2, D2):
+        got = S.run_item_daily_snapshot(spark, root, day, NOW, store)
+    exported = pd.read_parquet(f"{root}/listing_snapshots.parquet")
+    listed = set(pd.read_parquet(f"{root}/store_listings.parquet").item_id)
+    assert got.filter(F.col("created_at") == NOW).count() == sum(
+        len(listed - set(exported.item_id[exported.snapshot_date == day])) for day in (D1, D2)
+    )
+    untouched = [r for r in as_multiset(exported.itertuples(index=False)) if r[2] not in (D1.isoformat(), D2.isoformat())]
+    assert as_multiset(got.filter(~F.col("snapshot_date").isin(D1, D2)).collect()) == untouched
+    assert {part.name for part in (tmp_path / "history/data").glob("*/*=*")} == {"part=2021-12-30", "part=2021-12-31"}
+
+
+@pytest.mark.parametrize("stopped_at", ["_write", "_switch"])
+def test_a_stopped_run_leaves_the_old_date(spark, monkeypatch, stopped_at):
+    path = _store(spark, _history(spark, [(7, 1, D2, "1.00", "ACTIVE")]))
+    listings, before = _listings(spark, [(1, "10.00", "ACTIVE", "ARS")]), _rows(spark, path)
+    finish = getattr(SwitchedTable, stopped_at)
+
+    def stop(self, *args):
+        if stopped_at == "_write":
+            finish(self, *args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(SwitchedTable, stopped_at, stop)
+        S.item_daily_snapshot(spark, listings, path, D2, NOW)
+    assert _rows(spark, path) == before
+    S.item_daily_snapshot(spark, listings, path, D2, NOW)
+    assert _rows(spark, path) == [(7, 1, D2, Decimal("10.00"), "ACTIVE", "ARS", T0)]
+
+
+def test_parts_that_become_empty_and_half_written_lists(spark, tmp_path):
+    _history(spark, [(7, 1, D1, "1.00", "ACTIVE"), (8, 1, D2, "2.00", "ACTIVE")]).write.parquet(f"{tmp_path}/exported")
+    table = S.stored_history(spark, S.open_history(spark, f"{tmp_path}/history", f"{tmp_path}/exported"))
+    table.replace(table.read().limit(0), [D1], ["item_id"])
+    assert [r.snapshot_id for r in table.read().collect()] == [8]
+    (tmp_path / "history/lists/000000009").mkdir()  # the list of a run that was stopped
+    table.append(_history(spark, [(9, 2, D2, "3.00", "ACTIVE")]), ["item_id"])
+    assert sorted(r.snapshot_id for r in table.read().collect()) == [8, 9]
+    assert table.read([D1]).count() == 0 and table.read([D2]).count() == 2
+    with pytest.raises(ValueError, match="other parts: 2021-12-31"):
+        table.replace(table.read(), [D1], ["item_id"])

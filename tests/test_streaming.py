@@ -15,6 +15,7 @@ from bazaar.plans import listings as L
 from bazaar.plans import purchases as P
 from bazaar.plans import reports as R
 from bazaar.sources.tables import Tables, table_path
+from bazaar.sources.versions import SwitchedTable
 from bazaar.streaming import listings as SL
 from bazaar.streaming import purchases as SP
 from bazaar.streaming import requests as SR
@@ -80,19 +81,41 @@ def test_stream_listing_changes_across_restart(spark):
     t = Tables(spark, root)
     folder, files = _landing(root, "listing_changes", 3)
     out = tempfile.mkdtemp(prefix="stream-listings-")
-    SL.stage_listing_table(t.listings, out + "/listings")
+    SL.stage_listing_table(t.listings, out + "/listings", in_bucket=150)
     _arrive(folder, files[:1])
     SL.start_listing_change_stream(spark, folder, out, max_files_per_trigger=1)
     _arrive(folder, files[1:])
     SL.start_listing_change_stream(spark, folder, out, max_files_per_trigger=1)
     cols = ["item_id", "title", "price", "currency", "stock_quantity", "status", "end_date", "deleted_at", "updated_by"]
-    got = spark.read.parquet(out + "/listings").select(*cols).collect()
+    table = SL.stored_listings(spark, out + "/listings")
+    assert len(table.folders()) > 1
+    got = table.read().select(*cols).collect()
     assert as_multiset(got) == as_multiset(L.apply_changes(t.listings, t.listing_changes).select(*cols).collect())
     rejected = {r.item_id for r in spark.read.parquet(out + "/rejected_changes").collect()}
     known = {r.item_id for r in t.listings.select("item_id").collect()}
     assert rejected and not rejected & known
 
 
+def test_changes_of_a_stopped_micro_batch_are_not_lost(spark, monkeypatch):
+    root = data_root("odd")
+    t = Tables(spark, root)
+    folder, files = _landing(root, "listing_changes", 2)
+    out = tempfile.mkdtemp(prefix="stream-stopped-")
+    SL.stage_listing_table(t.listings, out + "/listings", in_bucket=150)
+    _arrive(folder, files)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped before the switch"):
+
+        def stop(self, listed):
+            raise RuntimeError("stopped before the switch")
+
+        patched.setattr(SwitchedTable, "_switch", stop)
+        SL.start_listing_change_stream(spark, folder, out)
+    SL.start_listing_change_stream(spark, folder, out)
+    cols = ["item_id", "title", "price", "stock_quantity", "status"]
+    got = SL.stored_listings(spark, out + "/listings").read().select(*cols).collect()
+    assert as_multiset(got) == as_multiset(L.apply_changes(t.listings, t.listing_changes).select(*cols).collect())
+
+
 def test_stream_monthly_sales_across_restart(spark):
     root = data_root("odd")
     folder, files = _landing(root, "purchases", 3)
@@ -101,7 +124,7 @@ def test_stream_monthly_sales_across_restart(spark):
     SS.start_sales_stream(spark, folder, out, max_files_per_trigger=1)
     _arrive(folder, files[2:])
     SS.start_sales_stream(spark, folder, out, max_files_per_trigger=1)
-    got = spark.read.parquet(out + "/monthly_seller_sales").select(
+    got = SS.stored_sales(spark, out).read().select(
         "year", "month", "seller_id", "sales_count", "units_sold", "total_amount"
     )
     assert as_multiset(got.collect()) == as_multiset(duck(root).execute(R.MONTHLY_SELLER_SALES_SQL).fetchall())
