@@ -4,16 +4,20 @@ The source declares NOT NULL, lengths, patterns, enumerations, bounds, keys
 and foreign keys but the exported files enforce none of them.  A rule fails
 only when its condition is false: a null passes every rule except NOT NULL.
 
-Row-level rules of one table are evaluated in a single projection that emits
-an array of broken rule names per row (one scan, whole-stage generated code).
-Key rules aggregate first and only then touch rows: duplicate keys are counted
-with partial aggregation, and orphaned foreign keys are found on the distinct
-referenced values before the (few) offending rows are fetched, so a key held
-by a large share of rows is never shuffled row by row.
+To check all rules, every row states in one projection which row-level rules
+it breaks, which keys it holds and which rows it refers to
+(:func:`statements`).  One aggregation over the held and referenced values
+(:func:`values_in_use`) then shows repeated and missing ones, and a second look
+at the rows finds those that name them.  So each table is read twice, however
+many rules it has, and values of earlier loads can be counted along without
+reading their rows again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,15 +180,6 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _repeated_values(_key_holders(tables))
 
 
-def unique_violations(tables: dict[str, DataFrame], distinct: bool = True) -> DataFrame:
-    """(table_name, row_id, 'unique:<cols>') for every row holding a repeated key."""
-    holders = _key_holders(tables)
-    repeated = _repeated_values(holders).drop("n")
-    rows = holders.join(repeated, ["table_name", "key_columns", "key_value"], "left_semi")
-    rows = rows.select("table_name", "row_id", F.concat(F.lit("unique:"), F.col("key_columns")).alias("rule"))
-    return rows.distinct() if distinct else rows
-
-
 def live_primary_counts(contacts: DataFrame) -> DataFrame:
     """Per customer: live primary rows (``is_primary`` true, not soft-deleted)."""
     live = live_rows(contacts).filter(F.col("is_primary") == F.lit(True))
@@ -200,23 +195,6 @@ def duplicate_primaries(addresses: DataFrame, phones: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def primary_violations(addresses: DataFrame, phones: DataFrame) -> DataFrame:
-    """(table_name, row_id, 'primary:customer_id') for live primaries of such customers."""
-    parts = []
-    for name, df in (("addresses", addresses), ("phones", phones)):
-        many = live_primary_counts(df).filter("n > 1").select("customer_id")
-        live = live_rows(df).filter(F.col("is_primary") == F.lit(True))
-        rows = live.select(ROW_ID[name], "customer_id").join(many, "customer_id", "left_semi")
-        parts.append(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                F.col(ROW_ID[name]).alias("row_id"),
-                F.lit("primary:customer_id").alias("rule"),
-            )
-        )
-    return parts[0].unionByName(parts[1]).distinct()
-
-
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-null foreign key matches no parent row.
 
@@ -246,26 +224,83 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return rows.select("table_name", "row_id", "column_name", "missing_id").distinct()
 
 
-def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return orphan_rows(tables).select(
-        "table_name", "row_id", F.concat(F.lit("foreign_key:"), F.col("column_name")).alias("rule")
-    )
-
-
 # --------------------------------------------------------------------------
 # All rules together
 # --------------------------------------------------------------------------
 
+#: Live rows of these tables say which customer they are the primary contact of.
+PRIMARY_TABLES = ["addresses", "phones"]
+
+
+def statements(tables: dict[str, DataFrame], of_values: bool) -> DataFrame:
+    """What each row says: (table_name, row_id, rule, scope, value, offers).
+
+    * scope ``row``: the row breaks ``rule`` by itself, or several, joined by semicolons;
+    * scope ``once:...``: it holds ``value``, and breaks ``rule`` if another row does too;
+    * scope ``refers:...``: it refers to ``value``, and breaks ``rule`` if no row offers it;
+    * ``offers`` is true for the rows that others refer to; these have no ``rule``.
 
-def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Distinct (table_name, row_id, rule) over every declared rule (one final de-duplication)."""
-    rows = row_rule_violations(tables, list(ROW_RULE_KINDS), distinct=False)
-    keyed = (
-        unique_violations(tables, distinct=False)
-        .unionByName(primary_violations(tables["addresses"], tables["phones"]))
-        .unionByName(foreign_key_violations(tables))
+    To count values (``of_values``), statements of the first kind are left out;
+    to find the rows that break a rule, those of the last.
+    """
+
+    def said(when: Column, rule: Column | str | None, scope: str, value: Column, offers: bool = False) -> Column:
+        rule = rule if isinstance(rule, Column) else F.lit(rule).cast("string")
+        parts = {"rule": rule, "scope": F.lit(scope), "value": value.cast("string"), "offers": F.lit(offers)}
+        return F.when(when, F.struct(*(column.alias(name) for name, column in parts.items())))
+
+    out = None
+    for table in RULE_TABLES:
+        row_id = F.col(ROW_ID[table])
+        own = []
+        if not of_values:
+            rules = F.concat_ws(";", *(F.when(broken, rule) for kind in ROW_RULE_KINDS.values() for rule, broken, _ in kind(table)))
+            own.append(said(rules != "", rules, "row", row_id))
+        for named, keys in UNIQUE_KEYS:
+            if named == table:
+                columns, present = ",".join(keys), reduce(and_, (F.col(k).isNotNull() for k in keys))
+                own.append(said(present, f"unique:{columns}", f"once:{table}:{columns}", _key_text(keys)))
+        if table in PRIMARY_TABLES:
+            live = F.col("is_primary") & F.col("deleted_at").isNull() & F.col("customer_id").isNotNull()
+            own.append(said(live, "primary:customer_id", f"once:{table}:primary", F.col("customer_id")))
+        for child, column, parent, _ in FOREIGN_KEYS:
+            if child == table:
+                own.append(said(F.col(column).isNotNull(), f"foreign_key:{column}", f"refers:{parent}", F.col(column)))
+        for key in sorted({key for _, _, parent, key in FOREIGN_KEYS if of_values and parent == table}):
+            own.append(said(F.col(key).isNotNull(), None, f"refers:{table}", F.col(key), offers=True))
+        rows = tables[table].select(F.lit(table).alias("table_name"), row_id.alias("row_id"), F.explode(F.array(*own)).alias("said"))
+        rows = rows.filter("said IS NOT NULL").select("table_name", "row_id", "said.*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def values_in_use(tables: dict[str, DataFrame], earlier: DataFrame | None = None) -> DataFrame:
+    """(scope, value, held, offered): how many rows hold or refer to each value, and whether a row offers it.
+
+    ``earlier`` is such a table of earlier loads, which count along.
+    """
+    counts = statements(tables, of_values=True).select(
+        "scope", "value", F.when(F.col("offers"), 0).otherwise(1).cast("bigint").alias("held"), F.col("offers").alias("offered")
     )
-    return rows.unionByName(keyed).distinct()
+    if earlier is not None:
+        counts = counts.unionByName(earlier)
+    return counts.groupBy("scope", "value").agg(F.sum("held").alias("held"), F.bool_or("offered").alias("offered"))
+
+
+def broken_values(values: DataFrame) -> DataFrame:
+    """(scope, value) that several rows hold though only one may, or that rows refer to though none offers it."""
+    missing = F.col("scope").startswith("refers:") & ~F.col("offered")
+    return values.filter(missing | (F.col("scope").startswith("once:") & (F.col("held") > 1))).select("scope", "value")
+
+
+def all_violations(tables: dict[str, DataFrame], broken: DataFrame | None = None) -> DataFrame:
+    """Distinct (table_name, row_id, rule) over every declared rule.
+
+    ``broken`` gives the broken values if they are known already, see :func:`broken_values`.
+    """
+    broken = broken_values(values_in_use(tables)) if broken is None else broken
+    found = statements(tables, of_values=False).join(broken.withColumn("hit", F.lit(True)), ["scope", "value"], "left")
+    return found.filter("scope = 'row' OR hit").select("table_name", "row_id", F.explode(F.split("rule", ";")).alias("rule")).distinct()
 
 
 def rules_per_row(violations: DataFrame) -> DataFrame:
@@ -273,17 +308,13 @@ def rules_per_row(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table_name", "row_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
 
 
-def rule_counts(tables: dict[str, DataFrame], violations: DataFrame | None = None) -> DataFrame:
-    """Violating row ids per (table, rule) next to the table's distinct row ids."""
-    violations = all_violations(tables) if violations is None else violations
+def rule_counts(violations: DataFrame, values: DataFrame) -> DataFrame:
+    """Violating row ids per (table, rule) next to the table's distinct row ids, which are among the ``values`` in use."""
     per_rule = violations.groupBy("table_name", "rule").agg(F.count_distinct("row_id").alias("violations"))
-    totals = None
-    for table in RULE_TABLES:
-        t = tables[table].agg(F.count_distinct(ROW_ID[table]).alias("total_rows")).select(
-            F.lit(table).alias("table_name"), "total_rows"
-        )
-        totals = t if totals is None else totals.unionByName(t)
-    # Seven one-row totals: a fixed bound, broadcast.
+    ids = {f"once:{table}:{ROW_ID[table]}": table for table in RULE_TABLES}
+    totals = values.filter(F.col("scope").isin(*ids)).groupBy("scope").agg(F.count(F.lit(1)).alias("total_rows"))
+    # One row for each table: a fixed bound, broadcast.
+    totals = totals.select(F.split("scope", ":")[1].alias("table_name"), "total_rows")
     return per_rule.join(F.broadcast(totals), "table_name", "inner")
 
 

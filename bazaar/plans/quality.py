@@ -20,7 +20,7 @@ from bazaar.sources.schemas import (
     RULE_TABLES,
     UNIQUE_KEYS,
 )
-from bazaar.sources.storage import new_run_dir, publish, run_together
+from bazaar.sources.storage import cut_lineage, new_run_dir, publish, run_together
 from bazaar.sources.tables import read_table
 
 
@@ -33,29 +33,42 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return Q.rules_per_row(Q.all_violations(tables))
 
 
-def write_validation(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
+def write_validation(
+    spark: SparkSession, tables: dict[str, DataFrame], run_dir: str, earlier: str | None = None
+) -> DataFrame:
     """Write each table split into valid and quarantined rows, plus per-rule counts.
 
-    The long list of violations and the per-row rule lists are written once
-    and read back by every later output, so nothing is evaluated twice.  Each
-    table is written once, partitioned by ``quarantined``: ``false`` holds the
-    valid rows, ``true`` the others with their ``rules``.  The run is
+    Each table is written once, partitioned by ``quarantined``: ``false`` holds
+    the valid rows, ``true`` the others with their ``rules``.  The run is
     published when all outputs exist.
+
+    The values that rows hold and refer to are kept as well.  To check a new
+    day's rows alone, pass them as ``tables`` and the folder of the run before
+    as ``earlier``: its values count along, and no older row is read.
     """
-    Q.all_violations(tables).write.mode("overwrite").parquet(f"{run_dir}/violations")
-    violations = spark.read.parquet(f"{run_dir}/violations")
-    Q.rules_per_row(violations).write.mode("overwrite").parquet(f"{run_dir}/rules_per_row")
-    flagged = spark.read.parquet(f"{run_dir}/rules_per_row")
-    outputs = ["violations", "rules_per_row"]
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}")
+
+    before = None if earlier is None else spark.read.parquet(f"{earlier}/values_in_use")
+    values = kept(Q.values_in_use(tables, before), "values_in_use")
+    # Few as a rule, and then sent to every task: files of known size let Spark decide.
+    broken = kept(Q.broken_values(values), "broken_values")
+    violations = kept(Q.all_violations(tables, broken), "violations")
+    flagged = kept(Q.rules_per_row(violations), "rules_per_row")
+    outputs = ["values_in_use", "broken_values", "violations", "rules_per_row"]
     jobs = []
     for table in RULE_TABLES:
-        bad = flagged.filter(F.col("table_name") == table).select(F.col("row_id").alias(ROW_ID[table]), "rules")
-        split = tables[table].join(bad, ROW_ID[table], "left").withColumn("quarantined", F.col("rules").isNotNull())
-        writer = split.write.mode("overwrite").partitionBy("quarantined")
+        bad = flagged.filter(F.col("table_name") == table).select("row_id", "rules")
+        # A row without an id is quarantined too.
+        split = tables[table].join(bad, F.col(ROW_ID[table]).eqNullSafe(F.col("row_id")), "left").drop("row_id")
+        split = split.withColumn("quarantined", F.col("rules").isNotNull())
+        writer = split.write.partitionBy("quarantined")
         jobs.append(lambda w=writer, t=table: w.parquet(f"{run_dir}/tables/{t}"))
         outputs.append(f"tables/{table}")
-    counts = Q.rule_counts(tables, violations)
-    jobs.append(lambda: counts.write.mode("overwrite").parquet(f"{run_dir}/rule_counts"))
+    counts = Q.rule_counts(violations, values)
+    jobs.append(lambda: counts.write.parquet(f"{run_dir}/rule_counts"))
     # The eight outputs are independent: written side by side.
     run_together(*jobs)
     publish(spark, run_dir, outputs + ["rule_counts"])
@@ -104,7 +117,9 @@ def run_orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_rule_counts(spark: SparkSession, root: str) -> DataFrame:
-    return Q.rule_counts(rule_tables(spark, root))
+    tables = rule_tables(spark, root)
+    values = cut_lineage(Q.values_in_use(tables))
+    return Q.rule_counts(Q.all_violations(tables, Q.broken_values(values)), values)
 
 
 def run_validate_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from conftest import data_root
-from helpers import assert_same_rows, duck
+from helpers import as_multiset, assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from bazaar.operators import quality as Q
 from bazaar.plans import quality as P
@@ -91,7 +93,7 @@ def test_soft_deleted_rows_still_hold_unique_keys(spark):
     )
     tables = {t: _rows(spark, t, []) for t in SCHEMAS}
     tables["members"] = members
-    got = {(r.row_id, r.rule) for r in Q.unique_violations(tables).collect()}
+    got = {(r.row_id, r.rule) for r in Q.all_violations(tables).filter("rule LIKE 'unique:%'").collect()}
     assert got == {(1, "unique:email"), (2, "unique:email")}
 
 
@@ -110,3 +112,38 @@ def test_soft_deleted_primary_is_allowed(spark):
     )
     got = Q.duplicate_primaries(addresses, _rows(spark, "phones", [])).collect()
     assert [(r.table_name, r.customer_id, r.n) for r in got] == [("addresses", 8, 2)]
+
+
+def test_each_table_is_read_twice_for_all_rules(spark):
+    plan = P.validate_tables(P.rule_tables(spark, data_root("odd")))._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= len(re.findall(r"FileScan parquet \[[^\n]*order_number", plan)) <= 2
+
+
+def _split(spark, run_dir, table):
+    return spark.read.parquet(f"{run_dir}/tables/{table}")
+
+
+def test_tables_are_written_as_valid_and_quarantined_rows(spark, tmp_path):
+    root, run_dir = data_root("odd"), f"{tmp_path}/run"
+    tables = P.rule_tables(spark, root)
+    P.write_validation(spark, tables, run_dir)
+    expected = {(name, row_id): sorted(rules) for name, row_id, rules in duck(root).execute(P.RULES_PER_ROW_SQL).fetchall()}
+    for name, table in tables.items():
+        written = _split(spark, run_dir, name)
+        assert as_multiset(written.select(table.columns).collect()) == as_multiset(table.collect())
+        for row in written.select(table.columns[0], "rules", "quarantined").collect():
+            rules = expected.get((name, row[0]))
+            assert (row.rules, row.quarantined) == (rules, "false" if rules is None else "true")
+    assert as_multiset(spark.read.parquet(f"{run_dir}/rule_counts").collect()) == as_multiset(duck(root).execute(P.RULE_COUNTS_SQL).fetchall())
+
+
+def test_a_new_day_is_checked_against_values_of_earlier_ones(spark, tmp_path):
+    tables = P.rule_tables(spark, data_root("odd"))
+    late = {"purchases": F.col("order_id") % 3 == 0, "phones": F.col("phone_id") % 2 == 0}
+    first = {name: table.filter(~late[name]) if name in late else table for name, table in tables.items()}
+    second = {name: table.filter(late.get(name, F.lit(False))) for name, table in tables.items()}
+    P.write_validation(spark, first, f"{tmp_path}/first")
+    got = P.write_validation(spark, second, f"{tmp_path}/second", earlier=f"{tmp_path}/first").collect()
+    ids = {(name, row[0]) for name in late for row in second[name].select(second[name].columns[0]).collect()}
+    together = [row for row in P.validate_tables(tables).collect() if (row.table_name, row.row_id) in ids]
+    assert got and as_multiset(got) == as_multiset(together)
