@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import ts_literal
+from bazaar.operators.updates import keyed_update
 from bazaar.sources.schemas import DEFAULTS, SCHEMAS
 from bazaar.sources.storage import new_run_dir, publish
 from bazaar.sources.tables import Tables
@@ -41,14 +42,7 @@ def apply_changes(
     Listings without a change are unchanged; changes for unknown listings are
     not inserted.
     """
-    won = winning_changes(changes, columns).select(
-        "item_id", F.lit(True).alias("_changed"), *[F.col(c).alias(f"_new_{c}") for c in columns]
-    )
-    joined = listings.join(won, "item_id", "left")
-    changed = F.col("_changed").isNotNull()
-    replaced = {c: F.when(changed, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in columns}
-    replaced["updated_at"] = F.when(changed, ts_literal(now)).otherwise(F.col("updated_at"))
-    return joined.withColumns(replaced).select(*listings.columns)
+    return keyed_update(listings, "listings", winning_changes(changes, columns).select("item_id", *columns), now)
 
 
 def unknown_listing_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -89,7 +83,7 @@ def effective_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def keyed_update(listings: DataFrame, changes: DataFrame, now=None) -> DataFrame:
+def changed_price_and_stock(listings: DataFrame, changes: DataFrame, now=None) -> DataFrame:
     """Set price and stock from each listing's winning change; others unchanged."""
     updated = apply_changes(listings, changes, now, ["price", "stock_quantity"])
     return updated.select("item_id", "price", "stock_quantity", "updated_at")
@@ -141,7 +135,7 @@ def run_effective_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_keyed_update(spark: SparkSession, root: str, now=None) -> DataFrame:
     t = Tables(spark, root)
-    return keyed_update(t.listings, t.listing_changes, now)
+    return changed_price_and_stock(t.listings, t.listing_changes, now)
 
 
 def run_soft_delete(spark: SparkSession, root: str, now=None) -> DataFrame:

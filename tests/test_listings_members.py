@@ -8,6 +8,7 @@ import pytest
 from conftest import data_root
 from helpers import as_multiset, assert_same_rows, duck
 
+from bazaar.operators.updates import DuplicateUpdateError
 from bazaar.plans import listings as L
 from bazaar.plans import members as M
 from bazaar.sources.schemas import SCHEMAS
@@ -37,7 +38,7 @@ def test_keyed_update_and_soft_delete_agree_with_full_apply(spark, scale):
     root = data_root(scale)
     t = Tables(spark, root)
     full = {r.item_id: r for r in L.apply_changes(t.listings, t.listing_changes, NOW).collect()}
-    for r in L.keyed_update(t.listings, t.listing_changes, NOW).collect():
+    for r in L.changed_price_and_stock(t.listings, t.listing_changes, NOW).collect():
         f = full[r.item_id]
         assert (r.price, r.stock_quantity, r.updated_at) == (f.price, f.stock_quantity, f.updated_at)
     for r in L.soft_delete(t.listings, t.listing_changes, NOW).collect():
@@ -100,7 +101,7 @@ def test_touch_stamps_unchanged_rows_and_rejects_repeats(spark):
     out = {r.customer_id: r for r in M.touch_updated_at(members, updates, later).collect()}
     assert out[1].updated_at == later and out[2].updated_at == NOW and set(out) == {1, 2}
     twice = spark.createDataFrame([(1, "A", "B"), (1, "C", "D")], "customer_id bigint, first_name string, last_name string")
-    with pytest.raises(M.DuplicateUpdateError):
+    with pytest.raises(DuplicateUpdateError):
         M.touch_updated_at(members, twice, later)
 
 
