@@ -14,32 +14,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.tokens import WordTokens
+from bazaar.llm.words import SLICE_BYTES, WHITE_SPACE, hash_words, slices, split_words
 from bazaar.sources.storage import cut_lineage
 
 END = 2
 
 
+def _between_words(data: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Parts of a text of about ``most`` bytes, cut at white space."""
+    start = 0
+    while start < len(data):
+        end = start + most
+        while end < len(data) and not WHITE_SPACE[data[end : end + most]].any():
+            end += most
+        end += int(np.argmax(WHITE_SPACE[data[end : end + most]])) if end < len(data) else 0
+        yield data[start:end]
+        start = end
+
+
+def _encoded(tokens: WordTokens, data: np.ndarray, offsets: np.ndarray, ending: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of some texts, with ``ending`` after each one, and how many each text has.
+
+    Every distinct word is looked up once; its ids are then copied to all its places.
+    """
+    starts, ends, first = split_words(data, offsets)
+    _, at, words = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+    whole = data.tobytes()
+    found = [tokens[whole[a:b]] for a, b in zip(starts[at].tolist(), ends[at].tolist())] + [ending]
+    table, lengths = np.frombuffer(b"".join(found), f"<u{tokens.width}"), np.array([len(ids) for ids in found]) // tokens.width
+    # The ending stands like one more word after the last one of each text.
+    words = np.insert(words, first[1:], len(found) - 1)
+    counts = lengths[words]
+    before = np.concatenate([[0], np.cumsum(counts)])
+    place = np.repeat((np.cumsum(lengths) - lengths)[words] - before[:-1], counts)
+    sizes = np.diff(before[first + np.arange(len(first))])
+    return table[place + np.arange(before[-1])], sizes
+
+
 def _write_part(tokenizer: str, folder: str, end: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         # An attempt that is lost or repeated leaves files that no result names.
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        tokens, ids, sizes = WordTokens(tokenizer), [], []
+        tokens, ids, sizes = WordTokens(tokenizer), [], [np.zeros(1, np.int64)]
         ending = tokens.packed([end])
         with store.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
                 ids.append(batch["doc_id"])
-                for text in batch["text"].cast(pa.binary()):
-                    document = b"".join(map(tokens.__getitem__, (text.as_py() or b"").split())) + ending
-                    out.write(document)
-                    sizes.append(len(document) // tokens.width)
+                for data, offsets in slices(batch["text"]):
+                    if len(data) <= 2 * SLICE_BYTES:
+                        found, size = _encoded(tokens, data, offsets, ending)
+                        out.write(found.tobytes())
+                    else:
+                        size = np.ones(1, np.int64)
+                        for piece in _between_words(data, SLICE_BYTES):
+                            found, more = _encoded(tokens, piece, np.array([0, len(piece)]), b"")
+                            out.write(found.tobytes())
+                            size += more
+                        out.write(ending)
+                    sizes.append(size)
+        sizes = np.concatenate(sizes)
         with store.open_output_stream(f"{root}/{name}.offsets") as out:
-            out.write(np.concatenate([[0], np.cumsum(sizes)]).astype("<i8").tobytes())
+            out.write(np.cumsum(sizes).astype("<i8").tobytes())
         table = pa.table({"doc_id": pa.chunked_array(ids, pa.int64())})
         with store.open_output_stream(f"{root}/{name}.docs") as out, pa.ipc.new_file(out, table.schema) as docs:
             docs.write_table(table)
-        yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "width": [tokens.width], "n_docs": [len(sizes)], "n_tokens": [int(sum(sizes))]})
+        yield pa.RecordBatch.from_pydict(
+            {"part": [part], "name": [name], "width": [tokens.width], "n_docs": [len(sizes) - 1], "n_tokens": [int(sizes.sum())]}
+        )
 
     return write
 
@@ -101,5 +144,6 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
 
     That checksum is over the ids as little-endian unsigned 32-bit integers, whatever their width in the files.
     """
-    rows = parts.select("name", "base", "width").repartition("name")
+    # As many tasks as parts: Spark would merge them, since the rows that name them are few.
+    rows = parts.select("name", "base", "width").repartition(max(1, parts.count()), "name")
     return rows.mapInArrow(_read_part(folder), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
