@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.tokens import WordTokens
+from bazaar.llm.tokens import WordTokens, word_tokens
 from bazaar.llm.words import SLICE_BYTES, WHITE_SPACE, hash_words, slices, split_words
 from bazaar.sources.storage import cut_lineage
 
@@ -57,7 +57,7 @@ def _write_part(tokenizer: str, folder: str, end: int):
         part = TaskContext.get().partitionId()
         # An attempt that is lost or repeated leaves files that no result names.
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        tokens, ids, sizes = WordTokens(tokenizer), [], [np.zeros(1, np.int64)]
+        tokens, ids, sizes = word_tokens(tokenizer), [], [np.zeros(1, np.int64)]
         ending = tokens.packed([end])
         with store.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:

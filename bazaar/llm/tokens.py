@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import cache
 
 #: Words whose tokens a task keeps at hand; beyond that it starts anew.
 KEPT_WORDS = 400_000
@@ -68,3 +69,9 @@ class WordTokens(dict):
             ids = self.packed(self._ids(text))
         self[word] = ids
         return ids
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer at ``path``, loaded once for all tasks that a Python worker runs."""
+    return WordTokens(path)
