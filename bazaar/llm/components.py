@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from bazaar.sources.storage import cut_lineage
 
 
-def linked_groups(links: DataFrame, partitions: int) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
     """Connected groups of ``links`` (``a``, ``b``): one row (``node``, ``root``) for each linked node.
 
     ``root`` is the smallest node of the group.  Every pass gives each node
     the smallest root among its neighbours and then that root's own root, so
     the number of passes grows with the logarithm of the longest chain.  Links
-    and roots stay distributed, in as many ``partitions`` as their number asks
-    for; only whether anything changed reaches the driver.
+    and roots stay distributed; only whether anything changed reaches the
+    driver.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.filter("a <> b").distinct().coalesce(partitions))
+    both = cut_lineage(both.filter("a <> b").distinct())
     roots = both.groupBy("a").agg(F.min("b").alias("near")).select(
         F.col("a").alias("node"), F.least("a", "near").alias("root")
     )
-    roots = cut_lineage(roots.coalesce(partitions))
+    roots = cut_lineage(roots)
     while True:
         near = both.join(roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("near"))
         better = roots.join(near, F.col("node") == F.col("a")).select(
@@ -30,7 +30,7 @@ def linked_groups(links: DataFrame, partitions: int) -> DataFrame:
         )
         parents = better.select(F.col("node").alias("parent"), F.col("root").alias("top"))
         passed = better.join(parents, F.col("root") == F.col("parent")).select("node", "old", F.col("top").alias("root"))
-        passed = cut_lineage(passed.coalesce(partitions))
+        passed = cut_lineage(passed)
         roots = passed.select("node", "root")
         if not passed.filter("root <> old").limit(1).count():
             return roots

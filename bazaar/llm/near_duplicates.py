@@ -10,39 +10,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.components import linked_groups
+from bazaar.llm.joins import likely_among
 from bazaar.llm.words import hash_words, lists, mix, shingles, slices, split_words
 from bazaar.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 5
-#: Two documents at similarity 0.8 miss each other in all 20 bands once in 2,800 times.
-BANDS, BAND_ROWS = 20, 5
-#: Texts that share a band with others are few and their rows narrow; so many of them make a partition.
-MEMBERS_IN_PARTITION = 100_000
+#: A shingle that a text repeats weighs more, up to this much.  Similarity by weight is therefore at least the plain one
+#: divided by it: 0.727 for a pair at 0.8.
+MOST_WEIGHT = 1.1
+#: A pair at weighted similarity 0.727 misses itself in all bands once in 580 times, one at 0.8 once in 67,000.
+BANDS, BAND_ROWS = 28, 5
+#: Leaders sort buckets until none holds more groups than this; the exact join compares what is left.
+GROUPS_IN_BUCKET = 1000
 #: Shingles are counted by their lowest bits, so that the counts have a bounded size.
 COUNTERS = 2**20
 #: Bounds on similarity give way by this much, so that rounding loses no pair.
 SLACK = 1e-6
 
 
-def distinct_shingles(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles: their hashes, and the text they belong to."""
+def weighted_shingles(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles: their hashes, the text they belong to, and their weights by how often they occur."""
     # The text's number fits the highest 16 bits, see SLICE_TEXTS; the shingle's hash keeps 48.
     owner = np.repeat(np.arange(len(begin) - 1, dtype=np.uint64), np.diff(begin))
     keys = np.sort((owner << np.uint64(48)) | (values >> np.uint64(16)))
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
+    counts = np.diff(np.flatnonzero(np.append(new, True)))
     keys = keys[new]
-    return keys & np.uint64(2**48 - 1), (keys >> np.uint64(48)).astype(np.int64)
+    weights = MOST_WEIGHT - (MOST_WEIGHT - 1) / counts
+    return keys & np.uint64(2**48 - 1), (keys >> np.uint64(48)).astype(np.int64), weights
 
 
-def signatures(elements: np.ndarray, owner: np.ndarray, texts: int, size: int) -> np.ndarray:
+def signatures(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int, size: int) -> np.ndarray:
     """ProbMinHash signatures, one row of ``size`` registers for each text.
 
-    Every element sends arrivals of a Poisson process; each arrival goes to one
-    register at random, and a register keeps the element that arrived there
-    first.  Arrival times come from the element's hash alone and all elements
-    have the same weight, so two texts agree in a register with their Jaccard
-    similarity, however often one of them repeats a line.  An element stops at its first arrival after the time at which
+    Every element sends arrivals of a Poisson process whose rate is its weight;
+    each arrival goes to one register at random, and a register keeps the
+    element that arrived there first.  The draws come from the element's hash
+    alone, so two texts agree in a register with their probability Jaccard
+    similarity.  An element stops at its first arrival after the time at which
     all registers of its text are taken for good.  All elements of a batch
     advance together, one arrival a round.
     """
@@ -52,13 +58,13 @@ def signatures(elements: np.ndarray, owner: np.ndarray, texts: int, size: int) -
     while len(elements):
         step += 1
         draw = mix(elements + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-        time = time - np.log1p(-(draw >> np.uint64(11)).astype(float) * 2.0**-53)
+        time = time - np.log1p(-(draw >> np.uint64(11)).astype(float) * 2.0**-53) / weights
         register = owner * size + (mix(draw + np.uint64(1)) % np.uint64(size)).astype(np.int64)
         np.minimum.at(taken, register, time)
         won = taken[register] == time
         winners[register[won]] = elements[won]
         going = time < taken.reshape(texts, size).max(axis=1)[owner]
-        elements, owner, time = elements[going], owner[going], time[going]
+        elements, owner, weights, time = elements[going], owner[going], weights[going], time[going]
     return winners.reshape(texts, size)
 
 
@@ -68,8 +74,8 @@ def band_keys(texts: pa.Array) -> pa.Array:
     found = [pa.array([], pa.list_(pa.int64()))]
     for data, offsets in slices(texts):
         starts, ends, first = split_words(data, offsets)
-        elements, owner = distinct_shingles(*shingles(hash_words(data, starts, ends), first, SHINGLE_WORDS))
-        rows = signatures(elements, owner, len(offsets) - 1, BANDS * BAND_ROWS)
+        weighted = weighted_shingles(*shingles(hash_words(data, starts, ends), first, SHINGLE_WORDS))
+        rows = signatures(*weighted, len(offsets) - 1, BANDS * BAND_ROWS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(rows), BANDS))
         for row in range(BAND_ROWS):
             keys = mix(keys * np.uint64(31) + rows[:, row::BAND_ROWS])
@@ -150,51 +156,60 @@ def pairs_across_groups(texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.select(F.col("a_node").alias("node"), F.col("b_node").alias("head")).distinct()
 
 
-def similar_groups(texts: DataFrame, members: DataFrame, threshold: float, partitions: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``node``, ``head``) whose texts share enough shingles."""
+    pairs = pairs.alias("pair").join(texts.alias("own"), F.col("pair.node") == F.col("own.node"))
+    pairs = pairs.join(texts.alias("other"), F.col("pair.head") == F.col("other.node"))
+    shared = F.size(F.array_intersect("own.shingles", "other.shingles"))
+    similar = shared >= threshold * (F.size("own.shingles") + F.size("other.shingles") - shared)
+    return cut_lineage(pairs.filter(similar).select("pair.node", "pair.head"))
+
+
+def similar_groups(
+    texts: DataFrame, members: DataFrame, threshold: float, most_groups: int = GROUPS_IN_BUCKET
+) -> DataFrame:
     """Groups (``node``, ``root``) of similar texts, found among those that share a band key.
 
     ``members`` has a row (``bucket``, ``node``) for each text in a bucket of
     two or more; ``texts`` has (``node``, ``shingles``).  A bucket's texts are
     compared with its leaders, the two texts (one of each half of all texts)
     that meet the most others over all their buckets: the original of a group
-    of copies, as a rule.  Links join texts to groups.  Buckets that still hold
-    texts of different groups compare the next leaders with the texts outside
-    the leader's group, and so on, until a round finds no new link.  A round
-    makes two pairs for each member at most, so a bucket that holds a third of
-    all texts costs no more than its size.  Leaders join the large groups; the
-    texts of buckets that are still mixed then go through an exact join, so no
-    similar pair that shares a bucket is lost.
+    of copies, as a rule.  Links join texts to groups.  A round makes two pairs
+    for each member at most, so a bucket that holds a third of all texts costs
+    no more than its size.  While a bucket still holds more than
+    ``most_groups`` groups and rounds find links, the next leaders are compared
+    with the texts outside their group.  The texts of buckets with several
+    groups then go through an exact join, so no similar pair that shares a
+    bucket is lost.
     """
-    kept = lambda rows: cut_lineage(rows.coalesce(partitions))
     crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     fame = members.join(crowd, "bucket").groupBy("node").agg(F.sum("n").alias("fame"))
-    half, rank = F.pmod("node", F.lit(2)).alias("half"), F.struct("fame", "node").alias("rank")
+    fame = fame.join(texts.select("node", F.size("shingles").alias("size")), "node")
+    half, rank = F.pmod("node", F.lit(2)).alias("half"), F.struct("fame", "node", "size").alias("rank")
     told = members.join(fame, "node")
-    rest = kept(told.select("bucket", "node", half, rank, F.col("node").alias("root"), F.lit(False).alias("led")))
-    own = texts.select("node", F.col("shingles").alias("own"))
-    other = texts.select(F.col("node").alias("head"), F.col("shingles").alias("other"))
-    shared = F.size(F.array_intersect("own", "other"))
-    similar = shared >= threshold * (F.size("own") + F.size("other") - shared)
-    verified = lambda pairs: cut_lineage(pairs.join(own, "node").join(other, "head").filter(similar).select("node", "head"))
+    rest = cut_lineage(told.select("bucket", "node", half, rank, F.col("node").alias("root"), F.lit(False).alias("led")))
+    sizes = F.col("rank.size"), F.col("leader.rank.size")
     groups = None
     while True:
         best = F.max(F.struct("rank", "root")).alias("leader")
-        leaders = kept(rest.filter("not led").groupBy("bucket", "half").agg(best))
+        leaders = cut_lineage(rest.filter("not led").groupBy("bucket", "half").agg(best))
         asked = rest.join(leaders.drop("half"), "bucket").filter("root <> leader.root")
-        pairs = asked.select("node", F.col("leader.rank.node").alias("head")).distinct()
-        links = verified(pairs)
+        asked = asked.filter(F.least(*sizes) >= threshold * F.greatest(*sizes) - SLACK)
+        links = similar_pairs(asked.select("node", F.col("leader.rank.node").alias("head")).distinct(), texts, threshold)
         if groups is not None and not links.limit(1).count():
             break
         links = links.toDF("a", "b")
-        groups = linked_groups(links if groups is None else links.union(groups), partitions)
+        groups = linked_groups(links if groups is None else links.union(groups))
         rest = rest.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rest = rest.join(leaders, ["bucket", "half"], "left")
+        mixed = rest.groupBy("bucket").agg(F.count_distinct("root").alias("groups")).filter("groups > 1")
+        rest = rest.join(mixed, "bucket").join(leaders, ["bucket", "half"], "left")
         led = F.col("led") | F.coalesce(F.col("rank") == F.col("leader.rank"), F.lit(False))
-        rest = kept(rest.select("bucket", "node", "half", "rank", "root", led.alias("led")))
-        mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        rest = kept(rest.join(mixed.filter("low <> high").select("bucket"), "bucket", "left_semi"))
-    links = verified(pairs_across_groups(texts.join(rest.select("node", "root").distinct(), "node"), threshold))
-    return linked_groups(links.toDF("a", "b").union(groups), partitions) if links.limit(1).count() else groups
+        rest = cut_lineage(rest.select("bucket", "node", "half", "rank", "root", led.alias("led"), "groups"))
+        if not rest.filter(F.col("groups") > most_groups).limit(1).count():
+            break
+    pairs = pairs_across_groups(texts.join(rest.select("node", "root").distinct(), "node"), threshold)
+    links = similar_pairs(pairs, texts, threshold)
+    return linked_groups(links.toDF("a", "b").union(groups)) if links.limit(1).count() else groups
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -213,7 +228,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     apart by 64-bit hashes (about one false pair in 6 billion texts).
 
     The corpus is read twice: for signatures, and for the shingles of texts
-    that share a band with another.  Exact copies leave before the search.
+    that share a band with another.  Exact copies leave before the search, and
+    texts that share no band are left out before any text is shuffled.
     """
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = cut_lineage(
@@ -226,15 +242,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         )
     )
     ids = rows.drop("bands")
-    carriers = rows.groupBy("node").agg(F.min("row_key").alias("row_key"))
-    banded = rows.select("node", F.explode("bands").alias("bucket")).distinct()
+    banded = rows.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = cut_lineage(banded.join(crowded, "bucket").select("bucket", "node"))
-    wanted = carriers.join(members.select("node").distinct(), "node", "left_semi")
-    texts = whole.withColumn("row_key", _row_key()).join(wanted, "row_key").select("node", "text")
-    texts = cut_lineage(texts.select("node", shingle_sets("text").alias("shingles")).dropDuplicates(["node"]))
-    partitions = members.count() // MEMBERS_IN_PARTITION + 1
-    groups = similar_groups(texts, members, threshold, partitions)
+    carriers = ids.join(members.select("node").distinct(), "node", "left_semi")
+    carriers = cut_lineage(carriers.groupBy("node").agg(F.min("row_key").alias("row_key")))
+    carried = whole.select(_row_key().alias("row_key"), "text").filter(likely_among(carriers.select("row_key"))("row_key"))
+    texts = carried.dropDuplicates(["row_key"]).join(carriers, "row_key")
+    texts = cut_lineage(texts.select("node", shingle_sets("text").alias("shingles")))
+    groups = similar_groups(texts, members, threshold)
     classed = cut_lineage(ids.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "place"))
     classes = classed.groupBy("root").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size"))
@@ -252,7 +268,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     All columns stay as they are.  See :func:`near_duplicate_classes` for nulls, empty texts and repeated rows.
     """
-    kept = near_duplicate_classes(docs, threshold).filter("kept").select(F.col("row_key").alias("key"))
+    classes = cut_lineage(near_duplicate_classes(docs, threshold).select(F.col("row_key").alias("key"), "kept"))
+    # Most rows are surely not among the dropped ones and stay where they are; only the others are shuffled.
+    dropped = likely_among(classes.filter("not kept").select("key"))("key")
     key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
     rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+    asked = rows.filter(dropped).dropDuplicates(["key"]).join(classes.filter("kept").select("key"), "key", "left_semi")
+    return rows.filter(~dropped).union(asked).select("doc.*")
