@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 _LIST = "part string, folder string"
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files and folders that fit a pattern, in any store Spark reads, sorted."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(f.getPath().toString() for f in found or [])
@@ -42,7 +43,7 @@ class SwitchedTable:
 
     def folders(self) -> dict[str | None, list[str]]:
         """The folders of every part, and under None the table that was there before the first change."""
-        complete = _glob(self.spark, f"{self.path}/lists/*/_SUCCESS")
+        complete = matching_paths(self.spark, f"{self.path}/lists/*/_SUCCESS")
         listed = {}
         if complete:
             for row in self.spark.read.schema(_LIST).parquet(complete[-1].removesuffix("/_SUCCESS")).collect():
@@ -50,10 +51,10 @@ class SwitchedTable:
         return listed
 
     def exists(self) -> bool:
-        return bool(_glob(self.spark, f"{self.path}/lists/*/_SUCCESS"))
+        return bool(matching_paths(self.spark, f"{self.path}/lists/*/_SUCCESS"))
 
     def _switch(self, listed: dict[str | None, list[str]]) -> None:
-        numbers = [int(folder.rsplit("/", 1)[1]) for folder in _glob(self.spark, f"{self.path}/lists/*")]
+        numbers = [int(folder.rsplit("/", 1)[1]) for folder in matching_paths(self.spark, f"{self.path}/lists/*")]
         rows = [(part, folder) for part, folders in listed.items() for folder in folders]
         target = f"{self.path}/lists/{max(numbers, default=0) + 1:09d}"
         self.spark.createDataFrame(rows, _LIST).coalesce(1).write.parquet(target)
@@ -85,7 +86,7 @@ class SwitchedTable:
         # Ranges of the sort columns keep a part with most rows from landing in one task.
         rows = rows.select(self.schema.fieldNames()).repartitionByRange(*keys).sortWithinPartitions(*keys)
         rows.withColumn("part", F.col(self.by).cast("string")).write.partitionBy("part").parquet(folder)
-        return {path.rsplit("/part=", 1)[1]: [path] for path in _glob(self.spark, f"{folder}/part=*")}
+        return {path.rsplit("/part=", 1)[1]: [path] for path in matching_paths(self.spark, f"{folder}/part=*")}
 
     def replace(self, rows: DataFrame, parts: list, sort: list[str]) -> None:
         """Replaces ``parts`` by ``rows``, which hold only rows of these parts.  A part without rows is empty afterwards.

@@ -10,11 +10,16 @@ twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from bazaar.sources.schemas import SCHEMAS
+from bazaar.sources.versions import matching_paths
+
+#: Micro-batches after which their state is merged into one table.
+MERGE_EVERY = 20
 
 
 def _reader(spark: SparkSession, table: str, max_files_per_trigger: int | None) -> DataStreamReader:
@@ -56,6 +61,44 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def _number(path: str) -> int:
+    """The number in ``.../batch_id=12`` or ``.../until=12``."""
+    return int(path.rsplit("=", 1)[1])
+
+
+def rows_before(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    batch_id: int,
+    merge: Callable[[DataFrame], DataFrame],
+    every: int = MERGE_EVERY,
+) -> DataFrame:
+    """What the micro-batches before ``batch_id`` wrote with :func:`write_batch`, as far as ``merge`` keeps it.
+
+    Once ``every`` of them have gathered, ``merge`` reduces their rows and the
+    last merged table to a new one beside ``path``; later micro-batches read
+    that and the few written since, however long the stream has run.  A merged
+    table holds only micro-batches before the one that made it, so a replay
+    reads the same rows.
+    """
+    complete = matching_paths(spark, f"{path}_merged/until=*/_SUCCESS")
+    merged = [folder for folder in (p.removesuffix("/_SUCCESS") for p in complete) if _number(folder) <= batch_id]
+    newest = max(merged, key=_number, default=None)
+    first = _number(newest) if newest else 0
+    since = [p for p in matching_paths(spark, f"{path}/batch_id=*") if first <= _number(p) < batch_id]
+    rows = spark.createDataFrame([], schema)
+    if since:
+        rows = spark.read.schema(schema).option("basePath", since[0].rsplit("/", 1)[0]).parquet(*since)
+    if newest:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(newest))
+    if len(since) < every:
+        return rows
+    target = f"{path}_merged/until={batch_id}"
+    merge(rows).write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
 def run_until_caught_up(query) -> None:
     """Block until an ``availableNow`` query has processed everything, then raise its error if any."""
     query.awaitTermination()

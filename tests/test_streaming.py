@@ -20,6 +20,7 @@ from bazaar.streaming import listings as SL
 from bazaar.streaming import purchases as SP
 from bazaar.streaming import requests as SR
 from bazaar.streaming import sales as SS
+from bazaar.streaming.common import rows_before
 
 
 def _landing(root: str, table: str, parts: int, sort_by: list[str] | None = None) -> tuple[str, list[str]]:
@@ -76,6 +77,25 @@ def test_stream_purchases_query(spark, scale):
     assert as_multiset(got) == as_multiset(_batch_decisions(spark, root).collect())
 
 
+def test_merged_state_decides_alike_and_bounds_what_a_batch_reads(spark):
+    root = data_root("odd")
+    t = Tables(spark, root)
+    folder, files = _landing(root, "purchase_requests", 6, ["received_at", "request_id"])
+    out = tempfile.mkdtemp(prefix="stream-merged-")
+    tables = t.listings, t.members, t.purchases, out
+    _arrive(folder, files[:4])
+    SP.start_purchase_stream(spark, folder, *tables, max_files_per_trigger=1, merge_every=2)
+    _arrive(folder, files[4:])
+    SP.start_purchase_stream(spark, folder, *tables, max_files_per_trigger=1, merge_every=2)
+    got = SP.read_decisions(spark, out).collect()
+    assert as_multiset(got) == as_multiset(_batch_decisions(spark, root).collect())
+    orders = spark.read.parquet(out + "/accepted_orders")
+    assert orders.select("order_id").distinct().count() == orders.count()
+    state = rows_before(spark, out + "/listing_state", SP.STATE_SCHEMA, 5, SP.latest_state, 2)
+    read = {os.path.basename(os.path.dirname(f)) for f in state.inputFiles()}
+    assert read == {"until=4", "batch_id=4"}
+
+
 def test_stream_listing_changes_across_restart(spark):
     root = data_root("odd")
     t = Tables(spark, root)
