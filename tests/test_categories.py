@@ -11,6 +11,7 @@ from helpers import assert_same_rows, duck
 from bazaar.operators import categories as C
 from bazaar.plans import categories as P
 from bazaar.sources.schemas import SCHEMAS
+from bazaar.sources.storage import cut_lineage
 
 CASES = [
     (P.run_category_paths, P.CATEGORY_PATHS_SQL),
@@ -57,7 +58,16 @@ def test_cycles_missing_parents_and_stale_levels(spark):
     assert closure == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (1, 2, 1), (2, 3, 1), (1, 3, 2)}
 
 
-def test_a_deep_tree_is_walked_to_its_end(spark):
-    rows = [(k, k - 1 if k else None, f"c{k}") for k in range(130)]
+def test_a_deep_tree_takes_few_passes(spark, monkeypatch):
+    rows = [(k, k - 1 if k else None, f"c{k}") for k in range(1000)]
+    # A long cycle with a tail, and a tail below a missing parent.
+    rows += [(k, k - 1 if k > 2000 else 2049, "x") for k in range(2000, 2100)] + [(k, k - 1, "y") for k in range(3000, 3050)]
     tree = spark.createDataFrame(rows, "category_id bigint, parent_id bigint, name string")
-    assert C.category_paths(tree).filter("level = 129 and reachable").count() == 1
+    jobs = []
+    monkeypatch.setattr(C, "cut_lineage", lambda df: jobs.append(df) or cut_lineage(df))
+    climbs = C.climbs_to_roots(tree)
+    assert len(jobs) <= 5
+    assert {r.end: r["count"] for r in climbs.groupBy("end").count().collect()} == {"root": 1000, "cycle": 100, "missing": 50}
+    deepest = C.reachable_categories(climbs).filter("category_id = 999").first()
+    assert deepest.level == 999 and deepest.chain == list(range(1000))
+    assert deepest.path == " > ".join(f"c{k}" for k in range(1000))
