@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +22,10 @@ PASSAGE_WORDS, PASSAGE_STEP, SEGMENT_WORDS = 96, 32, 64
 SCORE = 0.5
 #: Share of the word triples of an item's question and of its answer that the document must hold.
 OVERLAP = 0.6
-#: One changed word breaks most triples of a shorter answer, so that is also judged with the words before it, so many in all.
+#: One changed word breaks most triples of a short answer, so an item's end counts as well: its answer, and at least so many words.
 CLOSING_WORDS = 10
-#: An item with fewer words proves nothing where it occurs.
-LEAST_WORDS = 5
+#: An item with fewer words is looked for as it is, word for word.
+SEARCHED_WORDS = 5
 #: Item text in one index, which is sent to every executor.
 INDEX_BYTES = 8_000_000
 #: Segments in a block, which share one bound for each term.
@@ -91,7 +92,8 @@ class ItemIndex:
     Terms are rare except the most common ones, as many as give no segment more
     than half of ``SCORE``; ``common`` is the most that they give within a block.
     ``parts`` has the word triples of question and answer; ``closings`` has the
-    words of a short answer and the triples of the item's last words.
+    words of the answer and the triples of the item's last words.  ``short`` has,
+    for each number of words, the whole items of that length and their ids.
     """
 
     items: list[int]
@@ -104,12 +106,14 @@ class ItemIndex:
     common: np.ndarray
     lengths: np.ndarray
     parts: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
-    closings: list[tuple[tuple[int, np.ndarray], ...]]
+    closings: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
+    short: dict[int, tuple[np.ndarray, list[list[int]]]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
         words = [h[a:b] for h, first in _hashed(pa.array([t for _, t in items], pa.string())) for a, b in zip(first[:-1], first[1:])]
-        enough = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
+        short = {size: cls._whole_items(items, words, size) for size in {len(w) for w in words} if 0 < size < SEARCHED_WORDS}
+        enough = [k for k, w in enumerate(words) if len(w) >= SEARCHED_WORDS]
         words, items = [words[k] for k in enough], [items[k] for k in enough]
         segments = [(k, part) for k, w in enumerate(words) for part in np.array_split(w, -(-len(w) // SEGMENT_WORDS))]
         item_of = np.array([k for k, _ in segments], np.int64)
@@ -143,11 +147,20 @@ class ItemIndex:
             own = [h for h, _ in _hashed(pa.array(question_and_answer(text), pa.string()))]
             cut = [f for _, f in _hashed(pa.array(question_and_answer(text), pa.string()))][0]
             parts.append(tuple(cls._grams(own[0][a:b]) for a, b in zip(cut[:-1], cut[1:])))
-            short = cut[2] - cut[1] < CLOSING_WORDS
-            closings.append((cls._grams(own[0][cut[1] :], 1), cls._grams(own[0][-CLOSING_WORDS:])) if short else ())
+            closing = max(CLOSING_WORDS, cut[2] - cut[1])
+            closings.append((cls._grams(own[0][cut[1] :], 1), cls._grams(own[0][-closing:])))
         return cls([i for i, _ in items], item_of, terms, known, (bounds(term), segment, impact),
                    (bounds(pair // len(common)), pair % len(common), top), rare, common,
-                   np.array([len(w) for w in words], np.int64), parts, closings)
+                   np.array([len(w) for w in words], np.int64), parts, closings, short)
+
+    @staticmethod
+    def _whole_items(items: list[tuple[int, str]], words: list[np.ndarray], size: int) -> tuple[np.ndarray, list[list[int]]]:
+        """The distinct items of ``size`` words as one hash each, ascending, and the ids of each."""
+        ids: dict[int, list[int]] = {}
+        for (item, _), own in zip(items, words):
+            if len(own) == size:
+                ids.setdefault(int(shingles(own, np.array([0, size]), size)[0][0]), []).append(item)
+        return np.array(sorted(ids), np.uint64), [ids[run] for run in sorted(ids)]
 
     @staticmethod
     def _grams(words: np.ndarray, size: int = 3) -> tuple[int, np.ndarray]:
@@ -199,21 +212,35 @@ class ItemIndex:
         return tuple(np.concatenate(x) for x in zip(*found))
 
     def leaks(self, hashes: np.ndarray, first: np.ndarray) -> list[list[dict]]:
-        """For each text, the items whose question and answer it holds, best passage of each."""
+        """For each text, the items whose question and answer it holds, best passage of each, and the short items in it."""
         out: list[dict[int, dict]] = [{} for _ in first[1:]]
-        for text, begin, item, score in zip(*self.search(hashes, first)):
+        for text, begin, item, score in zip(*self.search(hashes, first)) if self.items else ():
             if score <= out[text].get(item, {"score": 0})["score"]:
                 continue
             low = max(first[text], begin - self.lengths[item])
             near = hashes[low : min(first[text + 1], begin + PASSAGE_WORDS + self.lengths[item])]
             held = lambda part: float(np.isin(part[1], shingles(near, np.array([0, len(near)]), part[0])[0]).mean())
             shares = [held(part) for part in self.parts[item]]
-            if shares[1] < OVERLAP <= shares[0] and self.closings[item]:
+            if shares[1] < OVERLAP <= shares[0]:
                 shares[1] = max(shares[1], min(held(part) for part in self.closings[item]))
             if min(shares) >= OVERLAP:
                 out[text][item] = {"item_id": self.items[item], "score": min(1.0, float(score)), "question_overlap": shares[0],
                                    "answer_overlap": shares[1], "first_word": int(begin - first[text])}
-        return [sorted(x.values(), key=lambda leak: leak["item_id"]) for x in out]
+        found = [list(x.values()) for x in out]
+        for text, item_id, place in self.short_items(hashes, first):
+            found[text].append({"item_id": item_id, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0, "first_word": place})
+        return [sorted(x, key=lambda leak: leak["item_id"]) for x in found]
+
+    def short_items(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item id and first word of the first place where a text holds all words of a short item in a row."""
+        for size, (whole, ids) in self.short.items():
+            runs, begin = shingles(hashes, first, size)
+            at = np.flatnonzero(np.isin(runs, whole))
+            text = np.searchsorted(begin, at, "right") - 1
+            match, earliest = np.unique(text * len(whole) + np.searchsorted(whole, runs[at]), return_index=True)
+            for one, place in zip(match, at[earliest]):
+                text, which = divmod(int(one), len(whole))
+                yield from ((text, item_id, int(place - begin[text])) for item_id in ids[which])
 
 
 def _leaks_udf(index: Broadcast):
@@ -230,9 +257,10 @@ def _leaks_udf(index: Broadcast):
 def leaks_of(items: DataFrame) -> Column:
     """A column with the leaked items of ``text``: item, score, shares of question and answer held, first word.
 
-    ``items`` has ``item_id`` and ``text``; items without an id or with fewer
-    than five words are left out.  They are indexed in parts of a bounded size,
-    each of which is sent to the executors; a document is read once for all.
+    ``items`` has ``item_id`` and ``text``; items without an id or without words
+    are left out, and one of fewer than five words leaks where a text holds
+    exactly these in a row.  They are indexed in parts of a bounded size, each
+    of which is sent to the executors; a document is read once for all.
     """
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -241,7 +269,7 @@ def leaks_of(items: DataFrame) -> Column:
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
         index = ItemIndex.build([(r.item_id, r.text) for r in own])
-        if index.items:
+        if index.items or index.short:
             found.append(_leaks_udf(items.sparkSession.sparkContext.broadcast(index))("text"))
     return F.concat(*found) if found else F.array().cast(LEAKS)
 

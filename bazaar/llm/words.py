@@ -63,18 +63,42 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int = SLICE_BYTES) -> np.ndarray:
     """A 64-bit hash of each word, the same wherever the word stands.
 
-    Sums of ``byte * base**place`` up to every place give each word's own sum
-    as a difference, which is then moved back to the start of the buffer.
+    Words are hashed in pieces of about ``most`` bytes, so that a very long
+    text needs little more memory than its hashes; a longer word is added up
+    from pieces of its own.
+    """
+    hashes, word = np.zeros(len(starts), np.uint64), 0
+    while word < len(starts):
+        low = starts[word]
+        last = int(np.searchsorted(ends, low + most, "right"))
+        if last > word:
+            own = slice(word, last)
+            hashes[own] = _word_sums(data[low : ends[last - 1]], starts[own] - low, ends[own] - low)
+        else:
+            last, total = word + 1, 0
+            for place in range(low, ends[word], most):
+                piece = data[place : min(place + most, ends[word])]
+                total += int(_word_sums(piece, np.array([0]), np.array([len(piece)]))[0]) * pow(_BASE, int(place - low), 2**64)
+            hashes[word] = total % 2**64
+        word = last
+    return mix(hashes)
+
+
+def _word_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of ``byte * base**place`` of each word, places counted from its start.
+
+    Sums up to every place of ``data`` give each word's own sum as a
+    difference, which is then moved back to the start of the buffer.
     """
     powers = np.full(len(data) + 1, _BASE, np.uint64)
     powers[0] = 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * np.cumprod(powers, dtype=np.uint64)[:-1], out=sums[1:])
     powers[1:] = _INVERSE
-    return mix((sums[ends] - sums[starts]) * np.cumprod(powers, dtype=np.uint64)[starts])
+    return (sums[ends] - sums[starts]) * np.cumprod(powers, dtype=np.uint64)[starts]
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
