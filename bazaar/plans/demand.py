@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.operators import allocation as A
+from bazaar.operators.ids import positions_within
 from bazaar.plans.purchases import process_purchases
 from bazaar.plans.snapshots import latest_per_day
 from bazaar.sources.schemas import SCHEMAS
@@ -78,6 +79,35 @@ def seller_stock_outs(decisions: DataFrame, listings: DataFrame) -> DataFrame:
     return totals.select("seller_id", *year_and_month("at"), "sell_outs", "refused_requests", "refused_units")
 
 
+def seller_restock_priority(decisions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Sold-out live listings with the orders they missed, ranked by what these would have earned.
+
+    ``decisions`` come from :func:`bazaar.plans.purchases.process_purchases`.
+    A missed request was refused only because its listing was sold out, either
+    from the start or by an earlier request (``sold_out_at``).  ``priority``
+    ranks the listings of one currency, ``seller_priority`` those of one seller
+    and currency.
+    """
+    sold_out = (F.col("outcome") == A.ACCEPTED) & (F.col("stock_before") == F.col("quantity"))
+    missed = (F.col("outcome") == A.ITEM_NOT_ACTIVE) & F.col("orderable")
+    demand = decisions.groupBy("item_id").agg(
+        F.min(F.when(sold_out, F.col("created_at"))).alias("sold_out_at"),
+        F.count_if(missed).alias("missed_requests"),
+        F.sum(F.when(missed, F.col("quantity").cast("bigint"))).alias("missed_units"),
+    )
+    live = listings.filter(F.col("deleted_at").isNull()).select("item_id", "seller_id", "currency", "price", "status")
+    rows = demand.filter("missed_requests > 0").join(live, "item_id")
+    rows = rows.filter(F.col("sold_out_at").isNotNull() | (F.col("status") == "SOLD_OUT"))
+    amount = (F.col("missed_units").cast("decimal(20,0)") * F.col("price")).cast("decimal(24,2)")
+    rows = rows.select(
+        "item_id", "seller_id", "currency", "sold_out_at", "missed_requests", "missed_units", amount.alias("missed_amount")
+    )
+    best_first = [F.col("missed_amount").desc(), F.col("item_id").asc()]
+    ranked = positions_within(rows, ["currency"], best_first, "priority")
+    ranked = positions_within(ranked, ["seller_id", "currency"], best_first, "seller_priority")
+    return ranked.select(*rows.columns, "priority", "seller_priority")
+
+
 def listing_price_elasticity(snapshots: DataFrame, purchases: DataFrame, listings: DataFrame) -> DataFrame:
     """Per category and month: how the listings' orders moved with their snapshotted prices.
 
@@ -175,6 +205,11 @@ def run_seller_stock_outs(spark: SparkSession, root: str) -> DataFrame:
     return seller_stock_outs(process_purchases(t.purchase_requests, t.listings, t.members, t.purchases), t.listings)
 
 
+def run_seller_restock_priority(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_restock_priority(process_purchases(t.purchase_requests, t.listings, t.members, t.purchases), t.listings)
+
+
 def run_listing_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
     """Over the archived and the recent snapshots together."""
     t = Tables(spark, root)

@@ -169,7 +169,10 @@ def prepare_requests(
 
 
 def decide(prepared: DataFrame, order: list[str] = SERVING_ORDER) -> DataFrame:
-    """Outcome, running state before the request and priced amounts, per request."""
+    """Outcome, running state before the request and priced amounts, per request.
+
+    ``orderable`` requests can only fail for their listing's status or stock.
+    """
     in_pass = prepared.filter(F.col("pre_reason").isNull())
     served = A.allocate(in_pass, order)
     decided = prepared.join(served, "request_id", "left")
@@ -191,6 +194,7 @@ def decide(prepared: DataFrame, order: list[str] = SERVING_ORDER) -> DataFrame:
         "stock_before",
         "status_before",
         outcome.alias("outcome"),
+        (F.col("pre_reason").isNull() & ~F.col("self_purchase") & ~F.col("violation")).alias("orderable"),
         F.when(accepted, F.col("listing_price")).alias("unit_price"),
         F.when(accepted, F.col("listing_currency")).alias("currency"),
         F.when(accepted, F.col("stamped_total")).alias("total_amount"),

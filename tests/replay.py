@@ -30,8 +30,11 @@ def load(root: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def replay(root: str, order=("created_at", "request_id"), checks=True):
-    """{request_id: (outcome, stock_before, status_before, final_price)}."""
+def replay(root: str, order=("created_at", "request_id"), checks=True, always_open=False):
+    """{request_id: (outcome, stock_before, status_before, final_price)}.
+
+    With ``always_open`` every listing is active and never runs out.
+    """
     req = load(root, "purchase_requests").drop_duplicates("request_id")
     listings = {r.item_id: r for r in load(root, "listings").itertuples()}
     members = set(load(root, "members").customer_id)
@@ -56,7 +59,7 @@ def replay(root: str, order=("created_at", "request_id"), checks=True):
             out[r.request_id] = ("ITEM_NOT_FOUND", None, None, None)
             continue
         if r.item_id not in state:
-            state[r.item_id] = [_int(item.stock_quantity), _none(item.status)]
+            state[r.item_id] = [None, None] if always_open else [_int(item.stock_quantity), _none(item.status)]
         stock, status = state[r.item_id]
         price = _none(item.price)
         currency = _none(item.currency)

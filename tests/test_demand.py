@@ -44,6 +44,29 @@ def test_stock_outs_match_sequential_replay(spark, scale):
     assert_same_rows(D.run_seller_stock_outs(spark, root), [(*k, *v) for k, v in expected.items()])
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_restock_priorities_match_sequential_replay(spark, scale):
+    root = data_root(scale)
+    decided, unlimited = replay(root), replay(root, always_open=True)
+    live = {r.item_id: r for r in load(root, "listings").itertuples() if r.deleted_at is None or r.deleted_at != r.deleted_at}
+    requests = load(root, "purchase_requests").drop_duplicates("request_id").sort_values(["created_at", "request_id"])
+    gone, missed = {k: None for k, r in live.items() if r.status == "SOLD_OUT"}, defaultdict(list)
+    for r in requests.itertuples():
+        outcome, stock, _, _ = decided[r.request_id]
+        if outcome == "ACCEPTED" and stock == r.quantity and r.item_id in live:
+            gone[r.item_id] = r.created_at.to_pydatetime()
+        elif outcome == "ITEM_NOT_ACTIVE" and r.item_id in gone and unlimited[r.request_id][0] == "ACCEPTED":
+            missed[r.item_id].append(int(r.quantity))
+    rows = [(i, live[i].seller_id, live[i].currency, gone[i], len(q), sum(q), sum(q) * live[i].price) for i, q in missed.items()]
+    by_currency, by_seller, expected = defaultdict(int), defaultdict(int), []
+    for row in sorted(rows, key=lambda row: (-row[6], row[0])):
+        by_currency[row[2]] += 1
+        by_seller[row[1:3]] += 1
+        expected.append((*row, by_currency[row[2]], by_seller[row[1:3]]))
+    assert expected
+    assert_same_rows(D.run_seller_restock_priority(spark, root), expected)
+
+
 def test_forecast_beats_repeating_the_last_month(spark):
     root = data_root("sf0.01")
     true = """
