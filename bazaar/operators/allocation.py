@@ -9,8 +9,9 @@ parallel, and exactly:
   stock, stock <= 0) decide every request from the stored state alone.
 * For the others, a running sum of the quantities that *would* be consumed
   (requests that are neither self-purchases nor rule breaks) is computed per
-  listing in two levels (per time bucket, plus the totals of earlier buckets),
-  so a listing with a third of all requests is spread over many tasks.  Every request before
+  listing in levels (within a second, plus the totals of earlier seconds and
+  hours), so a listing with a third of all requests is spread over many tasks,
+  even if they arrive within minutes.  Every request before
   the first one that overshoots the stock is decided from that sum (all
   earlier consumers were accepted; exactly reaching 0 sells the listing out).
 * After the overshoot the remaining stock ``R`` is smaller than that
@@ -152,24 +153,28 @@ def _decided(df: DataFrame, stock_before: Column, status_before: Column) -> Data
     )
 
 
-def running_total(df: DataFrame, key: str, order: list[str], value: Column, name: str, unit: str = "hour") -> DataFrame:
+def running_total(
+    df: DataFrame, key: str, order: list[str], value: Column, name: str, units: tuple[str, ...] = ("second", "hour")
+) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the key's earlier rows (exclusive).
 
-    Two levels, so a key holding a large share of the rows is spread over
-    many tasks: rows are grouped by key and by a time bucket of the first
-    order column (``unit``: hour by default), summed inside each bucket by a
-    window, and offset by the totals of the key's earlier buckets (a small
-    table of one row per key and bucket).  Buckets follow the order, and the
-    plan is deterministic, so a recomputed task gives the same sums.
+    A key holding a large share of the rows is spread over many tasks, also
+    when they all fall within minutes: a window only sums the key's rows of
+    one second of the first order column.  What came before that second is
+    itself a running total, over the key's seconds of an hour, and then over
+    its hours.  The plan is deterministic, so a recomputed task gives the same
+    sums.
     """
-    bucketed = df.withColumns({"_v": value, "_bucket": F.date_trunc(unit, F.col(order[0]))})
-    totals = bucketed.groupBy(key, "_bucket").agg(F.sum("_v").alias("_t"))
-    earlier_buckets = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_t").over(earlier_buckets), F.lit(0)).alias("_off"))
-    earlier_rows = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum("_v").over(earlier_rows), F.lit(0)))
-    out = local.join(offsets, [key, "_bucket"])
-    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_v", "_bucket", "_local", "_off")
+    if not units:
+        earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum(value).over(earlier), F.lit(0)).cast("bigint"))
+    bucket, added, local, before = (f"_{part}_{units[0]}" for part in ("bucket", "added", "local", "before"))
+    bucketed = df.withColumns({added: value, bucket: F.date_trunc(units[0], F.col(order[0]))})
+    totals = bucketed.groupBy(key, bucket).agg(F.sum(added).alias(added))
+    totals = running_total(totals, key, [bucket], F.col(added), before, units[1:]).select(key, bucket, before)
+    earlier = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = bucketed.withColumn(local, F.coalesce(F.sum(added).over(earlier), F.lit(0))).join(totals, [key, bucket])
+    return out.withColumn(name, (F.col(before) + F.col(local)).cast("bigint")).drop(added, bucket, local, before)
 
 
 def allocate(candidates: DataFrame, order_cols: list[str]) -> DataFrame:

@@ -6,6 +6,8 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from bazaar.operators import allocation as A
 
@@ -68,3 +70,20 @@ def test_allocation_equals_replay(spark, rows, start):
     got = {r.request_id: (r.stock_before, r.status_before, r.outcome) for r in A.allocate(df, ["created_at", "request_id"]).collect()}
     expected = replay([(d[0], d[1], d[2], d[5], d[6], d[7]) for d in data], start)
     assert got == expected
+
+
+def test_requests_of_one_minute_are_summed_in_many_tasks(spark):
+    # Made-up flash sale: 50,000 requests for one listing, within a minute and across an hour's end.
+    at = F.timestamp_seconds(F.lit(1_641_000_000 + 3_540) + F.col("id") % 60 + F.lit(30)).cast("timestamp_ntz")
+    rows = spark.range(50_000).select(F.lit(7).alias("item_id"), "id", at.alias("created_at"), (F.col("id") % 5).alias("quantity"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = A.running_total(rows, "item_id", ["created_at", "id"], F.col("quantity"), "used").withColumn("task", F.spark_partition_id())
+        earlier = Window.partitionBy("item_id").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, -1)
+        plain = rows.select("id", F.coalesce(F.sum("quantity").over(earlier), F.lit(0)).alias("expected"))
+        checked = got.join(plain, "id").agg(F.count("*").alias("n"), F.count_if(F.col("used") != F.col("expected")).alias("wrong"))
+        assert checked.first() == (50_000, 0)
+        assert max(r["count"] for r in got.groupBy("task").count().collect()) < 25_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
