@@ -8,6 +8,8 @@ in layouts that let period queries skip data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +128,23 @@ def write_settled_sales_extract(purchases: DataFrame, path: str) -> None:
 
 def write_partitioned_layout(purchases: DataFrame, path: str) -> None:
     """Write every purchases row (repeats included) partitioned by year and month
-    of ``created_at``, sorted by seller and status within each partition."""
+    of ``created_at``, sorted by seller and status within each partition.
+
+    Period and seller queries skip files and row groups by these; lookups by
+    order number or buyer (see :func:`orders_by_number`) by Bloom filters.
+    """
     rows = with_period_parts(purchases)
-    write_partitioned(rows, path, ["year", "month"], ["seller_id", "status"], "order_id")
+    write_partitioned(rows, path, ["year", "month"], ["seller_id", "status"], "order_id", looked_up=("order_number", "buyer_id"))
+
+
+def orders_by_number(history: DataFrame, numbers: list[str]) -> DataFrame:
+    """The rows of a few order numbers.
+
+    Parquet tests up to ten values against its Bloom filters at a time, so
+    more numbers are asked for in groups of ten, joined by "or".
+    """
+    groups = [F.col("order_number").isin(numbers[k : k + 10]) for k in range(0, len(numbers), 10)]
+    return history.filter(reduce(or_, groups, F.lit(False)))
 
 
 def dedupe_purchases(purchases: DataFrame) -> DataFrame:

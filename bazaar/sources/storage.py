@@ -66,6 +66,7 @@ def write_partitioned(
     sort_cols: list[str] | None = None,
     tie_breaker: str | None = None,
     mode: str = "overwrite",
+    looked_up: tuple[str, ...] = (),
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``, rows sorted within each file.
 
@@ -74,10 +75,19 @@ def write_partitioned(
     directories, files come out sorted (so Parquet min/max statistics skip row
     groups), and a directory or sort key holding a large share of the rows is
     split over several tasks instead of landing on one.
+
+    Columns in ``looked_up`` get Bloom filters, with which a search for a few
+    of their values passes over nearly all row groups, whatever the sorting.
     """
     keys = partition_cols + (sort_cols or []) + ([tie_breaker] if tie_breaker else [])
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    writer = out.write.mode(mode).partitionBy(*partition_cols)
+    if looked_up:
+        # Each filter is sized by the distinct values that its row group turns out to have.
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in looked_up:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(path)
 
 
 def write_metrics(spark: SparkSession, path: str, metrics: dict[str, int | str]) -> None:
