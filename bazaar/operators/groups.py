@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.sources.storage import cut_lineage
+from bazaar.sources.storage import stored
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def linked_groups(links: DataFrame) -> DataFrame:
     driver.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.filter("a <> b").distinct())
+    both = stored(both.filter("a <> b").distinct(), "linked_groups")
     roots = both.groupBy("a").agg(F.min("b").alias("near")).select(
         F.col("a").alias("node"), F.least("a", "near").alias("root")
     )
-    roots = cut_lineage(roots)
+    roots = stored(roots, "linked_groups")
     while True:
         near = both.join(roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("near"))
         better = roots.join(near, F.col("node") == F.col("a")).select(
@@ -30,7 +30,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         )
         parents = better.select(F.col("node").alias("parent"), F.col("root").alias("top"))
         passed = better.join(parents, F.col("root") == F.col("parent")).select("node", "old", F.col("top").alias("root"))
-        passed = cut_lineage(passed)
+        passed = stored(passed, "linked_groups")
         roots = passed.select("node", "root")
         if not passed.filter("root <> old").limit(1).count():
             return roots

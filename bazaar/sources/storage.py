@@ -59,6 +59,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of ``job`` as Parquet and read back.
+
+    For tables that a loop joins again and again, and for wide ones that are
+    read several times.  A checkpoint keeps Spark's estimate of the table's
+    size, which every join multiplies: after some rounds the number itself is
+    too long to compute with.  Files have the size they have.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
