@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from bazaar.llm.joins import likely_among
 from bazaar.llm.words import hash_words, lists, mix, shingles, slices, split_words
 from bazaar.operators.groups import linked_groups
-from bazaar.sources.storage import cut_lineage
+from bazaar.sources.storage import cut_lineage, stored
 
 SHINGLE_WORDS = 5
 #: A shingle that a text repeats weighs more, up to this much.  Similarity by weight is therefore at least the plain one
@@ -200,11 +200,11 @@ def similar_groups(
             break
         links = links.toDF("a", "b")
         groups = linked_groups(links if groups is None else links.union(groups))
-        rest = rest.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = rest.drop("root", "groups").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = rest.groupBy("bucket").agg(F.count_distinct("root").alias("groups")).filter("groups > 1")
         rest = rest.join(mixed, "bucket").join(leaders, ["bucket", "half"], "left")
         led = F.col("led") | F.coalesce(F.col("rank") == F.col("leader.rank"), F.lit(False))
-        rest = cut_lineage(rest.select("bucket", "node", "half", "rank", "root", led.alias("led"), "groups"))
+        rest = stored(rest.select("bucket", "node", "half", "rank", "root", led.alias("led"), "groups"), "similar_groups")
         if not rest.filter(F.col("groups") > most_groups).limit(1).count():
             break
     pairs = pairs_across_groups(texts.join(rest.select("node", "root").distinct(), "node"), threshold)
