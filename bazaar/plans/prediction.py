@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.dates import ts_literal
 from bazaar.operators.filters import distinct_orders
+from bazaar.sources.storage import stored
 from bazaar.sources.tables import Tables
 
 CUTOFF = dt.datetime(2021, 7, 1)
 NUMERIC = ["quantity", "unit_price", "discount", "taxes", "shipping_cost"]
+#: All that labels and features are made from.
+USED = ["order_id", "seller_id", "item_id", "status", "created_at", "payment_method", "currency", *NUMERIC]
 
 
 def labelled_orders(purchases: DataFrame) -> DataFrame:
@@ -55,11 +58,16 @@ def _history(orders: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def order_features(purchases: DataFrame) -> DataFrame:
-    """One row per order with its label and creation-time features."""
-    orders = labelled_orders(purchases)
+    """One row per order with its label and creation-time features.
+
+    The distinct orders are stored once for both histories, and again with
+    their histories, because training reads them many times.
+    """
+    orders = stored(labelled_orders(purchases.select(*USED)).drop("status"), "order_features")
     # History is computed only from labels of months before the order's month.
     orders = orders.join(_history(orders, "seller_id", "seller"), ["seller_id", "period"], "left")
     orders = orders.join(_history(orders, "item_id", "item"), ["item_id", "period"], "left")
+    orders = stored(orders.drop("seller_id", "item_id", "period", "seller_bad", "item_bad"), "order_features")
     cols = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC}
     cols.update({f"{c}_missing": F.col(c).isNull().cast("double") for c in NUMERIC})
     cols.update(

@@ -6,6 +6,7 @@ from conftest import data_root
 
 from bazaar.plans import purchases as P
 from bazaar.plans import reports as R
+from bazaar.plans.prediction import order_features
 from bazaar.sources.tables import Tables
 
 
@@ -37,3 +38,8 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(R.run_monthly_seller_sales(spark, data_root("sf0.01")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "order_number" not in scan and "buyer_id" not in scan and "updated_by" not in scan
+
+
+def test_training_reads_stored_features(spark):
+    plan = _plan(order_features(Tables(spark, data_root("sf0.01")).purchases))
+    assert "FileScan" in plan and "Exchange" not in plan and "Join" not in plan
