@@ -27,7 +27,7 @@ from bazaar.plans.listings import apply_changes, unknown_listing_changes
 from bazaar.plans.purchases import write_purchase_run
 from bazaar.plans.snapshots import snapshot_rule_breaks
 from bazaar.sources.schemas import SCHEMAS
-from bazaar.sources.storage import cut_lineage, new_run_dir, publish, published_runs, run_together
+from bazaar.sources.storage import cut_lineage, new_run_dir, publish, published_runs, run_together, stored
 from bazaar.sources.tables import Tables
 
 
@@ -75,7 +75,7 @@ def close_day(
     if finished:
         listings = spark.read.schema(SCHEMAS["listings"]).parquet(f"{store}/day={max(finished)}/purchases/listings")
         added = read_days(spark, store, "purchases/accepted_orders", _ddl("purchases")).filter(F.col("day") < F.lit(day))
-        purchases = purchases.unionByName(added.drop("day"))
+        purchases = purchases.select("order_id", "order_number").unionByName(added.select("order_id", "order_number"))
     end, folder = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1), f"{store}/day={day}"
     changes = changes.filter(_on("changed_at", day))
     changed = cut_lineage(apply_changes(listings, changes, end))
@@ -105,10 +105,22 @@ def recorded_days(spark: SparkSession, store: str) -> DataFrame:
     return read_days(spark, store, "snapshot", columns).select(F.col("day").alias("snapshot_date"), *[c.split()[0] for c in columns.split(", ")])
 
 
+def orders_that_matter(purchases: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored orders that can decide a request or its order's id: those with a requested number, and the newest id.
+
+    Found once for all days, so that no day searches the whole history.
+    """
+    orders = purchases.select("order_id", "order_number")
+    asked = orders.join(requests.select("order_number").distinct(), "order_number", "left_semi").select(orders.columns)
+    newest = orders.agg(F.max("order_id").alias("order_id"), F.lit(None).cast("string").alias("order_number"))
+    return stored(asked.union(newest), "daily_close_orders")
+
+
 def run_daily_close(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Close every day that has changes or requests, in ``store`` or in a fresh folder."""
     t = Tables(spark, root)
     store = store or new_run_dir(spark, "daily_close")
+    purchases = orders_that_matter(t.purchases, t.purchase_requests)
     for day in days_with_work(t.listing_changes, t.purchase_requests):
-        close_day(spark, store, day, t.listings, t.listing_changes, t.purchase_requests, t.members, t.purchases)
+        close_day(spark, store, day, t.listings, t.listing_changes, t.purchase_requests, t.members, purchases)
     return recorded_days(spark, store)

@@ -57,3 +57,10 @@ def test_each_day_continues_where_the_last_one_ended(spark, tmp_path):
     assert as_multiset(daily.recorded_days(spark, store).collect()) == recorded
     with pytest.raises(ValueError, match="is closed"):
         daily.close_day(spark, store, dt.date(2021, 12, 31), *tables)
+
+
+def test_orders_kept_for_all_days(spark):
+    stored = _frame(spark, "purchases", [{"order_id": k, "order_number": f"ORD-{k}"} for k in (1, 2, 3, 9)])
+    requests = _frame(spark, "purchase_requests", [_request(1, 7, 1, number="ORD-2"), _request(2, 7, 1, number="ORD-2")])
+    kept = daily.orders_that_matter(stored, requests).collect()
+    assert sorted(map(tuple, kept)) == [(2, "ORD-2"), (9, None)]
