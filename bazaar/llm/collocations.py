@@ -6,28 +6,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.words import hash_words, mix, slices, split_words
+from bazaar.llm.words import slices, split_words
 from bazaar.sources.storage import cut_lineage
 
 LONGEST = 5
-#: Phrases up to this length are counted by key first, and longer ones only if all their parts of this length are frequent.
-SIFTED = 3
 #: Documents without a language count together under this name.
 NO_LANGUAGE = "und"
 #: No phrase reaches over these marks; space and tab separate words inside a piece.
 MARKS = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 BETWEEN = MARKS | np.isin(np.arange(256), list(b"\x20\x09"))
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
-#: Bits of the filter of frequent words, pairs and triples: 16 MB, whatever the corpus.
-FILTER_BITS = 2**27
 #: Text whose phrases are found in one go.
 SLICE_BYTES = 2_000_000
-#: Keys, and bytes of text, that a task gathers before it adds them up and hands them on.
-KEPT_KEYS, KEPT_BYTES = 1_000_000, 32_000_000
+#: Runs of words that a task gathers before it adds them up and hands them on.
+KEPT_RUNS = 1_000_000
 
 
 def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -57,133 +54,129 @@ def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 class _Words:
-    """The words of one slice, and the keys of the phrases that end at each of them."""
+    """The words of one slice, and how many words stand before each in its piece."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, repeated: np.ndarray):
-        self.data = data
-        self.starts, self.ends, first = split_words(data, offsets, BETWEEN)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray):
+        starts, ends, first = split_words(data, offsets, BETWEEN)
         counts = np.diff(first)
         self.text = np.repeat(np.arange(len(counts)), counts)
-        self.hashes = hash_words(data, self.starts, self.ends)
-        self.seeds = seeds[self.text]
-        place = np.arange(len(self.starts)) - first[:-1][self.text]
+        borders = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+        letters = data[~BETWEEN[data]]
+        self.words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(letters)])
+        numbers = np.arange(len(starts))
+        place = numbers - first[:-1][self.text]
         self.new = place >= repeated[self.text]
         marks = np.concatenate([[0], np.cumsum(MARKS[data])])
         joined = np.zeros(len(place), bool)
-        joined[1:] = (place[1:] > 0) & (marks[self.starts[1:]] == marks[self.ends[:-1]])
-        # Words before this one in the same piece.
-        breaks = np.maximum.accumulate(np.where(joined, 0, np.arange(len(place)))) if len(place) else place
-        self.before = np.arange(len(place)) - breaks
+        joined[1:] = (place[1:] > 0) & (marks[starts[1:]] == marks[ends[:-1]])
+        self.before = numbers - np.maximum.accumulate(np.where(joined, 0, numbers)) if len(numbers) else numbers
 
-    def keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Last words of all phrases of ``size`` words, and the phrases' keys."""
-        last = np.flatnonzero(self.before >= size - 1)
-        key = self.seeds[last]
-        for step in range(size - 1, -1, -1):
-            key = mix(key * np.uint64(31) + self.hashes[last - step])
-        return last, key
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a slice by language; the empty word stands for all of them."""
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode()
+        for data, offsets, texts, repeated in _stretches(batch["text"]):
+            words = _Words(data, offsets, repeated)
+            lang = langs.indices.to_numpy()[texts]
+            distinct = words.words.dictionary_encode()
+            size = max(len(distinct.dictionary), 1)
+            both = lang[words.text].astype(np.int64) * size + distinct.indices.to_numpy()
+            both, counts = np.unique(both[words.new], return_counts=True)
+            totals = np.bincount(lang, np.bincount(words.text[words.new], minlength=len(texts))).astype(np.int64)
+            present = np.unique(lang)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    langs.dictionary.take(pa.array(np.concatenate([both // size, present]))).cast(pa.string()),
+                    pa.concat_arrays([distinct.dictionary.take(pa.array(both % size)), pa.array([b""] * len(present), pa.binary())]).cast(pa.string()),
+                    pa.array(np.concatenate([counts, totals[present]])),
+                ],
+                ["lang", "word", "count"],
+            )
+
+
+def _summed(runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Each distinct run once, in order, with the sum of its counts."""
+    order = np.lexsort(runs[::-1])
+    runs = runs[:, order]
+    first = np.flatnonzero(np.concatenate([[True], (runs[:, 1:] != runs[:, :-1]).any(axis=0)]))
+    columns = [*runs[:, first], np.add.reduceat(counts[order], first)]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["last", "middle", "early", "count"])
+
+
+def _count_runs(frequent: Broadcast):
+    """Counts the runs of frequent words that end at each word: it and up to four before it, the last one first.
+
+    A run is the numbers of its language and words, two to a column; 0 stands after its end.
+    """
 
-def _seeds(langs: pa.Array) -> np.ndarray:
-    names = [lang.encode() for lang in langs.to_pylist()]
-    ends = np.cumsum([0] + [len(name) for name in names])
-    return hash_words(np.frombuffer(b"".join(names) + b" ", np.uint8), ends[:-1], ends[1:]) if names else np.zeros(0, np.uint64)
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, vocabulary = frequent.value
+        kept = []
+        for batch in batches:
+            lang = pc.index_in(batch["lang"].cast(pa.string()), langs).to_numpy()
+            for data, offsets, texts, repeated in _stretches(batch["text"]):
+                words = _Words(data, offsets, repeated)
+                number = pc.index_in(words.words, vocabulary).fill_null(-1).to_numpy().astype(np.int64) + 1
+                run = [lang[texts][words.text].astype(np.int64), number]
+                for step in range(1, LONGEST):
+                    earlier = np.concatenate([np.zeros(step, np.int64), number])[: len(number)]
+                    run.append(np.where((words.before >= step) & (run[-1] > 0), earlier, 0))
+                run = np.stack(run)[:, words.new & (run[2] > 0)]
+                kept.append(run[::2] << 32 | run[1::2])
+            if sum(runs.shape[1] for runs in kept) > KEPT_RUNS:
+                runs, kept = np.concatenate(kept, axis=1), []
+                yield _summed(runs, np.ones(runs.shape[1], np.int64))
+        if sum(runs.shape[1] for runs in kept):
+            runs = np.concatenate(kept, axis=1)
+            yield _summed(runs, np.ones(runs.shape[1], np.int64))
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct key stands first, and the sum of its counts."""
-    if not len(keys):
-        return np.zeros(0, np.int64), counts
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return order[first], np.add.reduceat(counts[order], first)
+    return count
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each key of a word, pair or triple occurs."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def _count_phrases(frequent: Broadcast, least: int):
+    """Counts the phrases of two words and more in runs that come in order.
 
-    def emitted() -> pa.RecordBatch:
-        key = np.concatenate(keys)
-        at, count = _summed(key, np.concatenate(counts))
-        return pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), pa.array(count)], ["key", "count"])
+    Runs that end in the same phrase follow each other.  A phrase at either
+    end of what is read at once may go on beyond it, so it is handed on with
+    the count so far; any other is complete, and handed on only if frequent.
+    """
 
-    for batch in batches:
-        seeds = _seeds(batch["lang"])
-        for data, offsets, texts, repeated in _stretches(batch["text"]):
-            words = _Words(data, offsets, seeds[texts], repeated)
-            for size in range(1, SIFTED + 1):
-                last, key = words.keys(size)
-                key, count = np.unique(key[words.new[last]], return_counts=True)
-                keys.append(key)
-                counts.append(count)
-            if sum(map(len, keys)) > KEPT_KEYS:
-                yield emitted()
-                keys, counts = keys[:1], counts[:1]
-    yield emitted()
-
-
-def _frequent_filter(keys: DataFrame) -> np.ndarray:
-    """A bit for every key, in a filter of fixed size: keys may share a bit, so more may pass, but none is missed."""
-    bits = keys.select(F.expr(f"pmod(key, {FILTER_BITS})").alias("bit"))
-    masks = bits.groupBy(F.expr("bit div 64").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("mask"))
-    found = masks.toArrow()
-    filled = np.zeros(FILTER_BITS // 64, np.int64)
-    filled[found["slot"].to_numpy()] = found["mask"].to_numpy()
-    return filled.view(np.uint64)
-
-
-def _count_phrases(frequent: Broadcast):
-    """Counts phrases by their text, if they and their parts may be frequent."""
-
-    def passing(key: np.ndarray) -> np.ndarray:
-        bit = key % np.uint64(FILTER_BITS)
-        return (frequent.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+    def phrases(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, vocabulary = frequent.value
+        columns = [np.concatenate([batch[name].to_numpy() for batch in batches]) for name in ("last", "middle", "early", "count")]
+        run = [half for column in columns[:3] for half in (column >> 32, column & 0xFFFFFFFF)]
+        differs = run[0][1:] != run[0][:-1]
+        differs |= run[1][1:] != run[1][:-1]
+        for size in range(2, LONGEST + 1):
+            differs |= run[size][1:] != run[size][:-1]
+            first = np.flatnonzero(np.concatenate([[True], differs]))
+            counts = np.add.reduceat(columns[3], first)
+            wanted = counts >= least
+            wanted[[0, -1]] = True
+            wanted &= run[size][first] > 0
+            first = first[wanted]
+            words = np.stack([run[k][first] - 1 for k in range(size, 0, -1)], axis=1)
+            borders = pa.array(np.arange(len(first) + 1) * size, pa.int32())
+            words = pa.ListArray.from_arrays(borders, vocabulary.take(pa.array(words.ravel())).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(run[0][first])), words, pa.array(counts[wanted])], ["lang", "words", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts_kept, langs = [], [], []
+        kept = []
         for batch in batches:
-            seeds, batch_langs = _seeds(batch["lang"]), batch["lang"].dictionary_encode()
-            codes = batch_langs.indices.to_numpy() + len(langs)
-            langs += batch_langs.dictionary.to_pylist()
-            for data, offsets, texts, repeated in _stretches(batch["text"]):
-                words = _Words(data, offsets, seeds[texts], repeated)
-                note = lambda key, number, text, start, end: found.append(
-                    (key, number, codes[texts[text]], np.full(len(key), len(texts_kept)), start, end)
-                )
-                total, nothing = np.bincount(words.text[words.new], minlength=len(texts)), np.zeros(len(texts), np.int64)
-                note(seeds[texts], total, np.arange(len(texts)), nothing, nothing)
-                # Frequent triples that end here and at the words before, without a gap.
-                last, key = words.keys(SIFTED)
-                chained = np.zeros(len(words.starts), bool)
-                chained[last] = passing(key)
-                place = np.arange(len(chained))
-                chain = place - np.maximum.accumulate(np.where(chained, 0, place)) if len(place) else place
-                for size in range(1, LONGEST + 1):
-                    last, key = words.keys(size)
-                    wanted = words.new[last] & (passing(key) if size <= SIFTED else chain[last] > size - SIFTED)
-                    last, key = last[wanted], key[wanted]
-                    at, number = _summed(key, np.ones(len(key), np.int64))
-                    last = last[at]
-                    note(key[at], number, words.text[last], words.starts[last - size + 1], words.ends[last])
-                texts_kept.append(data.tobytes())
-                if sum(len(f[0]) for f in found) > KEPT_KEYS or sum(map(len, texts_kept)) > KEPT_BYTES:
-                    yield _phrases(found, texts_kept, langs)
-                    found, texts_kept = [], []
-        if found:
-            yield _phrases(found, texts_kept, langs)
+            kept += [batch] if batch.num_rows else []
+            if sum(b.num_rows for b in kept) > KEPT_RUNS:
+                yield from phrases(kept)
+                kept = []
+        if kept:
+            yield from phrases(kept)
 
     return count
 
 
-def _phrases(found: list[tuple], texts: list[bytes], langs: list[str]) -> pa.RecordBatch:
-    """One row for each distinct phrase, with its words from the place where it was found first."""
-    key, number, lang, text, start, end = map(np.concatenate, zip(*found))
-    at, count = _summed(key, number)
-    places = zip(text[at].tolist(), start[at].tolist(), end[at].tolist())
-    phrases = pa.array([b" ".join(texts[k][a:b].split()) for k, a, b in places], pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()).take(pa.array(lang[at])), phrases, pa.array(count)], ["lang", "phrase", "count"])
+def _numbered(words: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """The languages and the frequent words of all of them; places in these lists are their numbers."""
+    return pc.unique(words["lang"]).cast(pa.string()), pc.unique(words["word"]).cast(pa.binary())
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
@@ -191,21 +184,24 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
 
     A row without words has the number of all words of the language.
 
-    The texts are read twice.  The first time, words, pairs and triples are
-    counted by 64-bit keys; the frequent ones enter a filter of fixed size.
-    The second time, phrases that pass it are counted by their text, so the
-    counts are exact.  Pairs alone would be too coarse a filter: the larger a
-    corpus, the more of its pairs are frequent, while most triples stay rare.
+    Words are counted first.  The frequent ones are numbered, and every task
+    gets the list; it is as long as the vocabulary in use, not as the corpus.
+    Then each place in the texts gives one run of up to five frequent words,
+    equal ones added up.  In order, runs with the same last words stand
+    together, so reading them once gives the exact counts of all phrases.
+    What is shuffled grows with the number of words, whatever share of the phrases is frequent.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    # Tasks have added their keys up already; to do so again before the shuffle would only take memory.
-    keys = texts.mapInArrow(_count_keys, "key bigint, count bigint").repartition("key")
-    keys = keys.groupBy("key").agg(F.sum("count").alias("count"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_filter(keys.filter(F.col("count") >= least)))
-    counts = texts.mapInArrow(_count_phrases(frequent), "lang string, phrase string, count bigint").repartition("lang", "phrase")
-    counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter((F.col("count") >= least) | (F.col("phrase") == ""))
-    words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
-    return cut_lineage(counts.select("lang", words.alias("words"), "count"))
+    words = texts.mapInArrow(_count_words, "lang string, word string, count bigint").groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    words = cut_lineage(words.filter((F.col("count") >= least) | (F.col("word") == "")))
+    frequent = docs.sparkSession.sparkContext.broadcast(_numbered(words.select("lang", "word").toArrow()))
+    order = ["last", "middle", "early"]
+    runs = texts.mapInArrow(_count_runs(frequent), "last bigint, middle bigint, early bigint, count bigint")
+    runs = runs.repartitionByRange(*order).sortWithinPartitions(*order)
+    phrases = runs.mapInArrow(_count_phrases(frequent, least), "lang string, words array<string>, count bigint")
+    phrases = phrases.groupBy("lang", "words").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
+    single = F.when(F.col("word") == "", F.array().cast("array<string>")).otherwise(F.array("word"))
+    return cut_lineage(phrases.unionByName(words.select("lang", single.alias("words"), "count")))
 
 
 def _in_step(phrases: DataFrame, order: Column) -> DataFrame:

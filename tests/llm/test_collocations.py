@@ -3,9 +3,9 @@
 import random
 import re
 from collections import Counter
+from itertools import batched
 from types import SimpleNamespace
 
-import numpy as np
 import pyarrow as pa
 
 from bazaar.llm import collocations
@@ -50,6 +50,16 @@ def invented_texts(seed: int, count: int) -> list[tuple]:
     return [(text, rng.choice(["en", "en", "en", "fr", None])) for text in texts]
 
 
+def counted_by_tasks(batches, least):
+    """Rows of words, and of phrases of two words and more, as handed on if each batch is read by a task of its own."""
+    words = pa.Table.from_batches([part for batch in batches for part in collocations._count_words(iter([batch]))])
+    frequent = SimpleNamespace(value=collocations._numbered(words))
+    runs = pa.Table.from_batches([part for batch in batches for part in collocations._count_runs(frequent)(iter([batch]))])
+    runs = runs.sort_by([(name, "ascending") for name in ("last", "middle", "early")]).combine_chunks()
+    phrases = [row for part in collocations._count_phrases(frequent, least)(iter(runs.to_batches())) for row in part.to_pylist()]
+    return [{**row, "words": [row["word"]] if row["word"] else []} for row in words.to_pylist()], phrases
+
+
 def test_equals_counting_every_phrase(spark):
     rows = [*invented_texts(1, 150), (None, "en"), ("", None), ("...", "xx"), ("of the " * 2000, "en")]
     docs = spark.createDataFrame([(k % 100, text, lang, "clash", 1) for k, (text, lang) in enumerate(rows)], SCHEMA)
@@ -77,9 +87,21 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     monkeypatch.setattr(collocations, "SLICE_BYTES", 40)
     rows = [*invented_texts(3, 20), ("word" * 100 + " of the " + "long" * 30 + " of the end", "en")]
     batch = pa.RecordBatch.from_pydict({"lang": [lang or "und" for _, lang in rows], "text": [text for text, _ in rows]})
-    everything = SimpleNamespace(value=np.full(collocations.FILTER_BITS // 64, 2**64 - 1, np.uint64))
+    words, phrases = counted_by_tasks([batch], 1)
     found = {}
-    for part in collocations._count_phrases(everything)(iter([batch])):
-        for row in part.to_pylist():
-            found.setdefault(row["lang"], Counter())[tuple(row["phrase"].split(" ")) if row["phrase"] else ()] += row["count"]
+    for row in words + phrases:
+        found.setdefault(row["lang"], Counter())[tuple(row["words"])] += row["count"]
     assert found == counted(rows)
+
+
+def test_phrases_are_handed_on_once_however_many_tasks_read_the_texts():
+    rows = invented_texts(4, 400)
+    batches = [pa.RecordBatch.from_pydict({"lang": [lang or "und" for _, lang in part], "text": [text for text, _ in part]}) for part in batched(rows, 10)]
+    _, phrases = counted_by_tasks(batches, 5)
+    frequent = {(lang, p): a for lang, own in counted(rows).items() for p, a in own.items() if len(p) > 1 and a >= 5}
+    assert len(frequent) > 100
+    found = {(row["lang"], tuple(row["words"])): row["count"] for row in phrases}
+    assert len(found) == len(phrases)
+    assert {phrase: a for phrase, a in found.items() if a >= 5} == frequent
+    # Besides, for each size, the phrases at both ends of what is read at once.
+    assert len(phrases) <= len(frequent) + 2 * 4
