@@ -23,8 +23,10 @@ BETWEEN = MARKS | np.isin(np.arange(256), list(b"\x20\x09"))
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 #: Text whose phrases are found in one go.
 SLICE_BYTES = 2_000_000
-#: Runs of words that a task gathers before it adds them up and hands them on.
-KEPT_RUNS = 1_000_000
+#: Runs of words that a task gathers and puts in order before it hands them on; more at once leave fewer and more alike rows.
+KEPT_RUNS = 4_000_000
+#: Runs handed on in one batch, and runs in order whose phrases are counted in one go.
+SENT_RUNS, READ_RUNS = 100_000, 500_000
 
 
 def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,24 +97,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _summed(runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Each distinct run once, in order, with the sum of its counts."""
+def _summed(runs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The runs in order with their counts, in small batches; equal ones are one row, or two where a batch ends between them."""
     order = np.lexsort(runs[::-1])
-    runs = runs[:, order]
-    first = np.flatnonzero(np.concatenate([[True], (runs[:, 1:] != runs[:, :-1]).any(axis=0)]))
-    columns = [*runs[:, first], np.add.reduceat(counts[order], first)]
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["last", "middle", "early", "count"])
+    for start in range(0, len(order), SENT_RUNS):
+        part = runs[:, order[start : start + SENT_RUNS]]
+        first = np.flatnonzero(np.concatenate([[True], (part[:, 1:] != part[:, :-1]).any(axis=0)]))
+        columns = [*part[:, first], np.diff(first, append=part.shape[1])]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["last", "middle", "early", "count"])
 
 
 def _count_runs(frequent: Broadcast):
     """Counts the runs of frequent words that end at each word: it and up to four before it, the last one first.
 
     A run is the numbers of its language and words, two to a column; 0 stands after its end.
+    Runs fill one array of fixed size, so memory doesn't grow with the texts that arrive together.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, vocabulary = frequent.value
-        kept = []
+        kept, filled = np.empty((3, KEPT_RUNS), np.int64), 0
         for batch in batches:
             lang = pc.index_in(batch["lang"].cast(pa.string()), langs).to_numpy()
             for data, offsets, texts, repeated in _stretches(batch["text"]):
@@ -123,13 +127,15 @@ def _count_runs(frequent: Broadcast):
                     earlier = np.concatenate([np.zeros(step, np.int64), number])[: len(number)]
                     run.append(np.where((words.before >= step) & (run[-1] > 0), earlier, 0))
                 run = np.stack(run)[:, words.new & (run[2] > 0)]
-                kept.append(run[::2] << 32 | run[1::2])
-            if sum(runs.shape[1] for runs in kept) > KEPT_RUNS:
-                runs, kept = np.concatenate(kept, axis=1), []
-                yield _summed(runs, np.ones(runs.shape[1], np.int64))
-        if sum(runs.shape[1] for runs in kept):
-            runs = np.concatenate(kept, axis=1)
-            yield _summed(runs, np.ones(runs.shape[1], np.int64))
+                run = run[::2] << 32 | run[1::2]
+                while run.shape[1]:
+                    part, run = np.split(run, [KEPT_RUNS - filled], axis=1)
+                    kept[:, filled : filled + part.shape[1]] = part
+                    filled += part.shape[1]
+                    if filled == KEPT_RUNS:
+                        yield from _summed(kept)
+                        filled = 0
+        yield from _summed(kept[:, :filled])
 
     return count
 
@@ -165,7 +171,7 @@ def _count_phrases(frequent: Broadcast, least: int):
         kept = []
         for batch in batches:
             kept += [batch] if batch.num_rows else []
-            if sum(b.num_rows for b in kept) > KEPT_RUNS:
+            if sum(b.num_rows for b in kept) > READ_RUNS:
                 yield from phrases(kept)
                 kept = []
         if kept:

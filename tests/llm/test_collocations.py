@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import batched
 from types import SimpleNamespace
@@ -105,3 +106,30 @@ def test_phrases_are_handed_on_once_however_many_tasks_read_the_texts():
     assert {phrase: a for phrase, a in found.items() if a >= 5} == frequent
     # Besides, for each size, the phrases at both ends of what is read at once.
     assert len(phrases) <= len(frequent) + 2 * 4
+
+
+def test_runs_handed_on_in_parts_are_counted_whole(monkeypatch):
+    for name, size in (("SLICE_BYTES", 400), ("KEPT_RUNS", 300), ("SENT_RUNS", 7), ("READ_RUNS", 50)):
+        monkeypatch.setattr(collocations, name, size)
+    rows = invented_texts(5, 60)
+    batch = pa.RecordBatch.from_pydict({"lang": [lang or "und" for _, lang in rows], "text": [text for text, _ in rows]})
+    found = {}
+    for row in sum(counted_by_tasks([batch], 1), []):
+        found.setdefault(row["lang"], Counter())[tuple(row["words"])] += row["count"]
+    assert found == counted(rows)
+
+
+def test_memory_does_not_grow_with_the_texts_that_arrive_together(monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(collocations, "KEPT_RUNS", 1000)
+    texts = [text for text, _ in invented_texts(6, 100)]
+    frequent = SimpleNamespace(value=(pa.array(["en"]), pa.array([b"of", b"the", b"a", b"york"])))
+    counts, peaks = [], []
+    for times in (1, 20):
+        batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts) * times, "text": texts * times})
+        tracemalloc.start()
+        counts.append(sum(sum(part["count"].to_pylist()) for part in collocations._count_runs(frequent)(iter([batch]))))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert counts[1] == 20 * counts[0] > 20_000
+    assert peaks[1] < 2 * peaks[0]
