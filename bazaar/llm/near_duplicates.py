@@ -24,6 +24,8 @@ BANDS, BAND_ROWS = 28, 5
 GROUPS_IN_BUCKET = 1000
 #: Shingles are counted by their lowest bits, so that the counts have a bounded size.
 COUNTERS = 2**20
+#: An outline has a 64-bit number for this many shingles, or up to twice as many numbers.
+OUTLINED = 32
 #: Bounds on similarity give way by this much, so that rounding loses no pair.
 SLACK = 1e-6
 
@@ -100,6 +102,41 @@ def shingle_sets(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(found)
 
 
+def _begin(sizes: np.ndarray) -> np.ndarray:
+    """Where lists of these sizes begin, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def outline(sets: pa.Array) -> pa.Array:
+    """A bit for each value that the lowest bits of a set's shingles take; larger sets have more bits, by powers of two."""
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    length = 2 ** np.ceil(np.log2(np.maximum(sizes / OUTLINED, 1))).astype(np.int64)
+    begin, bits = _begin(length), np.zeros(64 * length.sum(), bool)
+    place = np.repeat(64 * length - 1, sizes)
+    place &= sets.flatten().to_numpy()
+    place += np.repeat(64 * begin[:-1], sizes)
+    bits[place] = True
+    return lists(np.packbits(bits).view(np.uint64), begin)
+
+
+@F.arrow_udf(T.LongType())
+def most_shared(own: pa.Array, own_size: pa.Array, other: pa.Array, other_size: pa.Array) -> pa.Array:
+    """The most shingles that two sets can share by their outlines: a bit that only one set has is a shingle of its own."""
+    lengths = [bits.value_lengths().to_numpy().astype(np.int64) for bits in (own, other)]
+    length = np.minimum(*lengths)
+    begin, pair = _begin(length), np.repeat(np.arange(len(length)), length)
+    folded = np.zeros((2, begin[-1]), np.uint64)
+    for side, bits in enumerate((own, other)):
+        # The longer outline is laid over itself until it has the length of the other.
+        owner = np.repeat(np.arange(len(length)), lengths[side])
+        place = np.arange(len(owner)) - _begin(lengths[side])[owner]
+        np.bitwise_or.at(folded[side], begin[owner] + place % length[owner], bits.flatten().to_numpy().view(np.uint64))
+    alone = np.bitwise_count(folded & ~folded[::-1])
+    left = [size.to_numpy() - np.bincount(pair, n, len(length)) for size, n in zip((own_size, other_size), alone, strict=True)]
+    return pa.array(np.minimum(*left).astype(np.int64))
+
+
 def _row_key():
     return F.xxhash64("doc_id", "text")
 
@@ -119,26 +156,27 @@ def _rare_shingles(counts: Broadcast, threshold: float):
     return rare_shingles
 
 
-def pairs_across_groups(texts: DataFrame, threshold: float) -> DataFrame:
+def pairs_across_groups(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs (``node``, ``head``) of texts of different groups, among them every pair at ``threshold`` or more.
 
-    ``texts`` has (``node``, ``root``, ``shingles``).  This is a prefix-filter
-    join: shingles have one order for all texts, rare ones first, and a pair is
-    found by the first shingle it shares.  What is ``left`` of both texts from
-    there on bounds what they share, so a passage that many texts have in common
-    pairs only those that hold little else.  Groups are matched before their
-    texts, so the texts of a large group never meet each other.
+    ``texts`` has (``node``, ``shingles``), ``groups`` (``node``, ``root``) for
+    those to be paired.  This is a prefix-filter join: shingles have one order
+    for all texts, rare ones first, and a pair is found by the first shingle it
+    shares.  What is ``left`` of both texts from there on bounds what they
+    share, so a passage that many texts have in common pairs only those that
+    hold little else.  Groups are matched before their texts, so the texts of a
+    large group never meet each other.  Only rare shingles are shuffled.
     """
     slot = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("slot")
     counted = texts.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count(F.lit(1)).alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     rare = _rare_shingles(texts.sparkSession.sparkContext.broadcast(counts), threshold)
-    sets = cut_lineage(texts.select("node", "root", F.size("shingles").alias("n"), rare("shingles").alias("rare")))
+    sets = cut_lineage(texts.select("node", F.size("shingles").alias("n"), rare("shingles").alias("rare")).join(groups, "node"))
     rows = sets.select("node", "root", "n", F.posexplode("rare").alias("place", "shingle"))
     rows = rows.withColumn("left", F.col("n") - F.col("place")).drop("place")
     spread = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    rows = cut_lineage(rows.join(spread.select("shingle"), "shingle", "left_semi"))
+    rows = cut_lineage(rows.filter(likely_among(spread.select("shingle"))("shingle")))
     # The smaller text of a pair shares a larger part of itself, so fewer of its shingles can be the first.
     small = rows.filter(F.col("left") * (1 + threshold) >= 2 * threshold * F.col("n") - SLACK)
 
@@ -156,8 +194,25 @@ def pairs_across_groups(texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.select(F.col("a_node").alias("node"), F.col("b_node").alias("head")).distinct()
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``node``, ``head``) whose texts share enough shingles."""
+def possible_pairs(pairs: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` (``node``, ``head``) without those whose ``outlines`` (``node``, ``size``, ``outline``) differ too much.
+
+    No pair at ``threshold`` or more is lost.
+    """
+    pairs = pairs.alias("pair").join(outlines.alias("own"), F.col("pair.node") == F.col("own.node"))
+    pairs = pairs.join(outlines.alias("other"), F.col("pair.head") == F.col("other.node"))
+    most = most_shared("own.outline", "own.size", "other.outline", "other.size")
+    enough = most * (1 + threshold) >= threshold * (F.col("own.size") + F.col("other.size")) - SLACK
+    return pairs.filter(enough).select("pair.node", "pair.head")
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``node``, ``head``) whose texts share enough shingles.
+
+    Outlines rule out most other pairs, so that few shingles are shuffled in vain.
+    """
+    pairs = cut_lineage(possible_pairs(pairs, outlines, threshold))
+    texts = texts.filter(likely_among(pairs.select("node").union(pairs.select("head")))("node"))
     pairs = pairs.alias("pair").join(texts.alias("own"), F.col("pair.node") == F.col("own.node"))
     pairs = pairs.join(texts.alias("other"), F.col("pair.head") == F.col("other.node"))
     shared = F.size(F.array_intersect("own.shingles", "other.shingles"))
@@ -182,9 +237,10 @@ def similar_groups(
     groups then go through an exact join, so no similar pair that shares a
     bucket is lost.
     """
+    outlines = cut_lineage(texts.select("node", F.size("shingles").alias("size"), outline("shingles").alias("outline")))
     crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     fame = members.join(crowd, "bucket").groupBy("node").agg(F.sum("n").alias("fame"))
-    fame = fame.join(texts.select("node", F.size("shingles").alias("size")), "node")
+    fame = fame.join(outlines.drop("outline"), "node")
     half, rank = F.pmod("node", F.lit(2)).alias("half"), F.struct("fame", "node", "size").alias("rank")
     told = members.join(fame, "node")
     rest = cut_lineage(told.select("bucket", "node", half, rank, F.col("node").alias("root"), F.lit(False).alias("led")))
@@ -195,7 +251,8 @@ def similar_groups(
         leaders = cut_lineage(rest.filter("not led").groupBy("bucket", "half").agg(best))
         asked = rest.join(leaders.drop("half"), "bucket").filter("root <> leader.root")
         asked = asked.filter(F.least(*sizes) >= threshold * F.greatest(*sizes) - SLACK)
-        links = similar_pairs(asked.select("node", F.col("leader.rank.node").alias("head")).distinct(), texts, threshold)
+        asked = asked.select("node", F.col("leader.rank.node").alias("head")).distinct()
+        links = similar_pairs(asked, texts, outlines, threshold)
         if groups is not None and not links.limit(1).count():
             break
         links = links.toDF("a", "b")
@@ -207,8 +264,8 @@ def similar_groups(
         rest = stored(rest.select("bucket", "node", "half", "rank", "root", led.alias("led"), "groups"), "similar_groups")
         if not rest.filter(F.col("groups") > most_groups).limit(1).count():
             break
-    pairs = pairs_across_groups(texts.join(rest.select("node", "root").distinct(), "node"), threshold)
-    links = similar_pairs(pairs, texts, threshold)
+    pairs = pairs_across_groups(texts, rest.select("node", "root").distinct(), threshold)
+    links = similar_pairs(pairs, texts, outlines, threshold)
     return linked_groups(links.toDF("a", "b").union(groups)) if links.limit(1).count() else groups
 
 
@@ -242,8 +299,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         )
     )
     ids = rows.drop("bands")
-    banded = rows.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    banded = rows.select("node", F.explode("bands").alias("bucket"))
+    count = F.count(F.lit(1)).alias("n")
+    # Most buckets hold one row: they leave before texts are told apart from their exact copies.
+    repeated = banded.groupBy("bucket").agg(count).filter("n > 1").select("bucket")
+    banded = banded.filter(likely_among(repeated)("bucket")).distinct()
+    crowded = banded.groupBy("bucket").agg(count).filter("n > 1").select("bucket")
     members = cut_lineage(banded.join(crowded, "bucket").select("bucket", "node"))
     carriers = ids.join(members.select("node").distinct(), "node", "left_semi")
     carriers = cut_lineage(carriers.groupBy("node").agg(F.min("row_key").alias("row_key")))
